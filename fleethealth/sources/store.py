@@ -96,6 +96,9 @@ class TableStore:
 
 
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Text is exported exactly as stored: no trimming, microsecond times, quoted line breaks.
+_TEXT_OPTIONS = {"header": True, "timestampNTZFormat": _TS_FORMAT,
+                 "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_delimited(df: DataFrame, path: str, order: list | None = None, sep: str = ",") -> None:
@@ -106,11 +109,10 @@ def export_delimited(df: DataFrame, path: str, order: list | None = None, sep: s
     """
     if order:
         df = df.orderBy(*order)
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
-       .option("timestampNTZFormat", _TS_FORMAT).csv(path))
+    (df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep).csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read back a file set written by :func:`export_delimited` with a fixed schema."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("timestampNTZFormat", _TS_FORMAT).csv(path))
+    return (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
+            .option("multiLine", True).csv(path))
