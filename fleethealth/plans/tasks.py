@@ -59,4 +59,60 @@ def maintenance_recommendations_build(spark: SparkSession, data_dir: str) -> Dat
     f = ctx.fleet
     recs = tasks.maintenance_recommendations(f.component_predictions, f.pdm_task_mapping)
     stored = append_recommendations(ctx.store("recommendations"), recs)
-    return stored.join(recs.select("prediction_id", "task_id"), ["prediction_id", "task_id"], "left_semi")
+    return (stored.join(recs.select("prediction_id", "task_id"), ["prediction_id", "task_id"], "left_semi")
+            .select("prediction_id", "component_id", "task_id", "model_alert", "confidence", "timestamp"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+# ---------------------------------------------------------------------------------------
+DUE_PREVENTIVE_TASKS_SQL = """
+SELECT p.prediction_id, m.mapping_id, a.tail_number, c.name AS component, t.task_name,
+       t.ac_43_12c_reference, t.pilot_allowed, p.confidence, p.prediction_time AS timestamp, t.system
+FROM component_predictions p
+JOIN components c ON c.component_id = p.component_id
+JOIN aircraft a ON a.tail_number = c.tail_number
+JOIN pdm_task_mapping m ON m.failure_mode = p.failure_mode
+JOIN preventive_tasks t ON t.task_id = m.task_id
+WHERE p.prediction_type = 'failure' AND p.confidence > 0.8 AND NOT isnan(p.confidence)"""
+
+_DUE_ORDER = "ORDER BY timestamp DESC NULLS LAST, prediction_id DESC, mapping_id"
+
+FILTER_DUE_TASKS_SQL = f"SELECT * FROM ({DUE_PREVENTIVE_TASKS_SQL}) WHERE system = 'hydraulic' {_DUE_ORDER}"
+
+DUE_TASK_EXPORT_SQL = f"SELECT * FROM ({DUE_PREVENTIVE_TASKS_SQL}) WHERE system = 'engine' {_DUE_ORDER}"
+
+TASKS_BY_SYSTEM_SQL = f"""
+SELECT system, tasks FROM (
+  SELECT system, count(*) AS tasks, 0 AS total_row FROM ({DUE_PREVENTIVE_TASKS_SQL})
+  WHERE system IS NOT NULL GROUP BY system
+  UNION ALL
+  SELECT NULL, count(*), 1 FROM ({DUE_PREVENTIVE_TASKS_SQL}))
+ORDER BY total_row, tasks DESC, system"""
+
+FILTER_FACETS_SQL = f"""
+SELECT facet, value FROM (
+  SELECT DISTINCT 'system' AS facet, system AS value FROM ({DUE_PREVENTIVE_TASKS_SQL}) WHERE system IS NOT NULL
+  UNION SELECT DISTINCT 'tail_number', tail_number FROM components WHERE tail_number IS NOT NULL
+  UNION SELECT DISTINCT 'type', type FROM components WHERE type IS NOT NULL)
+ORDER BY facet, value"""
+
+TASKS_FOR_FAILURE_MODE_SQL = """
+SELECT m.mapping_id, m.failure_mode, m.task_id, t.task_name, t.description, t.ac_43_12c_reference,
+       t.pilot_allowed
+FROM pdm_task_mapping m JOIN preventive_tasks t ON t.task_id = m.task_id"""
+
+TASK_AUTHORIZATION_SQL = """
+SELECT task_id, task_name,
+  CASE WHEN pilot_allowed = 1 THEN 'pilot' WHEN pilot_allowed = 0 THEN 'mechanic'
+       WHEN task_name IN ('Visual Inspection', 'Oil Level Check', 'Tire Pressure Check',
+                          'Landing Light Replacement') THEN 'pilot'
+       ELSE 'mechanic' END AS performer
+FROM preventive_tasks"""
+
+MAINTENANCE_RECOMMENDATIONS_BUILD_SQL = """
+SELECT p.prediction_id, p.component_id, m.task_id, p.failure_mode AS model_alert, p.confidence,
+       p.prediction_time AS timestamp
+FROM component_predictions p
+JOIN (SELECT DISTINCT failure_mode, task_id FROM pdm_task_mapping) m ON m.failure_mode = p.failure_mode
+WHERE p.prediction_type = 'failure' AND p.confidence > 0.8 AND NOT isnan(p.confidence)"""
