@@ -95,3 +95,148 @@ def component_directory(spark: SparkSession, data_dir: str, tail: str = "All",
 
 def open_alerts(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     return reports.open_alerts(_f(spark, data_dir).alerts, k)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+# ---------------------------------------------------------------------------------------
+from .monitoring import COMPONENT_LABEL_SQL_EXPR
+from .risk import COMPONENT_RISK_CTE, LATEST_PREDICTION_CTE
+from .tasks import DUE_PREVENTIVE_TASKS_SQL
+from .telemetry import CLEAN_READINGS_CTE, _FLAG
+
+ALERT_SEVERITY_CLASS_SQL = """
+SELECT alert_id, severity, CASE WHEN lower(severity) = 'critical' THEN 'Critical'
+  WHEN lower(severity) = 'warning' THEN 'Warning' ELSE 'Advisory' END AS severity_class
+FROM alerts"""
+
+MODEL_LABEL_SQL_EXPR = """CASE WHEN coalesce(trim(m.model_name), '') = '' THEN 'Model: —'
+  ELSE trim(m.model_name)
+       || CASE WHEN coalesce(trim(m.version), '') <> '' THEN ' v' || trim(m.version) ELSE '' END
+       || CASE WHEN coalesce(trim(m.model_type), '') <> '' THEN ' (' || trim(m.model_type) || ')' ELSE '' END END"""
+
+ENTITY_LABELS_SQL = f"""
+SELECT 'component' AS kind, c.component_id AS id, {COMPONENT_LABEL_SQL_EXPR} AS label FROM components c
+UNION ALL
+SELECT 'model', m.model_id, {MODEL_LABEL_SQL_EXPR} FROM predictive_models m"""
+
+REPORT_FORMATS_SQL = """
+SELECT component_id,
+  CASE WHEN remaining_useful_life IS NULL OR isnan(remaining_useful_life) THEN '—'
+       ELSE CAST(CAST(round_even(remaining_useful_life, 0) AS HUGEINT) AS VARCHAR) END AS rul_text,
+  CASE WHEN last_health_score IS NULL OR isnan(last_health_score) THEN '—'
+       ELSE CAST(CAST(round(CAST(last_health_score AS DECIMAL(38, 10)), 1) AS DECIMAL(38, 1)) AS VARCHAR) END AS health_text,
+  coalesce(strftime(last_maintenance, '%Y-%m-%d'), '—') AS maintenance_text
+FROM components"""
+
+FLEET_SNAPSHOT_CTE = f"""{CLEAN_READINGS_CTE},
+due AS ({DUE_PREVENTIVE_TASKS_SQL}),
+per_comp AS (
+  SELECT c.component_id, c.tail_number, c.last_health_score,
+    (SELECT count(*) FROM alerts a WHERE a.component_id = c.component_id AND a.resolved = 0) AS n_alerts,
+    (SELECT max(severity * occurrence * detection) FROM fmea_ratings f WHERE f.component_id = c.component_id) AS max_rpn,
+    (SELECT sum({_FLAG}) FROM clean r WHERE r.component_id = c.component_id) AS flagged,
+    (SELECT max(prediction_time) FROM component_predictions p WHERE p.component_id = c.component_id) AS last_pred
+  FROM components c),
+snapshot AS (
+  SELECT a.tail_number, a.predictive_status,
+    coalesce((SELECT sum(n_alerts) FROM per_comp p WHERE p.tail_number = a.tail_number), 0)::BIGINT AS active_alerts,
+    (SELECT avg(last_health_score) FROM per_comp p WHERE p.tail_number = a.tail_number) AS health_score,
+    (SELECT count(*) FROM per_comp p WHERE p.tail_number = a.tail_number) AS component_count,
+    (SELECT max(max_rpn) FROM per_comp p WHERE p.tail_number = a.tail_number) AS max_rpn,
+    coalesce((SELECT sum(flagged) FROM per_comp p WHERE p.tail_number = a.tail_number), 0)::BIGINT AS flagged_readings,
+    (SELECT count(*) FROM due d WHERE d.tail_number = a.tail_number) AS due_tasks,
+    (SELECT max(last_pred) FROM per_comp p WHERE p.tail_number = a.tail_number) AS last_prediction_time
+  FROM aircraft a)"""
+
+FLEET_SNAPSHOT_SQL = f"WITH {FLEET_SNAPSHOT_CTE} SELECT * FROM snapshot"
+
+FLEET_KPIS_SQL = f"""WITH {FLEET_SNAPSHOT_CTE}
+SELECT coalesce(sum(active_alerts), 0)::BIGINT AS total_alerts, avg(health_score) AS mean_health,
+  coalesce(least(greatest(avg(health_score), 0.0), 100.0), 0.0) AS mean_health_clamped,
+  max(last_prediction_time) AS last_prediction_time,
+  CASE max(CASE lower(predictive_status) WHEN 'maintenance_required' THEN 4 WHEN 'attention_needed' THEN 3
+                                         WHEN 'monitoring' THEN 2 ELSE 1 END)
+    WHEN 4 THEN 'maintenance_required' WHEN 3 THEN 'attention_needed' WHEN 2 THEN 'monitoring'
+    ELSE 'normal' END AS worst_status
+FROM snapshot"""
+
+ENGINE_HEALTH_SQL = f"""WITH {CLEAN_READINGS_CTE}, {LATEST_PREDICTION_CTE.lstrip()},
+newest AS (SELECT component_id, parameter, value FROM clean
+           WHERE value IS NOT NULL AND parameter IN ('oil_press', 'cht', 'rpm')
+           QUALIFY row_number() OVER (PARTITION BY component_id, parameter
+                                      ORDER BY event_time DESC, sensor_id DESC) = 1),
+logs AS (SELECT component_id, count(*) AS n,
+           max(CASE WHEN regexp_full_match(event_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(event_date AS DATE)
+                    WHEN regexp_full_match(event_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]([01]\\d|2[0-3]):\\d{{2}}:\\d{{2}}(\\.\\d+)?')
+                      THEN CAST(try_cast(event_date AS TIMESTAMP) AS DATE) END) AS last_date
+         FROM maintenance_logs GROUP BY component_id)
+SELECT c.component_id, c.tail_number, c.name, c.last_health_score,
+  (SELECT value FROM newest n WHERE n.component_id = c.component_id AND parameter = 'oil_press') AS latest_oil_press,
+  (SELECT value FROM newest n WHERE n.component_id = c.component_id AND parameter = 'cht') AS latest_cht,
+  (SELECT value FROM newest n WHERE n.component_id = c.component_id AND parameter = 'rpm') AS latest_rpm,
+  l.confidence, coalesce(g.n, 0) AS maintenance_events, g.last_date AS last_event_date
+FROM components c LEFT JOIN latest l USING (component_id) LEFT JOIN logs g USING (component_id)
+WHERE c.type = 'engine'"""
+
+COMPONENT_RISK_REPORT_SQL = f"""WITH {COMPONENT_RISK_CTE},
+mr AS (SELECT component_id, max(severity * occurrence * detection) AS max_rpn FROM fmea_ratings GROUP BY component_id)
+SELECT c.component_id, {COMPONENT_LABEL_SQL_EXPR} AS label, r.risk, r.decided_by, r.open_alerts,
+  l.predicted_value AS latest_rul, l.confidence AS latest_confidence,
+  CASE WHEN l.prediction_id IS NOT NULL THEN {MODEL_LABEL_SQL_EXPR} END AS model_label, mr.max_rpn
+FROM components c JOIN risk r USING (component_id) LEFT JOIN latest l USING (component_id)
+LEFT JOIN predictive_models m ON m.model_id = l.model_id LEFT JOIN mr USING (component_id)"""
+
+COMPONENT_DIRECTORY_SQL = """
+SELECT component_id, tail_number, type, name, remaining_useful_life, last_health_score, condition
+FROM components WHERE type = 'engine'
+ORDER BY tail_number NULLS LAST, type NULLS LAST, name NULLS LAST, component_id"""
+
+OPEN_ALERTS_SQL = """
+SELECT component_id, alert_id, CAST(rank AS INTEGER) AS rank, severity, alert_type, message, generated_time
+FROM (SELECT *, row_number() OVER (PARTITION BY component_id ORDER BY
+        CASE WHEN severity = 'critical' THEN 0 WHEN severity = 'warning' THEN 1 ELSE 2 END,
+        generated_time DESC NULLS LAST, alert_id DESC) AS rank
+      FROM alerts WHERE resolved = 0)
+WHERE rank <= 12"""
+
+STALE_ALERT_RESOLUTION_SQL = """
+SELECT alert_id, component_id, alert_type, severity, rpn, message, generated_time,
+  CASE WHEN resolved = 0 AND generated_time < TIMESTAMP '2026-01-01 00:00:00' THEN 1 ELSE resolved END AS resolved,
+  prediction_id
+FROM alerts"""
+
+_TABLES = ("aircraft", "components", "sensor_data", "maintenance_logs", "predictive_models",
+           "component_predictions", "fmea_ratings", "failure_mode_rules", "preventive_tasks",
+           "pdm_task_mapping", "alerts", "sensor_calibration")
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in _TABLES)
+SEED_TABLE_LOAD_SQL = TABLE_ROW_COUNTS_SQL
+
+_KEYED = {"aircraft": "tail_number", "components": "component_id", "sensor_data": "sensor_id",
+          "maintenance_logs": "log_id", "predictive_models": "model_id",
+          "component_predictions": "prediction_id", "fmea_ratings": "fmea_id",
+          "failure_mode_rules": "rule_id", "preventive_tasks": "task_id",
+          "pdm_task_mapping": "mapping_id", "alerts": "alert_id"}
+_CHILDREN = {"sensor_data": "sensor_id", "maintenance_logs": "log_id",
+             "component_predictions": "prediction_id", "fmea_ratings": "fmea_id",
+             "alerts": "alert_id", "sensor_calibration": "component_id"}
+CONSTRAINT_VIOLATIONS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, 'duplicate_key' AS rule FROM {t} "
+     f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1" for t, k in _KEYED.items()]
+    + ["SELECT 'components', CAST(component_id AS VARCHAR), 'fk_aircraft' FROM components c "
+       "WHERE tail_number IS NOT NULL AND tail_number NOT IN (SELECT tail_number FROM aircraft WHERE tail_number IS NOT NULL)"]
+    + [f"SELECT '{t}', CAST({k} AS VARCHAR), 'fk_component' FROM {t} WHERE component_id IS NOT NULL "
+       f"AND component_id NOT IN (SELECT component_id FROM components WHERE component_id IS NOT NULL)"
+       for t, k in _CHILDREN.items()]
+    + ["SELECT 'component_predictions', CAST(prediction_id AS VARCHAR), 'fk_model' FROM component_predictions "
+       "WHERE model_id IS NOT NULL AND model_id NOT IN (SELECT model_id FROM predictive_models WHERE model_id IS NOT NULL)",
+       "SELECT 'pdm_task_mapping', CAST(mapping_id AS VARCHAR), 'fk_task' FROM pdm_task_mapping "
+       "WHERE task_id IS NOT NULL AND task_id NOT IN (SELECT task_id FROM preventive_tasks WHERE task_id IS NOT NULL)",
+       "SELECT 'alerts', CAST(alert_id AS VARCHAR), 'fk_prediction' FROM alerts WHERE prediction_id IS NOT NULL "
+       "AND prediction_id NOT IN (SELECT prediction_id FROM component_predictions WHERE prediction_id IS NOT NULL)",
+       "SELECT 'fmea_ratings', CAST(fmea_id AS VARCHAR), 'rating_range' FROM fmea_ratings "
+       "WHERE severity NOT BETWEEN 1 AND 10 OR occurrence NOT BETWEEN 1 AND 10 OR detection NOT BETWEEN 1 AND 10",
+       "SELECT 'fmea_ratings', CAST(fmea_id AS VARCHAR), 'not_null' FROM fmea_ratings WHERE failure_mode IS NULL",
+       "SELECT 'aircraft', tail_number, 'tail_length' FROM aircraft "
+       "WHERE length(tail_number) < 2 OR length(tail_number) > 10"]) + ")"

@@ -49,3 +49,16 @@ def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                           f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/clean").select(*CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the final state of the deterministic streams equals a batch job.
+# ---------------------------------------------------------------------------------------
+from .predictions import LATEST_PREDICTIONS_SQL
+from .telemetry import CLEAN_READINGS_SQL
+
+STREAM_LATEST_PREDICTIONS_SQL = f"""
+SELECT *, coalesce(prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence), false) AS is_critical
+FROM ({LATEST_PREDICTIONS_SQL}) ORDER BY rank"""
+
+STREAM_SENSOR_INGEST_SQL = CLEAN_READINGS_SQL
