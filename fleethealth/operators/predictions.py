@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import finite_or_null, is_critical_prediction, nan_to_null
-from .ranking import latest_per_key, positions, top_k_per_key
+from .ranking import global_rank, latest_per_key, positions, top_k_per_key
 
 LISTED = ["prediction_id", "component_id", "model_id", "prediction_type", "predicted_value",
           "confidence", "time_horizon", "prediction_time", "failure_mode"]
@@ -33,12 +33,10 @@ def latest_predictions(predictions: DataFrame, n: int | None = 100) -> DataFrame
     cols = ["prediction_id", "component_id", "model_id", "prediction_type", "predicted_value",
             "confidence", "prediction_time", "failure_mode"]
     if n is None:
-        from .ranking import global_rank
         return global_rank(predictions.select(*cols), newest_first(), "rank").withColumn(
             "rank", F.col("rank").cast("int"))
     top = predictions.select(*cols).orderBy(*newest_first()).limit(n)
     # The top-n is small (n rows), so numbering it in one partition is bounded by n.
-    from pyspark.sql import Window
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
 
 

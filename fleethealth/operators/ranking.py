@@ -7,6 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast a lookup table after checking that it has at most ``max_rows`` rows.
+
+    Used for lookups joined on a handful of distinct keys (channel names, failure modes),
+    where a shuffle join would send each key's rows to a single task. Larger tables are
+    left to the planner, which sorts or hashes both sides and splits skewed keys.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULLs lose).
 

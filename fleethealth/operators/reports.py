@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import health_flag, severity_class
+from ..functions.exprs import health_flag, open_alert_rank, severity_class
 from ..functions.formats import (component_label, date_text, model_label, one_decimal_text,
                                  whole_text)
+from .ranking import top_k_per_key
 from .risk import max_rpn_per_component
 
 STATUS_RANK = ["normal", "monitoring", "attention_needed", "maintenance_required"]
@@ -131,8 +132,6 @@ def component_directory(components: DataFrame, tail: str = "All", ctype: str = "
 def open_alerts(alerts: DataFrame, k: int = 12) -> DataFrame:
     """Each component's k most urgent open alerts: exact 'critical', exact 'warning', the
     rest; newest first; then highest id."""
-    from ..functions.exprs import open_alert_rank
-    from .ranking import top_k_per_key
     order = [open_alert_rank("severity"), F.col("generated_time").desc_nulls_last(),
              F.col("alert_id").desc()]
     ranked = top_k_per_key(alerts.filter(F.col("resolved") == 0), ["component_id"], order, k)

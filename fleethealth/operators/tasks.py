@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import confident_failure
+from .ranking import broadcast_if_small
 
 # Tasks a pilot may do when the task table does not say.
 PILOT_TASKS = ("Visual Inspection", "Oil Level Check", "Tire Pressure Check",
@@ -21,7 +22,8 @@ def due_preventive_tasks(predictions: DataFrame, components: DataFrame, aircraft
     """Failure predictions above ``level`` joined to their component, aircraft, mapped tasks.
 
     Exact-equality inner joins, no de-duplication. The mapping and task tables are small
-    lookups that the planner broadcasts when their size allows.
+    lookups keyed by a handful of failure modes: they are broadcast after a size check, so
+    a common failure mode never lands in one task.
     """
     p = predictions.filter(confident_failure(level=level)).select(
         "prediction_id", "component_id", "failure_mode", "confidence",
@@ -29,8 +31,8 @@ def due_preventive_tasks(predictions: DataFrame, components: DataFrame, aircraft
     c = components.select("component_id", F.col("tail_number").alias("_tail"),
                           F.col("name").alias("component"))
     a = aircraft.select(F.col("tail_number").alias("_tail"), "tail_number")
-    m = mapping.select("mapping_id", "failure_mode", "task_id")
-    t = tasks.select("task_id", "task_name", "ac_43_12c_reference", "pilot_allowed", "system")
+    m = broadcast_if_small(mapping.select("mapping_id", "failure_mode", "task_id"))
+    t = broadcast_if_small(tasks.select("task_id", "task_name", "ac_43_12c_reference", "pilot_allowed", "system"))
     return (p.join(c, "component_id").join(a, "_tail").join(m, "failure_mode").join(t, "task_id")
             .select("prediction_id", "mapping_id", "tail_number", "component", "task_name",
                     "ac_43_12c_reference", "pilot_allowed", "confidence", "timestamp", "system"))
@@ -81,7 +83,7 @@ def maintenance_recommendations(predictions: DataFrame, mapping: DataFrame,
     """One recommendation per confident failure prediction and distinct mapped task."""
     p = predictions.filter(confident_failure(level=level)).select(
         "prediction_id", "component_id", "failure_mode", "confidence", "prediction_time")
-    m = mapping.select("failure_mode", "task_id").distinct()
+    m = broadcast_if_small(mapping.select("failure_mode", "task_id").distinct())
     return p.join(m, "failure_mode").select(
         "prediction_id", "component_id", "task_id", F.col("failure_mode").alias("model_alert"),
         "confidence", F.col("prediction_time").alias("timestamp"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
 from ..functions.exprs import (channel_unit, health_flag, nan_to_null, parse_event_time)
+from .ranking import broadcast_if_small
 
 REASONS = ("no_component", "bad_time", "bad_channel", "duplicate")
 CLEAN_COLUMNS = ["sensor_id", "component_id", "tail_number", "parameter", "value", "unit",
@@ -136,7 +137,7 @@ def match_failure_rules(clean: DataFrame, rules: DataFrame) -> DataFrame:
         "threshold_value", "operator")
     return (clean.filter(v.isNotNull()).select("sensor_id", "component_id", "event_time",
                                                "parameter", "value")
-            .join(r, "parameter")
+            .join(broadcast_if_small(r), "parameter")
             .filter(F.coalesce(holds, F.lit(False)))
             .select("sensor_id", "rule_id", "component_id", "event_time", "failure_mode",
                     "value", "threshold_value", "operator"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import parse_event_date
-from ..operators import quality, reports
+from ..operators import quality, reports, risk
 from ..operators.storage import resolve_stale_alerts, seed_tables
 from ..sources.schemas import ALERTS, FLEET_TABLES
 from .context import FleetContext
@@ -56,7 +56,6 @@ def engine_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def component_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators import risk
     f = _f(spark, data_dir)
     latest = latest_prediction(spark, data_dir)
     labels = risk.component_risk(f.components, f.alerts, latest)
