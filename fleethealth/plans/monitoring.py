@@ -112,7 +112,7 @@ FROM validated"""
 
 MODEL_ACTIVITY_SQL = f"""WITH {RECENT_PREDICTIONS_CTE}
 SELECT m.model_id, max(r.prediction_time) AS last_run, count(DISTINCT r.component_id) AS components,
-       avg(CASE WHEN isnan(r.confidence) THEN NULL ELSE r.confidence END) AS mean_confidence,
+       avg(CASE WHEN isnan(CAST(CAST(r.confidence AS VARCHAR) AS DOUBLE)) THEN NULL ELSE r.confidence END) AS mean_confidence,
        count(r.prediction_id) AS predictions
 FROM predictive_models m LEFT JOIN recent r USING (model_id) GROUP BY m.model_id"""
 
@@ -138,9 +138,9 @@ SELECT r.model_id, r.prediction_id, r.rank,
   CASE WHEN r.prediction_time IS NULL THEN '—'
        WHEN microsecond(r.prediction_time) % 1000000 = 0 THEN strftime(r.prediction_time, '%Y-%m-%d %H:%M:%S')
        ELSE strftime(r.prediction_time, '%Y-%m-%d %H:%M:%S.%f') END AS time_text,
-  CASE WHEN r.predicted_value IS NULL OR isnan(r.predicted_value) THEN '—'
+  CASE WHEN r.predicted_value IS NULL OR isnan(CAST(CAST(r.predicted_value AS VARCHAR) AS DOUBLE)) THEN '—'
        ELSE CAST(CAST(round_even(r.predicted_value, 0) AS HUGEINT) AS VARCHAR) END AS value_text,
-  CASE WHEN r.confidence IS NULL OR isnan(r.confidence) THEN '—'
+  CASE WHEN r.confidence IS NULL OR isnan(CAST(CAST(r.confidence AS VARCHAR) AS DOUBLE)) THEN '—'
        ELSE CAST(CAST(round_even(r.confidence * 100, 0) AS HUGEINT) AS VARCHAR) || '%' END AS conf_text
 FROM recent r LEFT JOIN components c ON c.component_id = r.component_id
 WHERE r.rank <= 80"""
@@ -156,7 +156,7 @@ RUL_PAIRS_CTE = """
 pairs AS (SELECT p.model_id, c.remaining_useful_life AS actual, p.predicted_value AS predicted
           FROM component_predictions p JOIN components c ON c.component_id = p.component_id
           WHERE p.prediction_type = 'remaining_life' AND p.predicted_value IS NOT NULL
-            AND NOT isnan(p.predicted_value) AND c.remaining_useful_life IS NOT NULL)"""
+            AND NOT isnan(CAST(CAST(p.predicted_value AS VARCHAR) AS DOUBLE)) AND c.remaining_useful_life IS NOT NULL)"""
 
 REGRESSION_METRICS_SQL = f"""WITH {RUL_PAIRS_CTE}
 SELECT model_id, count(*) AS n, avg(abs(actual - predicted)) AS mae,

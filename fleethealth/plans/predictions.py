@@ -110,10 +110,10 @@ _LATEST_COLS = ("prediction_id, component_id, model_id, prediction_type, predict
 
 CRITICAL_PREDICTIONS_SQL = f"""
 SELECT {_LISTED} FROM component_predictions
-WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence)"""
+WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE))"""
 
 CONFIDENCE_FILTER_SQL = f"""
-SELECT {_LISTED} FROM component_predictions WHERE confidence >= 0.7 AND NOT isnan(confidence)"""
+SELECT {_LISTED} FROM component_predictions WHERE confidence >= 0.7 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE))"""
 
 LATEST_PREDICTIONS_SQL = f"""
 SELECT {_LATEST_COLS},
@@ -132,7 +132,7 @@ recent AS (
 
 RECENT_PREDICTIONS_PER_MODEL_SQL = f"WITH {RECENT_PREDICTIONS_CTE} SELECT * FROM recent"
 
-_FINITE = "CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END"
+_FINITE = "CASE WHEN {c} IS NULL OR isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) OR isinf(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END"
 COERCE_NUMERIC_SQL = f"""
 SELECT prediction_id, {_FINITE.format(c='confidence')} AS confidence_num,
   {_FINITE.format(c='predicted_value')} AS value_num,
@@ -143,7 +143,7 @@ FROM component_predictions"""
 LATEST_CRITICAL_PREDICTION_SQL = f"""
 SELECT component_id, prediction_id, time_horizon, confidence, explanation, prediction_time
 FROM component_predictions
-WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence)
+WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE))
 QUALIFY row_number() OVER (PARTITION BY component_id
                            ORDER BY prediction_time DESC NULLS LAST, prediction_id DESC) = 1"""
 
@@ -152,21 +152,21 @@ SELECT c.component_id, coalesce(s.mean_conf, 0) * 100 AS mean_confidence_pct,
        coalesce(s.critical, 0) AS critical, coalesce(s.predictions, 0) AS predictions,
        c.remaining_useful_life, c.condition, c.last_health_score
 FROM components c LEFT JOIN (
-  SELECT component_id, avg(CASE WHEN isnan(confidence) THEN NULL ELSE confidence END) AS mean_conf,
-         count(*) FILTER (WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence)) AS critical,
+  SELECT component_id, avg(CASE WHEN isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE)) THEN NULL ELSE confidence END) AS mean_conf,
+         count(*) FILTER (WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE))) AS critical,
          count(*) AS predictions
   FROM component_predictions GROUP BY component_id) s USING (component_id)"""
 
 MEAN_RUL_BY_COMPONENT_SQL = """
 SELECT component_id, count(*) AS n, avg(predicted_value) AS mean_value,
        CASE WHEN count(*) >= 2 THEN stddev_samp(predicted_value) / sqrt(count(*)) END AS std_error
-FROM component_predictions WHERE predicted_value IS NOT NULL AND NOT isnan(predicted_value)
+FROM component_predictions WHERE predicted_value IS NOT NULL AND NOT isnan(CAST(CAST(predicted_value AS VARCHAR) AS DOUBLE))
 GROUP BY component_id"""
 
 MEAN_RUL_TREND_SQL = """
 SELECT component_id, prediction_time, count(*) AS n, avg(predicted_value) AS mean_value
 FROM component_predictions
-WHERE predicted_value IS NOT NULL AND NOT isnan(predicted_value) AND prediction_time IS NOT NULL
+WHERE predicted_value IS NOT NULL AND NOT isnan(CAST(CAST(predicted_value AS VARCHAR) AS DOUBLE)) AND prediction_time IS NOT NULL
 GROUP BY component_id, prediction_time"""
 
 RUL_SERIES_SQL = f"""WITH {PREDICTIONS_WITH_RPN_CTE}
@@ -176,14 +176,14 @@ FROM pwr WHERE prediction_type = 'remaining_life'"""
 
 DASHBOARD_PREDICTION_EXPORT_SQL = f"""
 SELECT * FROM ({LATEST_PREDICTIONS_SQL})
-WHERE confidence >= 0.7 AND NOT isnan(confidence) ORDER BY rank"""
+WHERE confidence >= 0.7 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE)) ORDER BY rank"""
 
 MODEL_PREDICTION_EXPORT_SQL = f"""WITH {RECENT_PREDICTIONS_CTE}
 SELECT * FROM recent WHERE model_id = 99 ORDER BY rank"""
 
 PREDICTION_BATCH_INGEST_SQL = """
 SELECT prediction_id, reason IS NULL AS accepted, reason,
-  reason IS NULL AND coalesce(prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence), false)
+  reason IS NULL AND coalesce(prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE)), false)
     AS raises_alert
 FROM (SELECT p.*, CASE
         WHEN p.component_id IS NULL OR p.component_id NOT IN (SELECT component_id FROM components

@@ -121,9 +121,9 @@ SELECT 'model', m.model_id, {MODEL_LABEL_SQL_EXPR} FROM predictive_models m"""
 
 REPORT_FORMATS_SQL = """
 SELECT component_id,
-  CASE WHEN remaining_useful_life IS NULL OR isnan(remaining_useful_life) THEN '—'
+  CASE WHEN remaining_useful_life IS NULL OR isnan(CAST(CAST(remaining_useful_life AS VARCHAR) AS DOUBLE)) THEN '—'
        ELSE CAST(CAST(round_even(remaining_useful_life, 0) AS HUGEINT) AS VARCHAR) END AS rul_text,
-  CASE WHEN last_health_score IS NULL OR isnan(last_health_score) THEN '—'
+  CASE WHEN last_health_score IS NULL OR isnan(CAST(CAST(last_health_score AS VARCHAR) AS DOUBLE)) THEN '—'
        ELSE CAST(CAST(round(CAST(last_health_score AS DECIMAL(38, 10)), 1) AS DECIMAL(38, 1)) AS VARCHAR) END AS health_text,
   coalesce(strftime(last_maintenance, '%Y-%m-%d'), '—') AS maintenance_text
 FROM components"""

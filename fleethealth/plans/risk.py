@@ -188,7 +188,7 @@ PREDICTION_FMEA_PRIORITY_SQL = f"""
 SELECT p.prediction_id, p.component_id, p.predicted_value, p.confidence, r.fmea_id, r.severity,
        r.occurrence, r.detection, r.severity * r.occurrence * r.detection AS rpn
 FROM component_predictions p LEFT JOIN fmea_ratings r USING (component_id)
-WHERE p.confidence > 0.8 AND NOT isnan(p.confidence)
+WHERE p.confidence > 0.8 AND NOT isnan(CAST(CAST(p.confidence AS VARCHAR) AS DOUBLE))
 ORDER BY rpn DESC NULLS LAST, p.prediction_id, r.fmea_id NULLS FIRST"""
 
 GENERATE_ALERTS_SQL = """
@@ -196,7 +196,7 @@ SELECT prediction_id, component_id, 'PREDICTIVE_FAILURE' AS alert_type, 'HIGH' A
        'Predicted failure in ' || time_horizon AS message,
        TIMESTAMP '2026-07-01 00:00:00' AS generated_time, 0 AS resolved
 FROM component_predictions p
-WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence)
+WHERE prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE))
   AND NOT EXISTS (SELECT 1 FROM alerts a WHERE a.prediction_id = p.prediction_id)"""
 
 MAINTENANCE_QUEUE_SQL = f"""WITH {LATEST_PREDICTION_CTE},

@@ -58,7 +58,7 @@ from .predictions import LATEST_PREDICTIONS_SQL
 from .telemetry import CLEAN_READINGS_SQL
 
 STREAM_LATEST_PREDICTIONS_SQL = f"""
-SELECT *, coalesce(prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(confidence), false) AS is_critical
+SELECT *, coalesce(prediction_type = 'failure' AND confidence > 0.9 AND NOT isnan(CAST(CAST(confidence AS VARCHAR) AS DOUBLE)), false) AS is_critical
 FROM ({LATEST_PREDICTIONS_SQL}) ORDER BY rank"""
 
 STREAM_SENSOR_INGEST_SQL = CLEAN_READINGS_SQL

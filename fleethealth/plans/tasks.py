@@ -74,7 +74,7 @@ JOIN components c ON c.component_id = p.component_id
 JOIN aircraft a ON a.tail_number = c.tail_number
 JOIN pdm_task_mapping m ON m.failure_mode = p.failure_mode
 JOIN preventive_tasks t ON t.task_id = m.task_id
-WHERE p.prediction_type = 'failure' AND p.confidence > 0.8 AND NOT isnan(p.confidence)"""
+WHERE p.prediction_type = 'failure' AND p.confidence > 0.8 AND NOT isnan(CAST(CAST(p.confidence AS VARCHAR) AS DOUBLE))"""
 
 _DUE_ORDER = "ORDER BY timestamp DESC NULLS LAST, prediction_id DESC, mapping_id"
 
@@ -115,4 +115,4 @@ SELECT p.prediction_id, p.component_id, m.task_id, p.failure_mode AS model_alert
        p.prediction_time AS timestamp
 FROM component_predictions p
 JOIN (SELECT DISTINCT failure_mode, task_id FROM pdm_task_mapping) m ON m.failure_mode = p.failure_mode
-WHERE p.prediction_type = 'failure' AND p.confidence > 0.8 AND NOT isnan(p.confidence)"""
+WHERE p.prediction_type = 'failure' AND p.confidence > 0.8 AND NOT isnan(CAST(CAST(p.confidence AS VARCHAR) AS DOUBLE))"""

@@ -133,7 +133,7 @@ parsed AS (
   FROM sensor_data),
 clean AS (
   SELECT sensor_id, component_id, tail_number, parameter,
-         CASE WHEN isnan(value) THEN NULL ELSE value END AS value, unit, sensor_health, event_time
+         CASE WHEN isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) THEN NULL ELSE value END AS value, unit, sensor_health, event_time
   FROM parsed
   WHERE component_id IS NOT NULL AND event_time IS NOT NULL AND parameter IN ({_CH_LIST})
   QUALIFY row_number() OVER (PARTITION BY component_id, event_time, parameter ORDER BY sensor_id) = 1)"""
@@ -186,7 +186,7 @@ TRAINING_WINDOWS_SQL = f"WITH {TRAINING_WINDOWS_CTE} SELECT * FROM windows"
 
 LAST_STEP_FEATURES_SQL = f"""WITH {TRAINING_WINDOWS_CTE}
 SELECT component_id, end_time, sequence[10] AS features, label FROM windows
-WHERE label IS NOT NULL AND NOT isnan(label)"""
+WHERE label IS NOT NULL AND NOT isnan(CAST(CAST(label AS VARCHAR) AS DOUBLE))"""
 
 WINDOW_SPLIT_SQL = f"""WITH {TRAINING_WINDOWS_CTE}
 SELECT component_id, end_time,
@@ -240,7 +240,7 @@ FROM (SELECT sensor_id, parameter, unit AS stored_unit,
 _THRESHOLD = """CASE parameter WHEN 'cht' THEN 100 WHEN 'rpm' THEN 1000 WHEN 'manifold_press' THEN 25
   WHEN 'bus_voltage' THEN 11 WHEN 'alternator_current' THEN 15 WHEN 'hyd_press' THEN 40
   WHEN 'brake_press' THEN 50 WHEN 'oil_press' THEN 30 WHEN 'oil_temp' THEN 90 ELSE 20 END"""
-_FLAG = f"CASE WHEN value IS NOT NULL AND NOT isnan(value) AND value >= {_THRESHOLD} THEN 0 ELSE 1 END"
+_FLAG = f"CASE WHEN value IS NOT NULL AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) AND value >= {_THRESHOLD} THEN 0 ELSE 1 END"
 
 FLAG_SENSOR_HEALTH_SQL = f"""
 SELECT sensor_id, value, sensor_health AS reported, {_FLAG} AS sensor_health,
