@@ -1,11 +1,17 @@
 """A folder of Parquet tables with atomic replacement, and delimited-text exports.
 
-Plain Parquet has no transactions. Each table here is a folder of numbered snapshots,
-``<root>/<table>/v=00000001``. Spark writes the ``_SUCCESS`` marker only when a write job
-commits, so readers always take the newest committed snapshot: a replacement becomes
-visible all at once, and a failed write leaves the previous snapshot in charge. Appends add
-files to the newest snapshot with Spark's normal append commit. Old snapshots are kept;
-removing them is left to the storage's own retention rules.
+Plain Parquet has no transactions. Each table here is a folder of numbered snapshots, and
+each snapshot a folder of segments: ``<root>/<table>/v=00000003/s=00000``. Spark writes the
+``_SUCCESS`` marker only when a write job commits, so readers take the newest snapshot
+whose first segment committed, and of it only the committed segments:
+
+* a replacement writes the next snapshot and becomes visible all at once; a failed write
+  leaves the previous snapshot in charge;
+* an append writes one more segment of the current snapshot, visible when it commits.
+
+Reads name the committed segments explicitly, so a DataFrame read before an append never
+shares its file listing with one read after it. Old snapshots are kept; removing them is
+left to the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -13,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_PREFIX = "v="
+_VERSION = "v="
+_SEGMENT = "s="
 
 
 class TableStore:
@@ -24,59 +31,57 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- file system access through Hadoop, so any cluster file system works --------------
-    def _path(self, path: str):
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hpath
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _committed(self, name: str) -> list[int]:
-        fs, folder = self._path(f"{self.root}/{name}")
+    def _numbered(self, path: str, prefix: str) -> list[tuple[int, bool]]:
+        """(number, committed) of the child folders ``<prefix><number>`` of ``path``."""
+        fs, folder = self._fs(path)
         if not fs.exists(folder):
             return []
-        versions = []
+        out = []
         for status in fs.listStatus(folder):
             child = status.getPath()
             label = child.getName()
-            if status.isDirectory() and label.startswith(_PREFIX) and label[len(_PREFIX):].isdigit():
-                if fs.exists(child.suffix("/_SUCCESS")):
-                    versions.append(int(label[len(_PREFIX):]))
-        return sorted(versions)
+            if status.isDirectory() and label.startswith(prefix) and label[len(prefix):].isdigit():
+                out.append((int(label[len(prefix):]), bool(fs.exists(child.suffix("/_SUCCESS")))))
+        return sorted(out)
 
     def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/{_PREFIX}{version:08d}"
+        return f"{self.root}/{name}/{_VERSION}{version:08d}"
+
+    def _current_version(self, name: str) -> int | None:
+        committed = [v for v, _ in self._numbered(f"{self.root}/{name}", _VERSION)
+                     if (0, True) in self._numbered(self._version_path(name, v), _SEGMENT)]
+        return committed[-1] if committed else None
 
     # -- public API ------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._committed(name))
+        return self._current_version(name) is not None
 
-    def current_path(self, name: str) -> str:
-        versions = self._committed(name)
-        if not versions:
+    def segment_paths(self, name: str) -> list[str]:
+        """Committed segment folders of the table's current snapshot."""
+        version = self._current_version(name)
+        if version is None:
             raise FileNotFoundError(f"table {name!r} has no committed snapshot in {self.root}")
-        return self._version_path(name, versions[-1])
+        base = self._version_path(name, version)
+        return [f"{base}/{_SEGMENT}{n:05d}" for n, ok in self._numbered(base, _SEGMENT) if ok]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.current_path(name))
+        return reader.parquet(*self.segment_paths(name))
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next snapshot; readers switch when it commits.
 
         The input may be read from the current snapshot: it is never overwritten.
         """
-        versions = self._committed(name)
-        fs, folder = self._path(f"{self.root}/{name}")
-        taken = set(versions)
-        if fs.exists(folder):
-            for status in fs.listStatus(folder):
-                label = status.getPath().getName()
-                if label.startswith(_PREFIX) and label[len(_PREFIX):].isdigit():
-                    taken.add(int(label[len(_PREFIX):]))
-        version = max(taken, default=0) + 1
-        path = self._version_path(name, version)
+        taken = [v for v, _ in self._numbered(f"{self.root}/{name}", _VERSION)]
+        path = f"{self._version_path(name, max(taken, default=0) + 1)}/{_SEGMENT}{0:05d}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -88,16 +93,20 @@ class TableStore:
         return True
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to the newest snapshot, creating the table when absent."""
-        if not self.exists(name):
+        """Add rows as a new segment of the current snapshot (creating the table if absent)."""
+        version = self._current_version(name)
+        if version is None:
             self.replace(name, df)
-        else:
-            df.write.mode("append").parquet(self.current_path(name))
+            return
+        base = self._version_path(name, version)
+        taken = [n for n, _ in self._numbered(base, _SEGMENT)]
+        df.write.mode("errorifexists").parquet(f"{base}/{_SEGMENT}{max(taken) + 1:05d}")
 
 
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# Text is exported exactly as stored: no trimming, microsecond times, quoted line breaks.
-_TEXT_OPTIONS = {"header": True, "timestampNTZFormat": _TS_FORMAT,
+# Text is exported exactly as stored: no trimming, microsecond times, quoted line breaks,
+# and NULL written as \N so that it stays distinct from empty text.
+_TEXT_OPTIONS = {"header": True, "timestampNTZFormat": _TS_FORMAT, "nullValue": "\\N",
                  "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
