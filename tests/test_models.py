@@ -98,3 +98,11 @@ def test_error_metrics_perfect_and_constant(spark):
     df = spark.createDataFrame([(1, 3.0, 3.0), (1, 3.0, 3.0)], "k int, actual double, predicted double")
     r = error_metrics(df, ["k"]).first()
     assert (r.mae, r.rmse, r.r2) == (0.0, 0.0, 1.0)
+
+
+def test_distributed_average_equals_driver_average(spark, monkeypatch):
+    train, _ = _split(_learnable_windows(spark, n_components=6, rows=15))
+    a, ha = lstm.train_lstm(train, epochs=2, shards=3)
+    monkeypatch.setattr(lstm, "DRIVER_AVERAGE_MAX_SHARDS", 0)
+    b, hb = lstm.train_lstm(train, epochs=2, shards=3)
+    assert all(np.allclose(a[k], b[k]) for k in lstm.KEYS) and np.allclose(ha, hb)
