@@ -52,6 +52,19 @@ def parse_event_date(text: str | Column) -> Column:
              .when(text.rlike(EVENT_DATE_PATTERN), F.to_date(text.try_cast("timestamp_ntz"))))
 
 
+_BUCKET_SECONDS = {"minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
+
+
+def time_bucket(time: str | Column, unit: str = "hour") -> Column:
+    """Whole ``unit``s since 1970-01-01 of a zoneless time, as a number.
+
+    Plain arithmetic on the zoneless value, so buckets never depend on the session time
+    zone, and a later time never falls in an earlier bucket. NULL stays NULL.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(time))
+    return F.floor(seconds / F.lit(_BUCKET_SECONDS[unit])).cast("long")
+
+
 def channel_unit(parameter: str | Column = "parameter") -> Column:
     """Engineering unit of a reading, by exact channel name; psi for anything else."""
     mapping = F.create_map(*[F.lit(x) for kv in CHANNEL_UNITS.items() for x in kv])

@@ -43,9 +43,8 @@ def date_text(value: str | Column) -> Column:
 def time_text(value: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' when the microseconds are not zero."""
     v = col(value)
-    micros = F.unix_micros(v.cast("timestamp")) % 1_000_000
     return (F.when(v.isNull(), F.lit(DASH))
-             .when(micros == 0, F.date_format(v, "yyyy-MM-dd HH:mm:ss"))
+             .when(F.date_format(v, "SSSSSS") == "000000", F.date_format(v, "yyyy-MM-dd HH:mm:ss"))
              .otherwise(F.date_format(v, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
 
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.exprs import time_bucket
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a lookup table after checking that it has at most ``max_rows`` rows.
@@ -68,7 +70,7 @@ def positions(df: DataFrame, keys: list[str], time_col: str, tie_col: str,
     Rows are numbered per (key, time bucket) and shifted by the running count of earlier
     buckets, taken from a table with one row per bucket.
     """
-    bucket = F.date_trunc(bucket_unit, F.col(time_col))
+    bucket = time_bucket(time_col, bucket_unit)
     tagged = df.withColumn("_b", bucket)
     counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
+from ..functions.exprs import time_bucket
 from .telemetry import DEFAULT_BUCKET_UNIT
 
 WINDOW_ROWS = 10
@@ -27,7 +28,7 @@ SPLIT_SEED = 42
 
 
 def _bucket(unit: str) -> F.Column:
-    return F.date_trunc(unit, "event_time")
+    return time_bucket("event_time", unit)
 
 
 def pivot_readings(clean: DataFrame, channels=CHANNELS) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
-from ..functions.exprs import (channel_unit, health_flag, nan_to_null, parse_event_time)
+from ..functions.exprs import (channel_unit, health_flag, nan_to_null, parse_event_time,
+                               time_bucket)
 from .ranking import broadcast_if_small
 
 REASONS = ("no_component", "bad_time", "bad_channel", "duplicate")
@@ -40,13 +41,13 @@ def classify_readings(sensor_data: DataFrame, channels=CHANNELS,
                            .when(~F.coalesce(F.col("parameter").isin(*channels), F.lit(False)),
                                  F.lit("bad_channel"))))
     candidates = (parsed.filter(F.col("reason").isNull())
-                  .withColumn("time_bucket", F.date_trunc(bucket_unit, "event_time"))
+                  .withColumn("time_bucket", time_bucket("event_time", bucket_unit))
                   .repartition("component_id", "time_bucket"))
     key = Window.partitionBy("component_id", "time_bucket", "event_time", "parameter")
     deduped = candidates.withColumn(
         "reason", F.when(F.col("sensor_id") != F.min("sensor_id").over(key), F.lit("duplicate")))
     rejected = (parsed.filter(F.col("reason").isNotNull())
-                .withColumn("time_bucket", F.lit(None).cast("timestamp_ntz")))
+                .withColumn("time_bucket", F.lit(None).cast("long")))
     return deduped.unionByName(rejected)
 
 
@@ -58,7 +59,7 @@ def clean_readings(sensor_data: DataFrame, channels=CHANNELS,
               .withColumn("value", nan_to_null("value"))
               .filter(F.col("component_id").isNotNull() & F.col("event_time").isNotNull()
                       & F.col("parameter").isin(*channels))
-              .withColumn("time_bucket", F.date_trunc(bucket_unit, "event_time"))
+              .withColumn("time_bucket", time_bucket("event_time", bucket_unit))
               .repartition("component_id", "time_bucket"))
     key = Window.partitionBy("component_id", "time_bucket", "event_time", "parameter")
     kept = (parsed.withColumn("_first", F.min("sensor_id").over(key))

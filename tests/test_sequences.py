@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleethealth.functions.channels import CHANNELS
+from fleethealth.functions.exprs import time_bucket
 from fleethealth.operators import sequences as seq
 from fleethealth.operators import telemetry as tel
 from fleethealth.plans.context import FleetContext
@@ -58,7 +59,7 @@ def test_fill_forward_then_backward_within_component(spark):
     rows += [(10 + i, 1, c, 1.0, t(0)) for i, c in enumerate(CHANNELS[1:])]
     rows += [(30 + i, 2, c, 2.0, t(0)) for i, c in enumerate(CHANNELS[1:])]
     rows += [(50, 2, "cht", 3.0, t(20)), (51, 2, "cht", None, t(30))]
-    clean = spark.createDataFrame(rows, schema).withColumn("time_bucket", F.date_trunc("minute", "event_time"))
+    clean = spark.createDataFrame(rows, schema).withColumn("time_bucket", time_bucket("event_time", "minute"))
     wide = {(r.component_id, r.event_time): r for r in seq.wide_telemetry(clean).collect()}
     assert wide[(1, t(10))]["cht"] == 7.0 and wide[(1, t(10))]["rpm"] == 1.0
     assert wide[(2, t(0))]["cht"] == 3.0 and wide[(2, t(20))]["cht"] == 3.0
@@ -70,7 +71,7 @@ def test_fill_crosses_time_buckets(spark):
     base = dt.datetime(2026, 1, 1)
     rows = [(i, 1, c, float(i), base) for i, c in enumerate(CHANNELS)]
     rows += [(100, 1, "rpm", 2500.0, base + dt.timedelta(hours=5))]
-    clean = spark.createDataFrame(rows, schema).withColumn("time_bucket", F.date_trunc("hour", "event_time"))
+    clean = spark.createDataFrame(rows, schema).withColumn("time_bucket", time_bucket("event_time", "hour"))
     later = [r for r in seq.wide_telemetry(clean).collect() if r.event_time > base][0]
     assert later["rpm"] == 2500.0 and later["cht"] == 0.0 and later["oil_temp"] == 9.0
 
@@ -78,7 +79,7 @@ def test_fill_crosses_time_buckets(spark):
 def test_component_missing_a_channel_disappears(spark):
     schema = "sensor_id long, component_id long, parameter string, value double, event_time timestamp_ntz"
     rows = [(i, 1, c, 1.0, dt.datetime(2026, 1, 1)) for i, c in enumerate(CHANNELS[:-1])]
-    clean = spark.createDataFrame(rows, schema).withColumn("time_bucket", F.date_trunc("hour", "event_time"))
+    clean = spark.createDataFrame(rows, schema).withColumn("time_bucket", time_bucket("event_time", "hour"))
     assert seq.wide_telemetry(clean).count() == 0
 
 
