@@ -32,23 +32,31 @@ def build_session(app_name: str = "fleethealth", master: str | None = None,
     return builder.getOrCreate()
 
 
+_PRIVATE_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep their tables below it. Only when the session names no such
-    folder (a laptop or a test) is a private one created and registered.
+    folder (a laptop or a test) is a private one created and registered, once per
+    application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="fleethealth-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = spark.sparkContext.applicationId
+    if app not in _PRIVATE_DIRS:
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            _PRIVATE_DIRS[app] = current.rstrip("/")
+        else:
+            local = tempfile.mkdtemp(prefix="fleethealth-")
+            spark.sparkContext.setCheckpointDir(local)
+            _PRIVATE_DIRS[app] = local
+    return _PRIVATE_DIRS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
