@@ -106,3 +106,11 @@ def test_distributed_average_equals_driver_average(spark, monkeypatch):
     monkeypatch.setattr(lstm, "DRIVER_AVERAGE_MAX_SHARDS", 0)
     b, hb = lstm.train_lstm(train, epochs=2, shards=3)
     assert all(np.allclose(a[k], b[k]) for k in lstm.KEYS) and np.allclose(ha, hb)
+
+
+def test_stacked_replicas_train_and_average(spark):
+    train, test = _split(_learnable_windows(spark, n_components=8, rows=20))
+    params, history = lstm.train_lstm(train, epochs=3, shards=2, replicas_per_shard=3)
+    assert len(history) == 3 and all(np.isfinite(h) for h in history)
+    pred = lstm.predict_windows(test, params, ["component_id", "end_time", "label"])
+    assert pred.filter(F.isnan("scaled_prediction")).count() == 0
