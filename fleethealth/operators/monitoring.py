@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import nan_to_null
 from ..functions.formats import component_label, percent_text, time_text, whole_text
+from ..functions.metrics_json import REQUIRED_METRICS, metric_value, missing_metric_keys
 from .ranking import latest_per_key
-from ..functions.metrics_json import (REQUIRED_METRICS, is_strict_json_object, metric_value,
-                                      missing_metric_keys)
 
 
 def model_registry(models: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.exprs import parse_event_date
 from ..operators import quality, reports, risk
 from ..operators.storage import resolve_stale_alerts, seed_tables
 from ..sources.schemas import ALERTS, FLEET_TABLES
 from .context import FleetContext
-from .risk import component_risk as _risk_labels
-from .risk import latest_prediction
-from .tasks import due_preventive_tasks
+from .monitoring import COMPONENT_LABEL_SQL_EXPR
+from .risk import COMPONENT_RISK_CTE, LATEST_PREDICTION_CTE, latest_prediction
+from .tasks import DUE_PREVENTIVE_TASKS_SQL, due_preventive_tasks
+from .telemetry import CLEAN_READINGS_CTE, HEALTH_FLAG_SQL
 
 
 def _f(spark, data_dir):
@@ -99,10 +99,6 @@ def open_alerts(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return.
 # ---------------------------------------------------------------------------------------
-from .monitoring import COMPONENT_LABEL_SQL_EXPR
-from .risk import COMPONENT_RISK_CTE, LATEST_PREDICTION_CTE
-from .tasks import DUE_PREVENTIVE_TASKS_SQL
-from .telemetry import CLEAN_READINGS_CTE, _FLAG
 
 ALERT_SEVERITY_CLASS_SQL = """
 SELECT alert_id, severity, CASE WHEN lower(severity) = 'critical' THEN 'Critical'
@@ -134,7 +130,7 @@ per_comp AS (
   SELECT c.component_id, c.tail_number, c.last_health_score,
     (SELECT count(*) FROM alerts a WHERE a.component_id = c.component_id AND a.resolved = 0) AS n_alerts,
     (SELECT max(severity * occurrence * detection) FROM fmea_ratings f WHERE f.component_id = c.component_id) AS max_rpn,
-    (SELECT sum({_FLAG}) FROM clean r WHERE r.component_id = c.component_id) AS flagged,
+    (SELECT sum({HEALTH_FLAG_SQL}) FROM clean r WHERE r.component_id = c.component_id) AS flagged,
     (SELECT max(prediction_time) FROM component_predictions p WHERE p.component_id = c.component_id) AS last_pred
   FROM components c),
 snapshot AS (

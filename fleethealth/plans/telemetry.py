@@ -240,11 +240,11 @@ FROM (SELECT sensor_id, parameter, unit AS stored_unit,
 _THRESHOLD = """CASE parameter WHEN 'cht' THEN 100 WHEN 'rpm' THEN 1000 WHEN 'manifold_press' THEN 25
   WHEN 'bus_voltage' THEN 11 WHEN 'alternator_current' THEN 15 WHEN 'hyd_press' THEN 40
   WHEN 'brake_press' THEN 50 WHEN 'oil_press' THEN 30 WHEN 'oil_temp' THEN 90 ELSE 20 END"""
-_FLAG = f"CASE WHEN value IS NOT NULL AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) AND value >= {_THRESHOLD} THEN 0 ELSE 1 END"
+HEALTH_FLAG_SQL = f"CASE WHEN value IS NOT NULL AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) AND value >= {_THRESHOLD} THEN 0 ELSE 1 END"
 
 FLAG_SENSOR_HEALTH_SQL = f"""
-SELECT sensor_id, value, sensor_health AS reported, {_FLAG} AS sensor_health,
-       sensor_health IS NULL OR sensor_health <> {_FLAG} AS disagrees
+SELECT sensor_id, value, sensor_health AS reported, {HEALTH_FLAG_SQL} AS sensor_health,
+       sensor_health IS NULL OR sensor_health <> {HEALTH_FLAG_SQL} AS disagrees
 FROM sensor_data"""
 
 MATCH_FAILURE_RULES_SQL = f"""WITH {CLEAN_READINGS_CTE}
@@ -258,7 +258,7 @@ WHERE c.value IS NOT NULL AND r.threshold_value IS NOT NULL AND CASE r.operator
   ELSE false END"""
 
 SENSOR_HEALTH_OVERVIEW_SQL = f"""WITH {CLEAN_READINGS_CTE},
-stats AS (SELECT component_id, parameter, count(*) AS readings, sum({_FLAG}) AS flagged,
+stats AS (SELECT component_id, parameter, count(*) AS readings, sum({HEALTH_FLAG_SQL}) AS flagged,
                  avg(value) AS mu, stddev_samp(value) AS sd, count(value) AS n
           FROM clean GROUP BY component_id, parameter),
 outl AS (SELECT c.component_id, c.parameter, count(*) FILTER (WHERE abs(c.value - s.mu) > 3 * s.sd) AS outliers

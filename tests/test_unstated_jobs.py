@@ -1,7 +1,6 @@
 """Jobs whose result SQL cannot state exactly: checked by brute force and quality bounds."""
 
 import bisect
-import hashlib
 
 from pyspark.sql import functions as F
 
