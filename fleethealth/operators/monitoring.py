@@ -23,12 +23,14 @@ def model_registry(models: DataFrame) -> DataFrame:
 
 
 def validate_metrics(models: DataFrame, required=REQUIRED_METRICS) -> DataFrame:
+    """Per model: valid, and the required metric keys missing from its metrics text."""
     missing = missing_metric_keys("performance_metrics", required)
     return models.select("model_id", (F.size(missing) == 0).alias("valid"),
                          missing.alias("missing_keys"))
 
 
 def parse_metrics(models: DataFrame, required=REQUIRED_METRICS) -> DataFrame:
+    """Per model: the required metrics as numbers and percentages, NULL unless valid."""
     valid = F.size(missing_metric_keys("performance_metrics", required)) == 0
     values = [F.when(valid, metric_value("performance_metrics", k)).alias(k) for k in required]
     out = models.select("model_id", *values)
@@ -43,6 +45,7 @@ def metrics_export(models: DataFrame, required=REQUIRED_METRICS) -> DataFrame:
 
 
 def model_activity(models: DataFrame, recent: DataFrame) -> DataFrame:
+    """Per registered model over its recent predictions: last run, components, mean confidence, count."""
     stats = recent.groupBy("model_id").agg(
         F.max("prediction_time").alias("last_run"),
         F.count_distinct("component_id").alias("components"),
@@ -54,6 +57,7 @@ def model_activity(models: DataFrame, recent: DataFrame) -> DataFrame:
 
 
 def prediction_mix(models: DataFrame, recent: DataFrame) -> DataFrame:
+    """Per registered model, recent predictions counted by lower-cased type."""
     return (recent.join(models.select("model_id"), "model_id", "left_semi")
             .groupBy("model_id", F.lower("prediction_type").alias("prediction_type"))
             .agg(F.count(F.lit(1)).alias("predictions")))
@@ -70,6 +74,7 @@ def confidence_series(recent: DataFrame) -> DataFrame:
 
 
 def prediction_audit(recent: DataFrame, components: DataFrame, k: int = 80) -> DataFrame:
+    """The first k recent predictions per model with component label and display texts."""
     c = components.select("component_id", component_label().alias("component_label"))
     return (recent.filter(F.col("rank") <= k).join(c, "component_id", "left")
             .select("model_id", "prediction_id", "rank", "component_label",
@@ -79,6 +84,7 @@ def prediction_audit(recent: DataFrame, components: DataFrame, k: int = 80) -> D
 
 
 def component_model_metrics(predictions: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Metrics of the model behind each component's newest prediction of any type."""
     newest = latest_per_key(predictions, ["component_id"], ["prediction_time", "prediction_id"],
                             ["model_id"])
     return (newest.join(parsed.select("model_id", *REQUIRED_METRICS), "model_id", "left")

@@ -11,6 +11,7 @@ from .ranking import global_rank, latest_per_key, positions, top_k_per_key
 LISTED = ["prediction_id", "component_id", "model_id", "prediction_type", "predicted_value",
           "confidence", "time_horizon", "prediction_time", "failure_mode"]
 def newest_first() -> list:
+    """Sort order newest first: prediction time (NULLs last), then highest id."""
     return [F.col("prediction_time").desc_nulls_last(), F.col("prediction_id").desc()]
 
 
@@ -58,6 +59,7 @@ def coerce_numeric(predictions: DataFrame) -> DataFrame:
 
 
 def latest_critical_prediction(predictions: DataFrame) -> DataFrame:
+    """Each component's newest critical failure prediction."""
     crit = predictions.filter(is_critical_prediction())
     return latest_per_key(crit, ["component_id"], ["prediction_time", "prediction_id"],
                           ["prediction_id", "time_horizon", "confidence", "explanation",
@@ -92,6 +94,7 @@ def mean_rul_by_component(predictions: DataFrame) -> DataFrame:
 
 
 def mean_rul_trend(predictions: DataFrame) -> DataFrame:
+    """Count and mean predicted value per component and prediction time."""
     return (_valued(predictions).filter(F.col("prediction_time").isNotNull())
             .groupBy("component_id", "prediction_time")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("predicted_value").alias("mean_value")))

@@ -59,6 +59,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of every given table."""
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)

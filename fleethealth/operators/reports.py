@@ -15,10 +15,12 @@ STATUS_RANK = ["normal", "monitoring", "attention_needed", "maintenance_required
 
 
 def alert_severity_class(alerts: DataFrame) -> DataFrame:
+    """Each alert with the display class of its severity."""
     return alerts.select("alert_id", "severity", severity_class("severity").alias("severity_class"))
 
 
 def entity_labels(components: DataFrame, models: DataFrame) -> DataFrame:
+    """Labels of components and models, one row each."""
     comp = components.select(F.lit("component").alias("kind"), F.col("component_id").alias("id"),
                              component_label().alias("label"))
     mod = models.select(F.lit("model").alias("kind"), F.col("model_id").alias("id"),
@@ -27,6 +29,7 @@ def entity_labels(components: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def report_formats(components: DataFrame) -> DataFrame:
+    """Display texts of each component's remaining life, health and last maintenance."""
     return components.select("component_id",
                              whole_text("remaining_useful_life").alias("rul_text"),
                              one_decimal_text("last_health_score").alias("health_text"),
@@ -103,6 +106,7 @@ def engine_health(components: DataFrame, clean: DataFrame, latest: DataFrame,
 
 def component_risk_report(components: DataFrame, risk: DataFrame, latest: DataFrame,
                           models: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One dashboard row per component from its risk, latest prediction, model and ratings."""
     m = models.select("model_id", "model_name", "version", "model_type")
     lp = (latest.select("component_id", "model_id", F.col("predicted_value").alias("latest_rul"),
                         F.col("confidence").alias("latest_confidence"))

@@ -49,11 +49,13 @@ def priority_level(r: str | F.Column = "rpn") -> F.Column:
 
 
 def recommended_action(level: F.Column) -> F.Column:
+    """The recommended action of a priority level."""
     mapping = F.create_map(*[F.lit(x) for kv in PRIORITY_ACTIONS.items() for x in kv])
     return F.element_at(mapping, level)
 
 
 def rpn_priority(ratings: DataFrame) -> DataFrame:
+    """Every rating with its recomputed RPN, priority level and recommended action."""
     level = priority_level(rpn())
     return ratings.select("fmea_id", "component_id", "failure_mode", rpn().alias("rpn"),
                           level.alias("priority_level"),
@@ -116,6 +118,7 @@ def latest_prediction(with_rpn_df: DataFrame) -> DataFrame:
 
 
 def max_rpn_per_component(ratings: DataFrame) -> DataFrame:
+    """Largest recomputed RPN over each component's ratings."""
     return ratings.groupBy("component_id").agg(F.max(rpn()).alias("max_rpn"))
 
 
@@ -202,6 +205,7 @@ def raise_failure_alerts(predictions: DataFrame, alerts: DataFrame, as_of: str,
 
 
 def maintenance_queue_inputs(components: DataFrame, ratings: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per component: largest RPN, recorded remaining life and latest prediction confidence."""
     return (components.select("component_id", "remaining_useful_life")
             .join(max_rpn_per_component(ratings), "component_id", "left")
             .join(latest.select("component_id", "confidence"), "component_id", "left")
@@ -209,5 +213,6 @@ def maintenance_queue_inputs(components: DataFrame, ratings: DataFrame, latest:
 
 
 def queue_order() -> list:
+    """Maintenance queue order: RPN down, remaining life up, confidence down, then id."""
     return [F.col("max_rpn").desc_nulls_last(), F.col("remaining_useful_life").asc_nulls_last(),
             F.col("confidence").desc_nulls_last(), F.col("component_id").asc()]

@@ -197,6 +197,7 @@ def split_side(seed: int = SPLIT_SEED, test_share: float = 0.2) -> F.Column:
 
 
 def window_split(windows: DataFrame, seed: int = SPLIT_SEED, test_share: float = 0.2) -> DataFrame:
+    """The side ('train' or 'test') of every window."""
     return windows.select("component_id", "end_time", split_side(seed, test_share).alias("split"))
 
 

@@ -13,6 +13,7 @@ PILOT_TASKS = ("Visual Inspection", "Oil Level Check", "Tire Pressure Check",
                "Landing Light Replacement")
 
 def due_order() -> list:
+    """Due-task order: newest prediction first, then highest prediction id, then mapping id."""
     return [F.col("timestamp").desc_nulls_last(), F.col("prediction_id").desc(),
             F.col("mapping_id").asc()]
 
@@ -56,6 +57,7 @@ def tasks_by_system(due: DataFrame) -> DataFrame:
 
 
 def filter_facets(due: DataFrame, components: DataFrame) -> DataFrame:
+    """Sorted distinct systems of due tasks, and tails and types of components."""
     def facet(df, column, label):
         return (df.filter(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
                 .select(F.lit(label).alias("facet"), "value"))
@@ -64,6 +66,7 @@ def filter_facets(due: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def tasks_for_failure_mode(mapping: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Mapping rows joined to their existing tasks."""
     return (mapping.join(tasks, "task_id")
             .select("mapping_id", "failure_mode", "task_id", "task_name", "description",
                     "ac_43_12c_reference", "pilot_allowed"))

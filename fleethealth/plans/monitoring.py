@@ -16,14 +16,17 @@ def _f(spark, data_dir):
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered models, newest registration first, with their position."""
     return mon.model_registry(_f(spark, data_dir).predictive_models).orderBy("position")
 
 
 def validate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's stored metrics are a strict JSON object with the four quality keys, and which keys are missing."""
     return mon.validate_metrics(_f(spark, data_dir).predictive_models)
 
 
 def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's precision, recall, accuracy and F1 as numbers and percentages, for valid metrics only."""
     return mon.parse_metrics(_f(spark, data_dir).predictive_models)
 
 
@@ -43,32 +46,39 @@ def _recent(spark, data_dir):
 
 
 def model_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered model, over its 500 newest predictions: last run, distinct components, mean confidence."""
     return mon.model_activity(_f(spark, data_dir).predictive_models, _recent(spark, data_dir))
 
 
 def prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered model, its 500 newest predictions counted by lower-cased type."""
     return mon.prediction_mix(_f(spark, data_dir).predictive_models, _recent(spark, data_dir))
 
 
 def confidence_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence over time per model, remaining-life predictions only when the model makes some."""
     return mon.confidence_series(_recent(spark, data_dir))
 
 
 def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's 80 newest predictions with component labels and display texts, for review."""
     return mon.prediction_audit(_recent(spark, data_dir), _f(spark, data_dir).components)
 
 
 def component_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality metrics of the model behind each component's newest prediction."""
     f = _f(spark, data_dir)
     return mon.component_model_metrics(f.component_predictions, mon.parse_metrics(f.predictive_models))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, error of stored remaining-life predictions against recorded remaining life."""
     f = _f(spark, data_dir)
     return mon.error_metrics(mon.rul_pairs(f.component_predictions, f.components), ["model_id"])
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, residuals of stored remaining-life predictions in fifty equal bins."""
     f = _f(spark, data_dir)
     return mon.residual_histogram(mon.rul_pairs(f.component_predictions, f.components))
 

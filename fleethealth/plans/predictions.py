@@ -25,43 +25,53 @@ def _p(spark, data_dir):
 
 
 def critical_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure predictions above 0.9 confidence: the ones that raise alerts."""
     return pred.critical_predictions(_p(spark, data_dir))
 
 
 def confidence_filter(spark: SparkSession, data_dir: str, level: float = 0.7) -> DataFrame:
+    """Predictions of any type at or above a confidence level."""
     return pred.confidence_filter(_p(spark, data_dir), level)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The fleet's newest predictions with their rank."""
     return pred.latest_predictions(_p(spark, data_dir), n).orderBy("rank")
 
 
 def recent_predictions_per_model(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    """Each model's newest predictions, ranked; the input of the model reports."""
     return pred.recent_predictions_per_model(_p(spark, data_dir), k)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence and predicted value with NaN and infinities made NULL, and how many were."""
     return pred.coerce_numeric(_p(spark, data_dir))
 
 
 def latest_critical_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each component's newest critical failure prediction: horizon, confidence, explanation."""
     return pred.latest_critical_prediction(_p(spark, data_dir))
 
 
 def component_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component: mean confidence, critical and total predictions, recorded life, condition and health."""
     f = FleetContext.of(spark, data_dir).fleet
     return pred.component_prediction_summary(f.components, f.component_predictions)
 
 
 def mean_rul_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted value per component with its standard error."""
     return pred.mean_rul_by_component(_p(spark, data_dir))
 
 
 def mean_rul_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted value per component and prediction time (the remaining-life trend)."""
     return pred.mean_rul_trend(_p(spark, data_dir))
 
 
 def rul_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each component's remaining-life predictions, oldest first, with risk priority."""
     return pred.rul_series(predictions_with_rpn(spark, data_dir))
 
 

@@ -25,19 +25,23 @@ def _tables(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def alert_severity_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display class (Critical, Warning, Advisory) of every alert's severity."""
     return reports.alert_severity_class(_f(spark, data_dir).alerts)
 
 
 def entity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human-readable labels of every component and model."""
     f = _f(spark, data_dir)
     return reports.entity_labels(f.components, f.predictive_models)
 
 
 def report_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display texts of component figures: whole hours, one-decimal health, dates."""
     return reports.report_formats(_f(spark, data_dir).components)
 
 
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per aircraft: status, open alerts, health, components, worst RPN, flagged readings, due tasks, newest prediction."""
     ctx = FleetContext.of(spark, data_dir)
     f = ctx.fleet
     return reports.fleet_snapshot(f.aircraft, f.components, f.alerts, f.fmea_ratings, ctx.clean(),
@@ -45,10 +49,12 @@ def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet headline figures over the aircraft snapshot."""
     return reports.fleet_kpis(fleet_snapshot(spark, data_dir))
 
 
 def engine_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engines: health, newest oil pressure, head temperature and rpm, latest confidence, maintenance history."""
     ctx = FleetContext.of(spark, data_dir)
     f = ctx.fleet
     logs = f.maintenance_logs.withColumn("event_date", parse_event_date("event_date"))
@@ -56,6 +62,7 @@ def engine_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def component_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-component dashboard row: label, risk, latest remaining-life prediction, open alerts, worst RPN."""
     f = _f(spark, data_dir)
     latest = latest_prediction(spark, data_dir)
     labels = risk.component_risk(f.components, f.alerts, latest)
@@ -63,10 +70,12 @@ def component_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broken key, reference, range, required-value and tail-length rule, once per row and rule."""
     return quality.constraint_violations(_tables(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every fleet table, for an inventory report."""
     return quality.table_row_counts(_tables(spark, data_dir))
 
 
@@ -89,10 +98,12 @@ def stale_alert_resolution(spark: SparkSession, data_dir: str,
 
 def component_directory(spark: SparkSession, data_dir: str, tail: str = "All",
                         ctype: str = "engine") -> DataFrame:
+    """Components filtered by optional tail and type, sorted for display."""
     return reports.component_directory(_f(spark, data_dir).components, tail, ctype)
 
 
 def open_alerts(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Each component's most urgent open alerts, at most k."""
     return reports.open_alerts(_f(spark, data_dir).alerts, k)
 
 

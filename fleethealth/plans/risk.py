@@ -25,6 +25,7 @@ def rpn_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rpn_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating's RPN band and recommended action, highest RPN first."""
     out = risk.rpn_priority(_f(spark, data_dir).fmea_ratings)
     return out.orderBy(F.col("rpn").desc_nulls_last(), "fmea_id")
 
@@ -41,35 +42,42 @@ def fmea_rerate(spark: SparkSession, data_dir: str, failure_mode: str = "Oil Pre
 
 
 def components_needing_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component-rating pairs with low remaining life or high RPN, and why."""
     f = _f(spark, data_dir)
     return risk.components_needing_attention(f.components, f.fmea_ratings)
 
 
 def predictions_with_rpn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction with the risk priority of its component's matching rating."""
     f = _f(spark, data_dir)
     return risk.predictions_with_rpn(f.component_predictions, f.fmea_ratings)
 
 
 def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each component's newest remaining-life prediction with its risk priority."""
     return risk.latest_prediction(predictions_with_rpn(spark, data_dir))
 
 
 def component_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk label of every component: open alerts, else latest RPN, else health and remaining life."""
     f = _f(spark, data_dir)
     return risk.component_risk(f.components, f.alerts, latest_prediction(spark, data_dir)).drop("open_alerts")
 
 
 def fmea_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of every (component, failure mode) pair that a prediction names."""
     f = _f(spark, data_dir)
     return risk.fmea_lookup(f.component_predictions, f.fmea_ratings)
 
 
 def prediction_fmea_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confident predictions with all ratings of their component, highest RPN first."""
     f = _f(spark, data_dir)
     return risk.prediction_fmea_priority(f.component_predictions, f.fmea_ratings)
 
 
 def fmea_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert level per rated prediction from its RPN band, raised when the model is very confident."""
     return risk.fmea_alerts(predictions_with_rpn(spark, data_dir))
 
 

@@ -26,6 +26,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_pe
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictive-failure alerts raised continuously from the prediction feed, exactly once each."""
     ctx = FleetContext.of(spark, data_dir)
     root = ctx.path("streams", "alerts")
     q = run_alert_stream(table_stream(spark, data_dir, "component_predictions", COMPONENT_PREDICTIONS),
@@ -35,6 +36,7 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's 100 newest predictions, kept current batch by batch."""
     ctx = FleetContext.of(spark, data_dir)
     store = ctx.store("streams/latest")
     q = run_latest_stream(table_stream(spark, data_dir, "component_predictions", COMPONENT_PREDICTIONS),
@@ -44,6 +46,7 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry cleaned continuously with the batch rules and cross-batch de-duplication."""
     ctx = FleetContext.of(spark, data_dir)
     root = ctx.path("streams", "sensor_ingest")
     q = run_ingest_stream(table_stream(spark, data_dir, "sensor_data", SENSOR_DATA),

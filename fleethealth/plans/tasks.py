@@ -15,6 +15,7 @@ DUE_SCHEMA = ("prediction_id bigint, mapping_id bigint, tail_number string, comp
 
 
 def due_preventive_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preventive tasks due because of confident failure predictions, with aircraft and task details."""
     f = FleetContext.of(spark, data_dir).fleet
     return tasks.due_preventive_tasks(f.component_predictions, f.components, f.aircraft,
                                       f.pdm_task_mapping, f.preventive_tasks)
@@ -22,24 +23,29 @@ def due_preventive_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_due_tasks(spark: SparkSession, data_dir: str, system: str = "hydraulic",
                      tail: str = "All") -> DataFrame:
+    """Due tasks narrowed by optional system and tail, newest first."""
     return tasks.filter_due_tasks(due_preventive_tasks(spark, data_dir), system, tail)
 
 
 def tasks_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Due tasks per system, largest first, plus the overall total."""
     return tasks.tasks_by_system(due_preventive_tasks(spark, data_dir))
 
 
 def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct systems, tails and component types offered as filters."""
     f = FleetContext.of(spark, data_dir).fleet
     return tasks.filter_facets(due_preventive_tasks(spark, data_dir), f.components)
 
 
 def tasks_for_failure_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preventive tasks mapped to each failure mode with instructions and pilot flag."""
     f = FleetContext.of(spark, data_dir).fleet
     return tasks.tasks_for_failure_mode(f.pdm_task_mapping, f.preventive_tasks)
 
 
 def task_authorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a pilot may do each task or a certified mechanic must."""
     return tasks.task_authorization(FleetContext.of(spark, data_dir).fleet.preventive_tasks)
 
 

@@ -31,27 +31,33 @@ def sensor_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's engineering unit, and whether the stored unit disagrees."""
     return tel.tag_units(FleetContext.of(spark, data_dir).fleet.sensor_data)
 
 
 def flag_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's health flag recomputed from channel minimums, beside the recorder's flag."""
     return tel.flag_sensor_health(FleetContext.of(spark, data_dir).fleet.sensor_data)
 
 
 def channel_series(spark: SparkSession, data_dir: str, channel: str = "oil_press") -> DataFrame:
+    """One channel's values over time per component (readings at one time averaged)."""
     return tel.channel_series(FleetContext.of(spark, data_dir).clean(), channel)
 
 
 def channel_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate 1st, 50th and 99th percentile of every channel."""
     return tel.channel_value_quantiles(FleetContext.of(spark, data_dir).clean())
 
 
 def match_failure_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings that trip a failure-mode rule's threshold on their channel."""
     ctx = FleetContext.of(spark, data_dir)
     return tel.match_failure_rules(ctx.clean(), ctx.fleet.failure_mode_rules)
 
 
 def sensor_health_overview(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    """Per component and channel: readings, flagged share, outliers, calibration and status."""
     ctx = FleetContext.of(spark, data_dir)
     return tel.sensor_health_overview(ctx.clean(), ctx.fleet.sensor_calibration, as_of)
 
@@ -92,14 +98,17 @@ def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling ten-row mean and sample deviation of every channel per component."""
     return seq.rolling_features(FleetContext.of(spark, data_dir).wide())
 
 
 def window_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train or test side of every training window (seeded, repeatable)."""
     return seq.window_split(FleetContext.of(spark, data_dir).windows())
 
 
 def last_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest step of each labelled window as the forest's feature vector."""
     return seq.last_step_features(FleetContext.of(spark, data_dir).windows())
 
 

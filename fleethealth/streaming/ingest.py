@@ -56,6 +56,7 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, clean_root: str, quaran
 
 def run_ingest_stream(readings: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str,
                       available_now: bool = True, **trigger):
+    """Start the continuous ingest of a stream of raw readings into the clean and quarantine folders."""
     spark = readings.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

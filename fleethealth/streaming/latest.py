@@ -11,6 +11,7 @@ from ..sources.store import TableStore
 COLUMNS = ["prediction_id", "component_id", "model_id", "prediction_type", "predicted_value",
            "confidence", "prediction_time", "failure_mode"]
 def newest_first() -> list:
+    """Sort order newest first: prediction time (NULLs last), then highest id."""
     return [F.col("prediction_time").desc_nulls_last(), F.col("prediction_id").desc()]
 
 
