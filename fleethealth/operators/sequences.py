@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
 from ..functions.exprs import time_bucket
+from .ranking import broadcast_if_small
 from .telemetry import DEFAULT_BUCKET_UNIT
 
 WINDOW_ROWS = 10
@@ -161,11 +162,17 @@ def training_windows(scaled: DataFrame, components: DataFrame, y_max: float,
                      channels=CHANNELS, width: int = WINDOW_ROWS,
                      chunk_rows: int = DEFAULT_CHUNK_ROWS,
                      bucket_unit: str = DEFAULT_BUCKET_UNIT) -> DataFrame:
-    """Windows of components with a known remaining useful life, labelled RUL / y_max."""
+    """Windows of components with a known remaining useful life, labelled RUL / y_max.
+
+    The label table has one row per component; it is broadcast when a row count proves it
+    small, so a component owning most windows is not joined in a single task. Beyond the
+    bound the planner's skew-join splitting takes over.
+    """
     labels = (components.filter(F.col("remaining_useful_life").isNotNull())
               .select("component_id", (F.col("remaining_useful_life") / F.lit(y_max)).alias("label")))
     windows = sliding_sequences(scaled, channels, width, chunk_rows, bucket_unit)
-    return windows.join(labels, "component_id").select("component_id", "end_time", "sequence", "label")
+    return (windows.join(broadcast_if_small(labels, 1_000_000), "component_id")
+            .select("component_id", "end_time", "sequence", "label"))
 
 
 def rolling_features(wide: DataFrame, channels=CHANNELS, width: int = WINDOW_ROWS,
