@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import monitoring as mon
 from ..operators.predictions import recent_predictions_per_model
+from ..sources.store import next_version_path
 from .context import FleetContext
 from .predictions import RECENT_PREDICTIONS_CTE
 
@@ -34,8 +35,8 @@ def model_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's metrics as one JSON text document per model_id ('{}' if invalid)."""
     ctx = FleetContext.of(spark, data_dir)
     out = mon.metrics_export(ctx.fleet.predictive_models)
-    path = ctx.path("exports", "model_metrics")
-    (out.repartition("model_id").write.mode("overwrite").partitionBy("model_id").text(path))
+    path = next_version_path(spark, ctx.path("exports", "model_metrics"))
+    out.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").text(path)
     back = spark.read.text(path)
     return back.select(F.col("model_id").cast("long").alias("model_id"),
                        F.col("value").alias("metrics_json"))

@@ -8,7 +8,7 @@ from ..operators.telemetry import CLEAN_COLUMNS
 from ..sources.schemas import COMPONENT_PREDICTIONS, SENSOR_DATA
 from ..sources.tables import table_path
 from ..streaming.alerts import run_alert_stream
-from ..streaming.ingest import run_ingest_stream
+from ..streaming.ingest import read_clean, run_ingest_stream
 from ..streaming.latest import run_latest_stream
 from .context import FleetContext
 from .predictions import LATEST_PREDICTIONS_SQL
@@ -52,7 +52,7 @@ def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     q = run_ingest_stream(table_stream(spark, data_dir, "sensor_data", SENSOR_DATA),
                           f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/clean").select(*CLEAN_COLUMNS)
+    return read_clean(spark, f"{root}/clean").select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------

@@ -23,6 +23,40 @@ _VERSION = "v="
 _SEGMENT = "s="
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, bool]]:
+    """(number, committed) of the child folders ``<prefix><number>`` of ``path``."""
+    fs, folder = _hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    out = []
+    for status in fs.listStatus(folder):
+        child = status.getPath()
+        label = child.getName()
+        if status.isDirectory() and label.startswith(prefix) and label[len(prefix):].isdigit():
+            out.append((int(label[len(prefix):]), bool(fs.exists(child.suffix("/_SUCCESS")))))
+    return sorted(out)
+
+
+def next_version_path(spark: SparkSession, folder: str) -> str:
+    """A new, never used ``<folder>/v=<n>`` one above every existing version."""
+    taken = [n for n, _ in _numbered(spark, folder, _VERSION)]
+    return f"{folder.rstrip('/')}/{_VERSION}{max(taken, default=0) + 1:08d}"
+
+
+def latest_version_path(spark: SparkSession, folder: str) -> str:
+    """The newest committed ``<folder>/v=<n>``."""
+    committed = [n for n, ok in _numbered(spark, folder, _VERSION) if ok]
+    if not committed:
+        raise FileNotFoundError(f"no committed version in {folder}")
+    return f"{folder.rstrip('/')}/{_VERSION}{committed[-1]:08d}"
+
+
 class TableStore:
     """Named tables below ``root``, each replaced as a whole or appended to."""
 
@@ -30,24 +64,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file system access through Hadoop, so any cluster file system works --------------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def _numbered(self, path: str, prefix: str) -> list[tuple[int, bool]]:
-        """(number, committed) of the child folders ``<prefix><number>`` of ``path``."""
-        fs, folder = self._fs(path)
-        if not fs.exists(folder):
-            return []
-        out = []
-        for status in fs.listStatus(folder):
-            child = status.getPath()
-            label = child.getName()
-            if status.isDirectory() and label.startswith(prefix) and label[len(prefix):].isdigit():
-                out.append((int(label[len(prefix):]), bool(fs.exists(child.suffix("/_SUCCESS")))))
-        return sorted(out)
+        return _numbered(self.spark, path, prefix)
 
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{_VERSION}{version:08d}"
@@ -110,18 +128,65 @@ _TEXT_OPTIONS = {"header": True, "timestampNTZFormat": _TS_FORMAT, "nullValue":
                  "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def export_delimited(df: DataFrame, path: str, order: list | None = None, sep: str = ",") -> None:
-    """Write one delimited text file set with a header row, replacing any earlier export.
+def export_delimited(df: DataFrame, folder: str, order: list | None = None, sep: str = ",") -> str:
+    """Write one delimited text file set with a header row as the folder's next version.
 
-    With ``order`` the rows are range-partitioned and sorted first, so part files follow
-    each other in that order and no single task has to hold the whole export.
+    Earlier exports are kept and superseded: :func:`read_delimited` returns the newest
+    committed one. With ``order`` the rows are range-partitioned and sorted first, so part
+    files follow each other in that order and no single task holds the whole export.
+    Returns the folder written.
     """
+    path = next_version_path(df.sparkSession, folder)
     if order:
         df = df.orderBy(*order)
-    (df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep).csv(path))
+    df.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep).csv(path)
+    return path
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Read back a file set written by :func:`export_delimited` with a fixed schema."""
+def read_delimited(spark: SparkSession, folder: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read back the newest export written by :func:`export_delimited` with a fixed schema."""
     return (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
-            .option("multiLine", True).csv(path))
+            .option("multiLine", True).csv(latest_version_path(spark, folder)))
+
+
+class BatchLog:
+    """Output of a stream's micro-batches, one committed folder per batch id.
+
+    A batch writes to a fresh attempt folder ``b=<batch id>/a=<n>``; a replayed batch whose
+    earlier attempt committed writes nothing, so replays after a restart neither repeat nor
+    delete rows. Readers take the first committed attempt of every batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.root}/b={batch_id:010d}"
+
+    def committed(self, batch_id: int) -> str | None:
+        done = [n for n, ok in _numbered(self.spark, self._batch(batch_id), "a=") if ok]
+        return f"{self._batch(batch_id)}/a={done[0]:04d}" if done else None
+
+    def write(self, batch_id: int, df: DataFrame) -> bool:
+        """Write the batch unless an earlier attempt committed. True if written."""
+        if self.committed(batch_id) is not None:
+            return False
+        taken = [n for n, _ in _numbered(self.spark, self._batch(batch_id), "a=")]
+        df.write.mode("errorifexists").parquet(f"{self._batch(batch_id)}/a={max(taken, default=0) + 1:04d}")
+        return True
+
+    def paths(self, before: int | None = None) -> list[str]:
+        """Committed folders of all batches (or of batches below ``before``)."""
+        out = []
+        for batch_id, _ in _numbered(self.spark, self.root, "b="):
+            if before is not None and batch_id >= before:
+                continue
+            path = self.committed(batch_id)
+            if path:
+                out.append(path)
+        return out
+
+    def read(self, schema: StructType, before: int | None = None) -> DataFrame | None:
+        paths = self.paths(before)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None

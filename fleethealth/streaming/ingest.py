@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from ..functions.channels import CHANNELS
 from ..functions.exprs import nan_to_null, parse_event_time
 from ..operators.telemetry import CLEAN_COLUMNS
+from ..sources.store import BatchLog
 
-KEY = ["component_id", "event_time", "parameter"]
-
+CLEAN_SCHEMA = ("sensor_id bigint, component_id bigint, tail_number string, parameter string, "
+                "value double, unit string, sensor_health int, event_time timestamp_ntz")
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+KEY = ["component_id", "event_time", "parameter"]
 
 
-def ingest_batch(spark, batch: DataFrame, batch_id: int, clean_root: str, quarantine_root: str,
+def ingest_batch(spark, batch: DataFrame, batch_id: int, clean: BatchLog, quarantine: BatchLog,
                  channels=CHANNELS) -> None:
-    """Clean one micro-batch and write it under ``batch_id=<n>`` (overwritten on replay).
+    """Clean one micro-batch into the clean and quarantine logs under its batch id.
 
     The first-arrived reading of a key wins: within the batch the lowest sensor_id, across
     batches any reading kept by an earlier batch. Earlier keys are read only in the batch's
-    event-time range, which Parquet statistics use to skip unrelated files.
+    event-time range, which Parquet statistics use to skip unrelated files. A replayed
+    batch that already committed writes nothing.
     """
+    if clean.committed(batch_id) is not None and quarantine.committed(batch_id) is not None:
+        return
     parsed = (batch.withColumn("event_time", parse_event_time("timestamp"))
               .withColumn("value", nan_to_null("value"))
               .withColumn("reason",
@@ -34,34 +37,38 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, clean_root: str, quaran
     cand = parsed.filter(F.col("reason").isNull())
     first = F.min("sensor_id").over(Window.partitionBy(*KEY))
     cand = cand.withColumn("reason", F.when(F.col("sensor_id") != first, F.lit("duplicate")))
-    try:
-        earlier = spark.read.parquet(clean_root).filter(F.col("batch_id") < batch_id)
+    earlier = clean.read(CLEAN_SCHEMA, before=batch_id)
+    if earlier is not None:
         span = cand.agg(F.min("event_time"), F.max("event_time")).first()
         if span[0] is not None:
             earlier = earlier.filter(F.col("event_time").between(span[0], span[1]))
-        seen = earlier.select(*KEY).withColumn("_seen", F.lit(True))
+        seen = earlier.select(*KEY).distinct().withColumn("_seen", F.lit(True))
         cand = (cand.join(seen, KEY, "left")
                 .withColumn("reason", F.when(F.col("_seen"), F.lit("duplicate")).otherwise(F.col("reason")))
                 .drop("_seen"))
-    except Exception as err:  # the clean table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    (cand.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-     .sortWithinPartitions("event_time")
-     .write.mode("overwrite").parquet(_batch_dir(clean_root, batch_id)))
+    clean.write(batch_id, cand.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+                .sortWithinPartitions("event_time"))
     rejected = parsed.filter(F.col("reason").isNotNull()).unionByName(cand.filter(F.col("reason").isNotNull()))
-    rejected.drop("event_time").write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
+    quarantine.write(batch_id, rejected.drop("event_time"))
     parsed.unpersist()
 
 
 def run_ingest_stream(readings: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str,
                       available_now: bool = True, **trigger):
-    """Start the continuous ingest of a stream of raw readings into the clean and quarantine folders."""
+    """Start the continuous ingest of a stream of raw readings into the clean and
+    quarantine batch logs below the given folders."""
     spark = readings.sparkSession
+    clean, quarantine = BatchLog(spark, clean_root), BatchLog(spark, quarantine_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, batch_id, clean_root, quarantine_root)
+        ingest_batch(spark, batch, batch_id, clean, quarantine)
 
     writer = readings.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**trigger)
     return writer.start()
+
+
+def read_clean(spark, clean_root: str) -> DataFrame:
+    """All clean readings written so far."""
+    out = BatchLog(spark, clean_root).read(CLEAN_SCHEMA)
+    return out if out is not None else spark.createDataFrame([], CLEAN_SCHEMA)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fleethealth.operators import predictions as pred
 from fleethealth.operators import telemetry as tel
 from fleethealth.sources.schemas import COMPONENT_PREDICTIONS, SENSOR_DATA
-from fleethealth.sources.store import TableStore
+from fleethealth.sources.store import BatchLog, TableStore
 from fleethealth.sources.tables import table_path
 from fleethealth.streaming.alerts import run_alert_stream
-from fleethealth.streaming.ingest import run_ingest_stream
+from fleethealth.streaming.ingest import read_clean, run_ingest_stream
 from fleethealth.streaming.latest import merge_top, run_latest_stream
 
 from .compare import data_dir
@@ -51,14 +51,20 @@ def test_sensor_stream_equals_batch_across_restart(spark, scratch):
     run_ingest_stream(_stream(spark, SENSOR_DATA, live), *args).awaitTermination()
     _arrive(staged[2:], live)
     run_ingest_stream(_stream(spark, SENSOR_DATA, live), *args).awaitTermination()
-    streamed = spark.read.parquet(f"{scratch}/clean").select(*tel.CLEAN_COLUMNS)
+    streamed = read_clean(spark, f"{scratch}/clean").select(*tel.CLEAN_COLUMNS)
     batch = tel.clean_readings(spark.read.schema(SENSOR_DATA).parquet(table_path(data_dir("odd"), "sensor_data")))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    quarantined = spark.read.parquet(*BatchLog(spark, f"{scratch}/quarantine").paths())
     raw_rows = pq.read_metadata(table_path(data_dir("odd"), "sensor_data")).num_rows
     assert quarantined.count() + streamed.count() == raw_rows   # every raw row lands exactly once
     assert quarantined.filter(F.col("reason") == "duplicate").count() > 0
+    # Replaying committed batches writes nothing new.
+    from fleethealth.streaming.ingest import ingest_batch
+    log = BatchLog(spark, f"{scratch}/clean")
+    ingest_batch(spark, spark.read.schema(SENSOR_DATA).parquet(f"{live}/part-000.parquet"), 0,
+                 log, BatchLog(spark, f"{scratch}/quarantine"))
+    assert read_clean(spark, f"{scratch}/clean").count() == streamed.count()
 
 
 def test_alert_stream_exactly_once_across_restart(spark, scratch):
