@@ -35,9 +35,11 @@ def _bucket(unit: str) -> F.Column:
 def pivot_readings(clean: DataFrame, channels=CHANNELS) -> DataFrame:
     """One row per component and time with each channel's mean value there (NULL values
     ignored), plus ``time_bucket``. Expects ``clean`` to carry ``time_bucket``."""
-    return (clean.filter(F.col("value").isNotNull())
+    # Conditional averages in one hash aggregate; this keeps the pivot in generated code.
+    p, v = F.col("parameter"), F.col("value")
+    return (clean.filter(v.isNotNull())
             .groupBy("component_id", "time_bucket", "event_time")
-            .pivot("parameter", list(channels)).agg(F.avg("value")))
+            .agg(*[F.avg(F.when(p == c, v)).alias(c) for c in channels]))
 
 
 def fill_gaps(pivoted: DataFrame, channels=CHANNELS) -> DataFrame:
