@@ -41,3 +41,11 @@ class Fleet:
         """Expose every table as a temporary view for ``spark.sql``."""
         for name in FLEET_SCHEMAS:
             getattr(self, name).createOrReplaceTempView(name)
+
+    def sql(self, query: str, args: dict | list | None = None) -> DataFrame:
+        """Run a parameterised SELECT over the fleet tables (named ``:p`` or ``?`` markers).
+
+        Values travel as parameters, never spliced into the text.
+        """
+        self.register_views()
+        return self.spark.sql(query, args=args)

@@ -324,3 +324,13 @@ def test_match_failure_rules_operators(spark):
                                   "threshold_value double, operator string")
     got = sorted((r.sensor_id, r.rule_id) for r in telemetry.match_failure_rules(clean, rules).collect())
     assert got == [(1, 1), (1, 2), (2, 2), (2, 5)]
+
+
+def test_parameterised_sql_over_fleet_tables(spark):
+    from fleethealth.sources.tables import Fleet
+
+    from .compare import data_dir
+    fleet = Fleet(spark, data_dir("sf0.001"))
+    named = fleet.sql("SELECT count(*) AS n FROM components WHERE type = :t", {"t": "engine"}).first().n
+    positional = fleet.sql("SELECT count(*) AS n FROM components WHERE type = ?", ["engine"]).first().n
+    assert named == positional == fleet.components.filter(F.col("type") == "engine").count()
