@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import time_bucket
+from ..session import ensure_checkpoint_dir
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -49,6 +50,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     checkpointed once so both passes see the same partitions; per-partition counts (one
     row per partition) then give each partition's offset.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = (df.orderBy(*order)
                  .withColumn("_part", F.spark_partition_id())
                  .withColumn("_mono", F.monotonically_increasing_id()))

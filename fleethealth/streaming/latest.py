@@ -17,8 +17,9 @@ def newest_first() -> list:
 
 def merge_top(previous: DataFrame | None, batch: DataFrame, n: int = 100) -> DataFrame:
     """The n newest of the previous set and the batch. A prediction already kept is not
-    counted twice, so replaying a batch leaves the set unchanged."""
-    cand = batch.select(*COLUMNS)
+    counted twice, so replaying a batch leaves the set unchanged. The batch is first cut to
+    its own n newest (a bounded top-n per task), so a large batch is never shuffled whole."""
+    cand = batch.select(*COLUMNS).orderBy(*newest_first()).limit(n)
     if previous is not None:
         cand = previous.select(*COLUMNS).unionByName(cand)
     top = cand.dropDuplicates(["prediction_id"]).orderBy(*newest_first()).limit(n)
