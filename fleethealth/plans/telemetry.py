@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +16,28 @@ CLEAN_SCHEMA_COLUMNS = tel.CLEAN_COLUMNS
 
 
 def sensor_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, typed, de-duplicated readings. Writes the clean table, the quarantine table
-    (dropped rows with their reason) and a one-row report of counts per reason."""
+    """Clean, typed, de-duplicated readings.
+
+    One pass writes every raw reading with its parsed time and drop reason, partitioned by
+    outcome: the ``outcome=kept`` folder is the clean readings table and ``outcome=dropped``
+    the quarantine (raw columns and reason). A one-row report of counts per reason is taken
+    from the written table, reading only its reason column.
+    """
     ctx = FleetContext.of(spark, data_dir)
     store = ctx.store("sensor_ingest")
-    classified = tel.classify_readings(ctx.fleet.sensor_data).persist(StorageLevel.MEMORY_AND_DISK)
-    store.replace("clean_readings", classified.filter(F.col("reason").isNull())
-                  .select(*tel.CLEAN_COLUMNS))
-    store.replace("quarantine", tel.quarantine(classified))
-    store.replace("ingest_report", tel.ingest_counts(classified))
-    classified.unpersist()
-    return store.read("clean_readings")
+    classified = (tel.classify_readings(ctx.fleet.sensor_data).drop("time_bucket")
+                  .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("kept"))
+                              .otherwise(F.lit("dropped"))))
+    store.replace("readings", classified, partition_by=["outcome"])
+    readings = store.read("readings")
+    store.replace("ingest_report", tel.ingest_counts(readings))
+    return readings.filter(F.col("outcome") == "kept").select(*tel.CLEAN_COLUMNS)
+
+
+def quarantined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows dropped by the last :func:`sensor_readings_ingest` run, with their reason."""
+    store = FleetContext.of(spark, data_dir).store("sensor_ingest")
+    return store.read("readings").filter(F.col("outcome") == "dropped").drop("outcome", "event_time")
 
 
 def tag_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,14 +93,19 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*self.segment_paths(name))
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next snapshot; readers switch when it commits.
 
-        The input may be read from the current snapshot: it is never overwritten.
+        The input may be read from the current snapshot: it is never overwritten. With
+        ``partition_by`` the snapshot is laid out in Hive-style partition folders, which
+        reads discover and prune.
         """
         taken = [v for v, _ in self._numbered(f"{self.root}/{name}", _VERSION)]
         path = f"{self._version_path(name, max(taken, default=0) + 1)}/{_SEGMENT}{0:05d}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def create_if_absent(self, name: str, df: DataFrame) -> bool:
