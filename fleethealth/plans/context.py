@@ -43,8 +43,14 @@ class FleetContext:
 
     # -- derived telemetry ---------------------------------------------------------------
     def clean(self, keep_bucket: bool = False) -> DataFrame:
-        """Clean readings, computed from raw telemetry (cheap to recompute, no state)."""
-        return tel.clean_readings(self.fleet.sensor_data, keep_bucket=keep_bucket)
+        """Clean readings. The plain table is written once per application and read back by
+        every report that needs it; with ``keep_bucket`` the readings are recomputed from
+        raw telemetry so that the wide table's single exchange serves cleaning as well."""
+        if keep_bucket:
+            return tel.clean_readings(self.fleet.sensor_data, keep_bucket=True)
+        if not self.derived.exists("clean_readings"):
+            self.derived.replace("clean_readings", tel.clean_readings(self.fleet.sensor_data))
+        return self.derived.read("clean_readings")
 
     def wide(self) -> DataFrame:
         """The gap-filled wide table, written once and then read back."""
