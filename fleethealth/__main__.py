@@ -11,8 +11,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from .session import build_session
-from .sources.store import next_version_path
+from fleethealth.session import build_session
+from fleethealth.sources.store import next_version_path
 
 MODULES = ("learning", "monitoring", "predictions", "reports", "risk", "streams", "tasks", "telemetry")
 
