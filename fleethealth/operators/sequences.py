@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
 from ..functions.exprs import time_bucket
+from ..session import ensure_checkpoint_dir
 from .ranking import broadcast_if_small
 from .telemetry import DEFAULT_BUCKET_UNIT
 
@@ -45,17 +46,23 @@ def pivot_readings(clean: DataFrame, channels=CHANNELS) -> DataFrame:
 def fill_gaps(pivoted: DataFrame, channels=CHANNELS) -> DataFrame:
     """Forward fill, then backward fill, per component in time order; then drop rows that
     still hold a NULL (a component that never reports a channel disappears).
-    Values never pass between components."""
+    Values never pass between components.
+
+    The rows filled within their bucket are checkpointed once (a reliable checkpoint in
+    ``spark.checkpoint.dir``): both the per-bucket summaries and the final fill read them,
+    so the readings behind them are scanned and shuffled a single time.
+    """
     keys = ["component_id", "time_bucket"]
+    ensure_checkpoint_dir(pivoted.sparkSession)
     local = Window.partitionBy(*keys).orderBy("event_time").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     filled = pivoted.select(
         "component_id", "time_bucket", "event_time",
-        *[F.last(c, ignorenulls=True).over(local).alias(c) for c in channels])
-    # Per bucket: the last and the first non-NULL value of each channel.
-    summary = pivoted.groupBy(*keys).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("event_time"))).alias(f"_last_{c}")
-          for c in channels],
+        *[F.last(c, ignorenulls=True).over(local).alias(c) for c in channels]).checkpoint(eager=True)
+    # Per bucket: the last value (the filled value of its last row) and the first non-NULL
+    # value of each channel.
+    summary = filled.groupBy(*keys).agg(
+        *[F.max_by(c, F.col("event_time")).alias(f"_last_{c}") for c in channels],
         *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("event_time"))).alias(f"_first_{c}")
           for c in channels])
     by_comp = Window.partitionBy("component_id").orderBy("time_bucket")
