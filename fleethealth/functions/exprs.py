@@ -9,11 +9,11 @@ from .channels import CHANNEL_UNITS, DEFAULT_HEALTHY_MINIMUM, DEFAULT_UNIT, HEAL
 
 # Zoneless date-time text accepted from recorders: date, a space or 'T', time, optional
 # fraction. Anything else (other orders, slashes, junk) is rejected before the cast.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # A calendar date, optionally followed by such a time.
-EVENT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+EVENT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 # Decimal number text, as a metric value may be stored in quotes.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def col(c: str | Column) -> Column:

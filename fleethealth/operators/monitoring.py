@@ -116,6 +116,16 @@ def error_metrics(pairs: DataFrame, keys: list[str], actual: str = "actual",
     return agg.select(*keys, "n", "mae", F.sqrt("_mse").alias("rmse"), r2.alias("r2"))
 
 
+def rul_calibration(pairs: DataFrame, width: float = 50.0) -> DataFrame:
+    """Pairs in bins of ``width`` predicted hours per model: means, and how many actual values share the bin."""
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")) for c in ("predicted", "actual")]
+    low = F.floor(F.col("predicted") / width) * F.lit(width)
+    hit = (F.col("actual") >= F.col("bin_low")) & (F.col("actual") < F.col("bin_low") + width)
+    return (pairs.where(finite[0] & finite[1]).withColumn("bin_low", low).groupBy("model_id", "bin_low")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("predicted").alias("mean_predicted"),
+                 F.avg("actual").alias("mean_actual"), F.count_if(hit).alias("within")))
+
+
 def residual_histogram(pairs: DataFrame, bins: int = 50) -> DataFrame:
     """Residuals (actual - predicted) in ``bins`` equal bins per model; the top bin is closed."""
     res = pairs.withColumn("_r", F.col("actual") - F.col("predicted"))

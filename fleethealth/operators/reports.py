@@ -81,6 +81,17 @@ def fleet_kpis(snapshot: DataFrame) -> DataFrame:
         F.element_at(names, F.coalesce("_worst", F.lit(1))).alias("worst_status"))
 
 
+def alert_burden(alerts: DataFrame, components: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Alerts by aircraft and week (its Monday). An alert without state counts as raised only."""
+    tails = components.select("component_id", "tail_number").join(aircraft.select("tail_number"), "tail_number")
+    week = F.to_date(F.date_trunc("week", "generated_time")).alias("week")
+    weekly = alerts.groupBy("component_id", week).agg(
+        F.count(F.lit(1)).alias("raised"), F.count_if(F.col("resolved") == 1).alias("resolved"),
+        F.count_if(F.col("resolved") == 0).alias("still_open"))
+    return weekly.join(tails, "component_id").groupBy("tail_number", "week").agg(
+        *[F.sum(c).alias(c) for c in ("raised", "resolved", "still_open")])
+
+
 def engine_health(components: DataFrame, clean: DataFrame, latest: DataFrame,
                   logs: DataFrame) -> DataFrame:
     """Engines: health, newest oil pressure, CHT and rpm, latest confidence, maintenance."""

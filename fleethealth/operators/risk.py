@@ -184,7 +184,7 @@ def fmea_alerts(with_rpn_df: DataFrame, raise_above: float = 0.9) -> DataFrame:
     message = F.format_string("%s: failure predicted in %s hours (confidence %s)",
                               F.coalesce("failure_mode", F.lit("unspecified failure mode")),
                               F.coalesce(F.format_number("predicted_value", 0), F.lit("unknown")),
-                              F.coalesce(F.format_string("%.0f%%", conf * 100), F.lit("unknown")))
+                              F.when(conf.isNull(), "unknown").otherwise(F.format_string("%.0f%%", conf * 100)))
     return (with_rpn_df.filter(F.col("rpn_calc").isNotNull())
             .select("prediction_id", "component_id", "failure_mode", "rpn_calc", "confidence",
                     level.alias("alert_level"), message.alias("message")))

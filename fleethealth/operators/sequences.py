@@ -111,8 +111,12 @@ def fit_ranges(wide: DataFrame, channels=CHANNELS) -> dict[str, tuple[float, flo
 
 
 def ranges_frame(spark: SparkSession, ranges: dict[str, tuple[float, float]]) -> DataFrame:
-    """Scaling statistics as a table (channel, min, max) for storage beside a model."""
-    return spark.createDataFrame([(c, float(lo), float(hi)) for c, (lo, hi) in ranges.items()],
+    """Scaling statistics as a table (channel, min, max) for storage beside a model.
+
+    Both are NULL when no component reports all channels, since there are no wide rows then.
+    """
+    return spark.createDataFrame([(c, None if lo is None else float(lo), None if hi is None else float(hi))
+                                  for c, (lo, hi) in ranges.items()],
                                  "channel string, min double, max double")
 
 

@@ -37,9 +37,9 @@ def model_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = mon.metrics_export(ctx.fleet.predictive_models)
     path = next_version_path(spark, ctx.path("exports", "model_metrics"))
     out.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").text(path)
-    back = spark.read.text(path)
+    back = spark.read.text(path, wholetext=True)  # one document may hold several lines
     return back.select(F.col("model_id").cast("long").alias("model_id"),
-                       F.col("value").alias("metrics_json"))
+                       F.regexp_replace("value", r"\n\z", "").alias("metrics_json"))
 
 
 def _recent(spark, data_dir):
@@ -84,6 +84,12 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.residual_histogram(mon.rul_pairs(f.component_predictions, f.components))
 
 
+def rul_calibration(spark: SparkSession, data_dir: str, width: float = 50.0) -> DataFrame:
+    """Per model, stored remaining-life predictions in bins of predicted hours, beside recorded remaining life."""
+    f = _f(spark, data_dir)
+    return mon.rul_calibration(mon.rul_pairs(f.component_predictions, f.components), width)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return.
 # ---------------------------------------------------------------------------------------
@@ -176,6 +182,12 @@ SELECT model_id, count(*) AS n, avg(abs(actual - predicted)) AS mae,
             WHEN avg((actual - predicted) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
 FROM pairs GROUP BY model_id"""
 
+RUL_CALIBRATION_SQL = f"""WITH {RUL_PAIRS_CTE},
+binned AS (SELECT *, floor(predicted / 50) * 50 AS bin_low FROM pairs WHERE isfinite(predicted) AND isfinite(actual))
+SELECT model_id, bin_low, count(*) AS pairs, avg(predicted) AS mean_predicted, avg(actual) AS mean_actual,
+       count(*) FILTER (actual >= bin_low AND actual < bin_low + 50) AS within
+FROM binned GROUP BY model_id, bin_low"""
+
 RESIDUAL_HISTOGRAM_SQL = f"""WITH {RUL_PAIRS_CTE},
 res AS (SELECT model_id, actual - predicted AS r FROM pairs),
 span AS (SELECT model_id, min(r) AS lo, max(r) AS hi FROM res GROUP BY model_id),

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.exprs import parse_event_date
 from ..operators import quality, reports, risk
 from ..operators.storage import resolve_stale_alerts, seed_tables
+from ..operators.reports import alert_burden
 from ..sources.schemas import ALERTS, FLEET_TABLES
+from ..sources.tables import read_view
 from .context import FleetContext
 from .monitoring import COMPONENT_LABEL_SQL_EXPR
-from .risk import COMPONENT_RISK_CTE, LATEST_PREDICTION_CTE, latest_prediction
+from .risk import (COMPONENT_RISK_CTE, LATEST_PREDICTION_CTE, components_needing_attention, latest_prediction,
+                   predictions_with_rpn)
 from .tasks import DUE_PREVENTIVE_TASKS_SQL, due_preventive_tasks
-from .telemetry import CLEAN_READINGS_CTE, HEALTH_FLAG_SQL
+from .telemetry import CLEAN_READINGS_CTE, HEALTH_FLAG_SQL, sensor_health_overview
 
 
 def _f(spark, data_dir):
@@ -80,9 +87,34 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the twelve tables into the catalog folder, only where a table is absent."""
+    """Load the twelve tables into the catalog, only where a table is absent.
+
+    Every data folder has a database of its own, see :func:`catalog_database`.
+    """
     ctx = FleetContext.of(spark, data_dir)
-    return seed_tables(ctx.store("catalog"), _tables(spark, data_dir))
+    return seed_tables(spark, _tables(spark, data_dir), ctx.path("catalog"), catalog_database(data_dir))
+
+
+def catalog_database(data_dir: str) -> str:
+    """The catalog database that holds the tables loaded from ``data_dir``."""
+    return "fleet_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
+def analytic_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the analytic views by name (temporary views of this session) and count their rows."""
+    views = {"component_predictions_with_rpn": predictions_with_rpn, "components_needing_attention": components_needing_attention,
+             "engine_health_view": engine_health, "sensor_health_overview": sensor_health_overview,
+             "dashboard_snapshot_view": fleet_snapshot, "due_preventive_tasks": due_preventive_tasks}
+    for name, job in views.items():
+        job(spark, data_dir).createOrReplaceTempView(name)
+    counts = [read_view(spark, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows") for name in views]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def alert_burden_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft and week, the alerts raised and how many of them are resolved or still open."""
+    f = _f(spark, data_dir)
+    return alert_burden(f.alerts, f.components, f.aircraft)
 
 
 def stale_alert_resolution(spark: SparkSession, data_dir: str,
@@ -219,6 +251,12 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in _TABLES)
 SEED_TABLE_LOAD_SQL = TABLE_ROW_COUNTS_SQL
 
+ALERT_BURDEN_BY_TAIL_SQL = """
+SELECT c.tail_number, CAST(date_trunc('week', generated_time) AS DATE) AS week, count(*) AS raised,
+       count(*) FILTER (resolved = 1) AS resolved, count(*) FILTER (resolved = 0) AS still_open
+FROM alerts a JOIN components c USING (component_id) JOIN aircraft t ON t.tail_number = c.tail_number
+GROUP BY 1, 2"""
+
 _KEYED = {"aircraft": "tail_number", "components": "component_id", "sensor_data": "sensor_id",
           "maintenance_logs": "log_id", "predictive_models": "model_id",
           "component_predictions": "prediction_id", "fmea_ratings": "fmea_id",

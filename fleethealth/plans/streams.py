@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.telemetry import CLEAN_COLUMNS
 from ..sources.schemas import COMPONENT_PREDICTIONS, SENSOR_DATA
+from ..sources.store import hadoop_path
 from ..sources.tables import table_path
 from ..streaming.alerts import run_alert_stream
 from ..streaming.ingest import read_clean, run_ingest_stream
@@ -17,9 +18,10 @@ from .telemetry import CLEAN_READINGS_SQL
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A table folder (or single file) read as a stream, a few files per micro-batch."""
-    path = table_path(data_dir, name)
+    path = table_path(data_dir, name, spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    fs, where = hadoop_path(spark, path)
+    if not fs.getFileStatus(where).isDirectory():
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

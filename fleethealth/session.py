@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             _PRIVATE_DIRS[app] = current.rstrip("/")
+        elif not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         else:
             local = tempfile.mkdtemp(prefix="fleethealth-")
             spark.sparkContext.setCheckpointDir(local)

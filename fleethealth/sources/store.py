@@ -23,7 +23,7 @@ _VERSION = "v="
 _SEGMENT = "s="
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -31,7 +31,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, bool]]:
     """(number, committed) of the child folders ``<prefix><number>`` of ``path``."""
-    fs, folder = _hadoop_path(spark, path)
+    fs, folder = hadoop_path(spark, path)
     if not fs.exists(folder):
         return []
     out = []

@@ -7,19 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import FLEET_SCHEMAS
+from .store import hadoop_path
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>`` when only that exists."""
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>`` when only that exists.
+
+    With a session, paths are looked up in whatever store they name, else on the local disk.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if "://" not in data_dir and not os.path.exists(path) and os.path.exists(path[:-8]):
-        return path[:-8]
-    return path
+
+    def exists(p: str) -> bool:
+        if spark is None:
+            return os.path.exists(p)
+        fs, found = hadoop_path(spark, p)
+        return bool(fs.exists(found))
+    return path[:-8] if not exists(path) and exists(path[:-8]) else path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one fleet table with its fixed schema."""
-    return spark.read.schema(FLEET_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(FLEET_SCHEMAS[name]).parquet(table_path(data_dir, name, spark))
 
 
 class Fleet:
@@ -49,3 +57,8 @@ class Fleet:
         """
         self.register_views()
         return self.spark.sql(query, args=args)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view by name; a name that does not exist gives an empty result without columns."""
+    return spark.table(name) if spark.catalog.tableExists(name) else spark.createDataFrame([], "")
