@@ -68,12 +68,11 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     n_lines = F.size(text_lines())
     words = F.transform(F.sequence(F.lit(0), F.shiftright(n_lines - 1, 6)),
                         lambda w: F.coalesce(F.element_at("_dropped", w), F.lit(0).cast("long")))
-    is_kept = lambda i: F.getbit(F.get("_words", F.shiftright(i, 6)), i.bitwiseAND(F.lit(63))) == 0
-    kept = F.array_join(F.filter(text_lines(), lambda _, i: is_kept(i)), "\n")
-    return (joined.withColumn("_words", F.when(F.col("_id").isNotNull(), words))
-            .withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce("_n", F.lit(0).cast("long")),
+    bits = F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit(w, i))))
+    kept = F.array_join(F.zip_with(text_lines(), bits, lambda line, bit: F.when(bit == 0, line)), "\n")  # skips nulls
+    return (joined.withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce("_n", F.lit(0).cast("long")),
                           "text": F.when(F.col("_id").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept)})
-            .drop("_id", "_n", "_dropped", "_words"))
+            .drop("_id", "_n", "_dropped"))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

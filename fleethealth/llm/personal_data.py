@@ -76,11 +76,13 @@ def _proposals(kind: Kind) -> Column:
 
     Splitting at a pattern gives the texts between its matches, so both lists line up.
     """
-    found = F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0)).alias("value")
     between = F.split("text", kind.pattern, -1)
-    listed = F.transform(found, lambda value, i: F.struct(
-        F.lit(kind.name).alias("kind"), i.alias("i"), F.length(F.get(between, i)).alias("gap"), value.alias("value"),
-        F.lower(F.concat(F.right(F.get(between, i), F.lit(40)), F.lit(" "), F.left(F.get(between, i + 1), F.lit(40)))).alias("near")))
+    after = F.slice(F.split("text", kind.pattern, -1), F.lit(2), F.size(found) + 1).alias("after")
+    zipped = F.filter(F.arrays_zip(found, between.alias("before"), after), lambda m: m["value"].isNotNull())
+    listed = F.transform(zipped, lambda m, i: F.struct(
+        F.lit(kind.name).alias("kind"), i.alias("i"), F.length(m["before"]).alias("gap"), m["value"].alias("value"),
+        F.lower(F.concat(F.right(m["before"], F.lit(40)), F.lit(" "), F.left(m["after"], F.lit(40)))).alias("near")))
     none = F.array().cast("array<struct<kind:string,i:int,gap:int,value:string,near:string>>")
     return F.when(F.col("text").rlike(kind.gate), listed).otherwise(none)
 

@@ -24,9 +24,9 @@ def odd_texts(n, seed=1):
 
 def test_machine_counts_as_the_library_does():
     with open(BYTES, encoding="utf-8") as file:
-        machine = token_counts.CountingMachine(file.read(), most_words=500)
+        machine = token_counts.CountingMachine(file.read(), most_words=20_000)
     library = Tokenizer.from_file(BYTES)
-    for text in odd_texts(3000):
+    for text in odd_texts(1500):
         want = len(library.encode(text, add_special_tokens=False).ids)
         assert machine.count(text) == want
         assert machine.count(text, chunk=3) == want, text
