@@ -134,7 +134,7 @@ def _search(items, shingle_words: int, threshold: float):
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
+    """``docs`` without the documents that contain a benchmark item; rows without a ``doc_id`` stay."""
     return docs.join(benchmark_matches(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -46,6 +46,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts are read and cut once; after that only identifiers move. Two documents are equal if
     their ordered identifier lists are equal. Of equal texts the largest ``doc_id`` is kept; if
     that row itself is repeated, each copy says so. Null and empty texts form one group.
+    A row without a ``doc_id`` is kept only if no row with one has its text.
     Groups are counted before the shuffle, and only groups of two or more take part in the join.
     """
     recipes = materialize(chunk_recipes(docs), "recipes")
@@ -55,7 +56,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     return (recipes.drop("checks").join(groups, "recipe", "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-                    (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"), "text_sha256"))
+                    F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def repeated_line_bitmaps(docs: DataFrame, min_length: int = 10, parts: int = 16
     very common lines, this happens first among ``parts`` groups of documents and then among the
     first documents of the groups.
     """
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(text_lines()).alias("line", "value"))
+    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(text_lines()).alias("line", "value"))
     lines = lines.withColumn("key", line_key(F.col("value"))).where(F.length("key") >= min_length)
     rows = lines.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
                         F.pmod(F.hash("doc_id"), F.lit(parts)).cast("byte").alias("part"), "doc_id", "line")
@@ -60,7 +60,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, plus ``n_lines`` and ``n_dropped``.
 
     Null texts become empty. An empty table stays empty. If rows share a ``doc_id`` they count as
-    one document, and a line dropped at a position is dropped there in each of them.
+    one document, and a line dropped at a position is dropped there in each of them. Rows without a
+    ``doc_id`` keep all their lines and take none from others.
     """
     bitmaps = repeated_line_bitmaps(docs, min_length).select(
         F.col("doc_id").alias("_id"), F.col("n_dropped").alias("_n"), F.col("dropped").alias("_dropped"))

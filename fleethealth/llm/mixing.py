@@ -139,10 +139,10 @@ def mixing_plan(docs: DataFrame, parts: int = 64) -> DataFrame:
 def mix_sources(docs: DataFrame) -> DataFrame:
     """``docs`` with every document repeated as often as the mix takes it, or left out.
 
-    Rows that share a ``doc_id`` are each taken as often as the one taken most.
+    Rows that share a ``doc_id``, or have none, are each taken as often as the one taken most.
     """
     plan = mixing_plan(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"))
+    taken = docs.join(plan.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 

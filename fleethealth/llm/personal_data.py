@@ -92,7 +92,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``findings`` lists kind, start, end (in characters, end exclusive) and score, in the order of
     ``KINDS`` and then of the text. Null texts count as empty. Every text is read whole and once;
-    afterwards only the matches travel. Rows that repeat a document get equal findings.
+    afterwards only the matches travel. Rows that repeat a document get equal findings,
+    and rows without a ``doc_id`` get theirs too.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
@@ -111,7 +112,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                  "end", "kind", F.least(scores, F.lit(1.0)).alias("score")).alias("span")).where("span.score >= 0.5"))
     grouped = spans.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("span")).alias("findings"))
     empty = F.array().cast(grouped.schema["findings"].dataType)
-    return (proposed.select("doc_id", "version").join(grouped, ["doc_id", "version"], "left")
+    grouped = grouped.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "findings")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    return (proposed.select("doc_id", "version").join(grouped, same, "left")
             .select("doc_id", F.coalesce("findings", empty).alias("findings")))
 
 

@@ -128,8 +128,11 @@ def quality_scores(field: Field, texts: list[bytes]) -> np.ndarray:
 
 
 def is_held_out(doc_id: str = "doc_id"):
-    """A third of all documents, by a checksum of the id, never takes part in training."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+    """A third of all documents, by a checksum of the id, never takes part in training.
+
+    Rows without an id have no label and are not held out.
+    """
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000,
@@ -137,8 +140,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000
     """Fit the field on a sample of the labelled documents that are not held out.
 
     The sample has at most ``most_documents`` of each label, those with the smallest hash of their
-    ids and each with its first ``most_lines`` lines, so reruns agree. Only their line features reach Spark's driver. Without labels of both
-    kinds every line is good.
+    ids and each with its first ``most_lines`` lines, so reruns agree. Only their line features reach
+    Spark's driver. Without labels of both kinds every line is good.
     """
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     order = F.xxhash64("doc_id"), F.col("doc_id")
@@ -177,7 +180,7 @@ def score_quality(docs: DataFrame, field: Field) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score below one half."""
+    """``docs`` without the documents that score below one half; rows without a ``doc_id`` stay."""
     bad = score_quality(docs, train_quality(docs, labels)).where("score < 0.5").select("doc_id").distinct()
     return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
 

@@ -78,7 +78,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     component is the smallest ``doc_id`` reached over any number of links, the document's own
     included. Null and empty texts have fingerprint zero and are linked like any other. Equal
     fingerprints are merged before any search, so copies are never paired with each other.
-    An empty table gives no rows; repeated rows are returned as often as they occur.
+    An empty table gives no rows; repeated rows are returned as often as they occur. A row without
+    a ``doc_id`` joins the component of its fingerprint, null if no other row has that, and links no others.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
@@ -92,7 +93,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of every near-duplicate group."""
+    """``docs`` with only the smallest ``doc_id`` of every near-duplicate group, and rows without a ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     later = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

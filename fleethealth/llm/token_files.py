@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -252,7 +253,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     Texts are tokenized once. The ids are counted over the whole corpus for the code, packed, and
     only then moved to their place in the order of ``doc_id``; rows with equal ids stay side by side
-    in no certain order. An empty table gives an empty set. ``path`` must not exist yet.
+    in no certain order, and rows without one come first. An empty table gives an empty set. ``path`` must not exist yet.
     """
     spark = docs.sparkSession
     encoded = materialize(token_ids(docs, tokenizer, end_id), "token-ids")
@@ -269,7 +270,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         tables = own.writing()
         for batch in text_slices(batches, "ids"):
             found = pack(_ids_of(batch), *tables)
-            shard = np.searchsorted(bounds, batch.column("doc_id").to_numpy(), "left")
+            shard = np.searchsorted(bounds, pc.fill_null(batch.column("doc_id"), -1 << 63).to_numpy(), "left")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard, pa.int32()), batch.column("doc_id"), batch.column("n_tokens"),
                  pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[0] for f in found], pa.binary())],
