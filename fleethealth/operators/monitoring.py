@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import nan_to_null
 from ..functions.formats import component_label, percent_text, time_text, whole_text
 from ..functions.metrics_json import REQUIRED_METRICS, metric_value, missing_metric_keys
-from .ranking import latest_per_key
+from .ranking import broadcast_if_small, latest_per_key
 
 
 def model_registry(models: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def residual_histogram(pairs: DataFrame, bins: int = 50) -> DataFrame:
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("_r") - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
-    counted = (res.join(span, res["model_id"].eqNullSafe(span["_mid"]))
+    counted = (res.join(broadcast_if_small(span), res["model_id"].eqNullSafe(span["_mid"]))
                .select("model_id", "_lo", "_hi", b.alias("bin"))
                .groupBy("model_id", "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("pairs")))
     w = (F.col("_hi") - F.col("_lo")) / bins

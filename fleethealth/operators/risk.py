@@ -109,12 +109,15 @@ def predictions_with_rpn(predictions: DataFrame, ratings: DataFrame) -> DataFram
     return p.join(best, cond, "left").drop("_cid", "_fm")
 
 
-def latest_prediction(with_rpn_df: DataFrame) -> DataFrame:
-    """Each component's newest exact 'remaining_life' prediction (time, then id)."""
-    rl = with_rpn_df.filter(F.col("prediction_type") == "remaining_life")
-    payload = ["prediction_id", "model_id", "predicted_value", "confidence", "prediction_time",
-               "rpn", "rpn_calc"]
-    return latest_per_key(rl, ["component_id"], ["prediction_time", "prediction_id"], payload)
+def latest_prediction(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each component's newest exact 'remaining_life' prediction (time, then id), with its rating.
+
+    The newest is picked first, so only one prediction per component meets the ratings.
+    """
+    rl = predictions.filter(F.col("prediction_type") == "remaining_life")
+    newest = latest_per_key(rl, ["component_id"], ["prediction_time", "prediction_id"], list(PREDICTION_COLUMNS))
+    return predictions_with_rpn(newest, ratings).select(
+        "component_id", "prediction_id", "model_id", "predicted_value", "confidence", "prediction_time", "rpn", "rpn_calc")
 
 
 def max_rpn_per_component(ratings: DataFrame) -> DataFrame:

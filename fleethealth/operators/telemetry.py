@@ -145,11 +145,12 @@ def match_failure_rules(clean: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def sensor_health_overview(clean: DataFrame, calibration: DataFrame, as_of: str = "2026-07-01",
-                           faulty_share: float = 0.5, degraded_share: float = 0.1) -> DataFrame:
+                           faulty_share: float = 0.5, degraded_share: float = 0.1, parts: int = 16) -> DataFrame:
     """Per component and channel: readings, flagged, 3-sigma outliers, calibration, status.
 
     Mean and deviation come from one grouped aggregate; outliers are counted in a second
-    pass joined on the same keys, so no window has to hold a whole channel's history.
+    pass joined on the same keys, so no window has to hold a whole channel's history. For that join
+    every channel's readings are dealt by time over ``parts`` groups, each with its copy of the statistics.
     """
     keys = ["component_id", "parameter"]
     flagged = clean.withColumn("_flag", health_flag("value", "parameter"))
@@ -157,8 +158,10 @@ def sensor_health_overview(clean: DataFrame, calibration: DataFrame, as_of: str
         F.count(F.lit(1)).alias("readings"), F.sum("_flag").cast("long").alias("flagged"),
         F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"),
         F.count("value").alias("_n"))
-    outliers = (flagged.filter(F.col("value").isNotNull()).join(
-        stats.filter(F.col("_n") >= 2).select(*keys, "_mean", "_sd"), keys)
+    copies = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part")
+    outliers = (flagged.filter(F.col("value").isNotNull())
+        .withColumn("_part", F.pmod(F.hash("event_time"), F.lit(parts))).join(
+        stats.filter(F.col("_n") >= 2).select(*keys, "_mean", "_sd", copies), [*keys, "_part"])
         .groupBy(*keys).agg(F.count_if(F.abs(F.col("value") - F.col("_mean"))
                                        > 3 * F.col("_sd")).alias("outliers")))
     cal = calibration.dropDuplicates(keys).select(*keys, "calibration_date", "next_due_date")

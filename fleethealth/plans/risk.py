@@ -55,7 +55,8 @@ def predictions_with_rpn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's newest remaining-life prediction with its risk priority."""
-    return risk.latest_prediction(predictions_with_rpn(spark, data_dir))
+    f = _f(spark, data_dir)
+    return risk.latest_prediction(f.component_predictions, f.fmea_ratings)
 
 
 def component_risk(spark: SparkSession, data_dir: str) -> DataFrame:

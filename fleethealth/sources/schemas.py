@@ -63,6 +63,8 @@ ALERTS = _schema(("alert_id", L), ("component_id", L), ("alert_type", S), ("seve
 SENSOR_CALIBRATION = _schema(("component_id", L), ("parameter", S), ("calibration_date", DT),
                              ("next_due_date", DT))
 
+SENSOR_HISTORY = _schema(("history_id", L), ("component_id", L), ("parameter", S), ("value", D), ("timestamp", S))
+
 MAINTENANCE_RECOMMENDATIONS = _schema(("prediction_id", L), ("component_id", L),
                                       ("task_id", L), ("model_alert", S), ("confidence", D),
                                       ("timestamp", TS))

@@ -21,7 +21,7 @@ def data_dir(sf: str) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FLEET_TABLES:
+    for name in (*FLEET_TABLES, "sensor_history"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
 

@@ -82,7 +82,7 @@ def test_component_risk_tiers(spark):
                          "occurrence": o, "detection": d} for c, (s, o, d) in rpn_of.items()])
     p = preds(spark, [{"prediction_id": c, "component_id": c, "prediction_type": "remaining_life",
                        "prediction_time": ts("2026-01-01 00:00:00"), "failure_mode": "m"} for c in rpn_of])
-    latest = risk.latest_prediction(risk.predictions_with_rpn(p, r))
+    latest = risk.latest_prediction(p, r)
     out = by_key(risk.component_risk(comps, a, latest), "component_id")
     got = {c: (out[c]["risk"], out[c]["decided_by"]) for c in out}
     assert got == {1: ("Low", "alerts"), 2: ("Low", "rpn"), 3: ("Medium", "rpn"), 4: ("High", "rpn"),
