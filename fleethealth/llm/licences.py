@@ -161,8 +161,9 @@ def licence_notices(docs: DataFrame, background_documents: int = 300) -> DataFra
     theirs each. The classifier learns ordinary language from at most ``background_documents``
     documents, those with the smallest hash of their ids, and 2,000 characters of each.
     """
-    sample = (docs.where("text is not null").select("doc_id", F.substring("text", 1, 2000).alias("text"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_documents))
+    named = docs.where("doc_id is not null and text is not null")
+    chosen = [r[0] for r in named.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_documents).collect()]
+    sample = named.where(F.col("doc_id").isin(chosen)).groupBy("doc_id").agg(F.min(F.substring("text", 1, 2000)).alias("text"))
     known = "licen|copyright|creative commons|free software"
     background = [r[0] for r in sample.select("text").collect()]
     lines = [line for text in sorted(background) for line in text.split("\n") if not any(k in line.lower() for k in known.split("|"))]
