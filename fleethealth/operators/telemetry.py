@@ -29,26 +29,28 @@ def classify_readings(sensor_data: DataFrame, channels=CHANNELS,
     ``reason`` is NULL for a kept reading, else the first failing rule among missing
     component, unparseable time, unknown channel (exact, case-sensitive) and duplicate.
     A duplicate repeats the component, time and channel of a kept reading with a lower
-    ``sensor_id``; the lowest one survives even when its value is NULL. NaN values are
-    stored as NULL.
+    ``sensor_id``; the lowest one survives even when its value is NULL. Kept NaN values
+    become NULL; dropped readings keep the value they came with.
+
+    One scan and one exchange serve all rules. Readings that already failed one are spread
+    by ``sensor_id``, so that many with no component or time never meet in one task.
     """
     parsed = (sensor_data
               .withColumn("event_time", parse_event_time("timestamp"))
-              .withColumn("value", nan_to_null("value"))
               .withColumn("reason",
                           F.when(F.col("component_id").isNull(), F.lit("no_component"))
                            .when(F.col("event_time").isNull(), F.lit("bad_time"))
                            .when(~F.coalesce(F.col("parameter").isin(*channels), F.lit(False)),
-                                 F.lit("bad_channel"))))
-    candidates = (parsed.filter(F.col("reason").isNull())
-                  .withColumn("time_bucket", time_bucket("event_time", bucket_unit))
-                  .repartition("component_id", "time_bucket"))
-    key = Window.partitionBy("component_id", "time_bucket", "event_time", "parameter")
-    deduped = candidates.withColumn(
-        "reason", F.when(F.col("sensor_id") != F.min("sensor_id").over(key), F.lit("duplicate")))
-    rejected = (parsed.filter(F.col("reason").isNotNull())
-                .withColumn("time_bucket", F.lit(None).cast("long")))
-    return deduped.unionByName(rejected)
+                                 F.lit("bad_channel")))
+              .withColumn("time_bucket", F.when(F.col("reason").isNull(), time_bucket("event_time", bucket_unit)))
+              .withColumn("_apart", F.when(F.col("reason").isNotNull(), F.col("sensor_id")))
+              .repartition("component_id", "time_bucket", "_apart"))
+    first = F.min("sensor_id").over(
+        Window.partitionBy("component_id", "time_bucket", "_apart", "event_time", "parameter"))
+    return (parsed
+            .withColumn("reason", F.coalesce("reason", F.when(F.col("sensor_id") != first, F.lit("duplicate"))))
+            .withColumn("value", F.when(F.col("reason").isNull(), nan_to_null("value")).otherwise(F.col("value")))
+            .drop("_apart"))
 
 
 def clean_readings(sensor_data: DataFrame, channels=CHANNELS,

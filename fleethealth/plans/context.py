@@ -3,36 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
 from ..operators import sequences as seq
 from ..operators import telemetry as tel
 from ..session import ensure_checkpoint_dir, run_root
 from ..sources.store import TableStore
-from ..sources.tables import Fleet
+from ..sources.tables import Fleet, table_state
 
-_CONTEXTS: dict[tuple[str, str], "FleetContext"] = {}
+_CONTEXTS: dict[tuple, "FleetContext"] = {}
 
 
 class FleetContext:
     """Tables of one data folder plus the derived telemetry tables, written once per
-    application and read back by every job that needs them."""
+    application and read back by every job that needs them. When telemetry or components
+    change, the next job gets a new context and derives its tables anew."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, state: tuple = ()):
         self.spark = spark
         self.data_dir = data_dir
         self.fleet = Fleet(spark, data_dir)
         ensure_checkpoint_dir(spark)
-        self.derived = TableStore(spark, run_root(spark, data_dir, "derived"))
+        self.derived = TableStore(spark, run_root(spark, data_dir, "derived", "-".join(map(str, state)) or "all"))
         self.jobs_root = run_root(spark, data_dir, "jobs")
         self._ranges = None
         self._y_max = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "FleetContext":
-        key = (spark.sparkContext.applicationId, data_dir)
+        state = table_state(spark, data_dir, "sensor_data") + table_state(spark, data_dir, "components")
+        key = (spark.sparkContext.applicationId, data_dir, state)
         if key not in _CONTEXTS:
-            _CONTEXTS[key] = cls(spark, data_dir)
+            _CONTEXTS[key] = cls(spark, data_dir, state)
         return _CONTEXTS[key]
 
     def store(self, job: str) -> TableStore:
@@ -42,22 +45,31 @@ class FleetContext:
         return "/".join([self.jobs_root, *parts])
 
     # -- derived telemetry ---------------------------------------------------------------
-    def clean(self, keep_bucket: bool = False) -> DataFrame:
-        """Clean readings. The plain table is written once per application and read back by
-        every report that needs it; with ``keep_bucket`` the readings are recomputed from
-        raw telemetry so that the wide table's single exchange serves cleaning as well."""
-        if keep_bucket:
-            return tel.clean_readings(self.fleet.sensor_data, keep_bucket=True)
-        if not self.derived.exists("clean_readings"):
-            self.derived.replace("clean_readings", tel.clean_readings(self.fleet.sensor_data))
-        return self.derived.read("clean_readings")
+    def readings(self) -> DataFrame:
+        """Every raw reading with its parsed time and, if it was dropped, the reason.
+
+        This is the only scan of raw telemetry: ingest, reports and the wide table read the
+        table written here. Kept and dropped readings lie in folders of their own (``outcome``).
+        """
+        decided = tel.classify_readings(self.fleet.sensor_data).withColumn(
+            "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("dropped")))
+        if not self.derived.exists("readings"):
+            self.derived.replace("readings", decided, partition_by=["outcome"])
+        return self.derived.read("readings", decided.schema)
+
+    def clean(self) -> DataFrame:
+        """Readings that passed every rule."""
+        return self.readings().filter(F.col("outcome") == "kept").select(*tel.CLEAN_COLUMNS)
 
     def wide(self) -> DataFrame:
-        """The gap-filled wide table, written once and then read back."""
+        """The gap-filled wide table, written once and then read back. One exchange by component
+        and bucket serves both the pivot and the fill."""
         if not self.derived.exists("wide_telemetry"):
-            wide = seq.wide_telemetry(self.clean(keep_bucket=True))
-            self.derived.replace("wide_telemetry",
-                                 wide.select("component_id", "event_time", "time_bucket", *CHANNELS))
+            kept = (self.readings().filter(F.col("outcome") == "kept")
+                    .select("component_id", "time_bucket", "event_time", "parameter", "value")
+                    .repartition("component_id", "time_bucket"))
+            self.derived.replace("wide_telemetry", seq.wide_telemetry(kept).select(
+                "component_id", "event_time", "time_bucket", *CHANNELS))
         return self.derived.read("wide_telemetry")
 
     def ranges(self) -> dict[str, tuple[float, float]]:

@@ -18,26 +18,17 @@ CLEAN_SCHEMA_COLUMNS = tel.CLEAN_COLUMNS
 def sensor_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, typed, de-duplicated readings.
 
-    One pass writes every raw reading with its parsed time and drop reason, partitioned by
-    outcome: the ``outcome=kept`` folder is the clean readings table and ``outcome=dropped``
-    the quarantine (raw columns and reason). A one-row report of counts per reason is taken
-    from the written table, reading only its reason column.
+    Every raw reading is written once with its parsed time and drop reason; the kept ones are
+    the result, the others the quarantine. A one-row report counts the rows per reason.
     """
     ctx = FleetContext.of(spark, data_dir)
-    store = ctx.store("sensor_ingest")
-    classified = (tel.classify_readings(ctx.fleet.sensor_data).drop("time_bucket")
-                  .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("kept"))
-                              .otherwise(F.lit("dropped"))))
-    store.replace("readings", classified, partition_by=["outcome"])
-    readings = store.read("readings")
-    store.replace("ingest_report", tel.ingest_counts(readings))
-    return readings.filter(F.col("outcome") == "kept").select(*tel.CLEAN_COLUMNS)
+    ctx.store("sensor_ingest").replace("ingest_report", tel.ingest_counts(ctx.readings()))
+    return ctx.clean()
 
 
 def quarantined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows dropped by the last :func:`sensor_readings_ingest` run, with their reason."""
-    store = FleetContext.of(spark, data_dir).store("sensor_ingest")
-    return store.read("readings").filter(F.col("outcome") == "dropped").drop("outcome", "event_time")
+    """Raw readings that :func:`sensor_readings_ingest` drops, with their reason."""
+    return tel.quarantine(FleetContext.of(spark, data_dir).readings()).drop("outcome", "event_time")
 
 
 def tag_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +116,7 @@ def last_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw readings to labelled windows, in one row."""
     ctx = FleetContext.of(spark, data_dir)
-    counts = tel.ingest_counts(tel.classify_readings(ctx.fleet.sensor_data))
+    counts = tel.ingest_counts(ctx.readings())
     wide = ctx.wide().agg(F.count(F.lit(1)).alias("wide_rows"))
     win = ctx.windows().agg(F.count(F.lit(1)).alias("windows"),
                             F.count_distinct("component_id").alias("components"))

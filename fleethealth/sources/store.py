@@ -173,12 +173,13 @@ class BatchLog:
         done = [n for n, ok in _numbered(self.spark, self._batch(batch_id), "a=") if ok]
         return f"{self._batch(batch_id)}/a={done[0]:04d}" if done else None
 
-    def write(self, batch_id: int, df: DataFrame) -> bool:
+    def write(self, batch_id: int, df: DataFrame, partition_by: tuple[str, ...] = ()) -> bool:
         """Write the batch unless an earlier attempt committed. True if written."""
         if self.committed(batch_id) is not None:
             return False
         taken = [n for n, _ in _numbered(self.spark, self._batch(batch_id), "a=")]
-        df.write.mode("errorifexists").parquet(f"{self._batch(batch_id)}/a={max(taken, default=0) + 1:04d}")
+        path = f"{self._batch(batch_id)}/a={max(taken, default=0) + 1:04d}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return True
 
     def paths(self, before: int | None = None) -> list[str]:
@@ -194,4 +195,6 @@ class BatchLog:
 
     def read(self, schema: StructType, before: int | None = None) -> DataFrame | None:
         paths = self.paths(before)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+        if not paths:
+            return None
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths).drop("b", "a")

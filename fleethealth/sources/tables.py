@@ -30,20 +30,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FLEET_SCHEMAS[name]).parquet(table_path(data_dir, name, spark))
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int, int]:
+    """Files, bytes and, for a table in a single file, its time. Changes when rows are added."""
+    fs, path = hadoop_path(spark, table_path(data_dir, name, spark))
+    if not fs.exists(path):
+        return 0, 0, 0
+    content, status = fs.getContentSummary(path), fs.getFileStatus(path)
+    return content.getFileCount(), content.getLength(), 0 if status.isDirectory() else status.getModificationTime()
+
+
 class Fleet:
-    """Lazy accessor for the tables of one data folder: ``Fleet(spark, d).components``."""
+    """The tables of one data folder as they are now: ``Fleet(spark, d).components``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in FLEET_SCHEMAS:
             raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
-        return self._cache[name]
+        return read_table(self.spark, self.data_dir, name)
 
     def register_views(self) -> None:
         """Expose every table as a temporary view for ``spark.sql``."""

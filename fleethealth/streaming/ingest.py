@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.channels import CHANNELS
-from ..functions.exprs import nan_to_null, parse_event_time
-from ..operators.telemetry import CLEAN_COLUMNS
+from ..operators.telemetry import CLEAN_COLUMNS, classify_readings
 from ..sources.store import BatchLog
 
 CLEAN_SCHEMA = ("sensor_id bigint, component_id bigint, tail_number string, parameter string, "
-                "value double, unit string, sensor_health int, event_time timestamp_ntz")
+                "value double, unit string, sensor_health int, event_time timestamp_ntz, event_date date")
 
 KEY = ["component_id", "event_time", "parameter"]
 
@@ -21,36 +20,25 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, clean: BatchLog, quaran
     """Clean one micro-batch into the clean and quarantine logs under its batch id.
 
     The first-arrived reading of a key wins: within the batch the lowest sensor_id, across
-    batches any reading kept by an earlier batch. Earlier keys are read only in the batch's
-    event-time range, which Parquet statistics use to skip unrelated files. A replayed
-    batch that already committed writes nothing.
+    batches any reading kept by an earlier batch. The clean log is partitioned by day, and only
+    the days that the batch has readings of are read back, so a late reading costs one day.
+    A replayed batch that already committed writes nothing.
     """
     if clean.committed(batch_id) is not None and quarantine.committed(batch_id) is not None:
         return
-    parsed = (batch.withColumn("event_time", parse_event_time("timestamp"))
-              .withColumn("value", nan_to_null("value"))
-              .withColumn("reason",
-                          F.when(F.col("component_id").isNull(), F.lit("no_component"))
-                           .when(F.col("event_time").isNull(), F.lit("bad_time"))
-                           .when(~F.coalesce(F.col("parameter").isin(*channels), F.lit(False)),
-                                 F.lit("bad_channel")))).persist()
-    cand = parsed.filter(F.col("reason").isNull())
-    first = F.min("sensor_id").over(Window.partitionBy(*KEY))
-    cand = cand.withColumn("reason", F.when(F.col("sensor_id") != first, F.lit("duplicate")))
+    own = (classify_readings(batch, channels).drop("time_bucket")
+           .withColumn("event_date", F.to_date("event_time")).persist())
+    decided = own
     earlier = clean.read(CLEAN_SCHEMA, before=batch_id)
     if earlier is not None:
-        span = cand.agg(F.min("event_time"), F.max("event_time")).first()
-        if span[0] is not None:
-            earlier = earlier.filter(F.col("event_time").between(span[0], span[1]))
-        seen = earlier.select(*KEY).distinct().withColumn("_seen", F.lit(True))
-        cand = (cand.join(seen, KEY, "left")
-                .withColumn("reason", F.when(F.col("_seen"), F.lit("duplicate")).otherwise(F.col("reason")))
-                .drop("_seen"))
-    clean.write(batch_id, cand.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-                .sortWithinPartitions("event_time"))
-    rejected = parsed.filter(F.col("reason").isNotNull()).unionByName(cand.filter(F.col("reason").isNotNull()))
-    quarantine.write(batch_id, rejected.drop("event_time"))
-    parsed.unpersist()
+        days = [r[0] for r in own.filter(F.col("reason").isNull()).select("event_date").distinct().collect()]
+        seen = (earlier.filter(F.col("event_date").isin(days)).select(*KEY).distinct()
+                .withColumn("_seen", F.lit("duplicate")))
+        decided = own.join(seen, KEY, "left").withColumn("reason", F.coalesce("reason", "_seen")).drop("_seen")
+    kept = decided.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "event_date")
+    clean.write(batch_id, kept.hint("rebalance", "event_date"), ("event_date",))
+    quarantine.write(batch_id, decided.filter(F.col("reason").isNotNull()).drop("event_time", "event_date"))
+    own.unpersist()
 
 
 def run_ingest_stream(readings: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str,
@@ -71,4 +59,4 @@ def run_ingest_stream(readings: DataFrame, clean_root: str, quarantine_root: str
 def read_clean(spark, clean_root: str) -> DataFrame:
     """All clean readings written so far."""
     out = BatchLog(spark, clean_root).read(CLEAN_SCHEMA)
-    return out if out is not None else spark.createDataFrame([], CLEAN_SCHEMA)
+    return (out if out is not None else spark.createDataFrame([], CLEAN_SCHEMA)).drop("event_date")

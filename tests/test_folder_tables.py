@@ -43,6 +43,20 @@ def test_streams_read_every_part_file(spark, scratch):
     assert ids(folder) == ids(single) != set()
 
 
+def test_readings_that_arrive_later_are_seen(spark, scratch):
+    folder = copy_tables(spark, f"{scratch}/t", {})
+    before = telemetry.sensor_readings_ingest(spark, folder).count()
+    wide = telemetry.wide_telemetry(spark, folder)
+    rows, component = wide.count(), wide.first()["component_id"]
+    kept = telemetry.sensor_readings_ingest(spark, folder).where(F.col("component_id") == component)
+    late = read_table(spark, folder, "sensor_data").where(F.col("sensor_id") == kept.where("value IS NOT NULL").first()["sensor_id"])
+    late = late.withColumns({"sensor_id": F.lit(10 ** 9).cast("long"), "timestamp": F.lit("2031-01-01 00:00:00")})
+    late.write.mode("append").parquet(f"{folder}/sensor_data.parquet")
+    assert telemetry.sensor_readings_ingest(spark, folder).count() == before + 1
+    assert telemetry.wide_telemetry(spark, folder).count() == rows + 1
+    assert telemetry.cleaning_report(spark, folder).first()["rows_kept"] == before + 1
+
+
 def test_no_component_with_all_channels(spark, scratch):
     lacking = {"sensor_data": lambda d: d.where(F.lower(F.trim("parameter")) != "oil_temp")}
     folder = copy_tables(spark, f"{scratch}/t", lacking)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -49,6 +50,12 @@ def test_telemetry_scans_read_only_needed_columns(spark):
     assert "unit" not in schema and "tail_number" not in schema
 
 
+def test_all_cleaning_rules_share_one_scan_and_one_exchange(spark):
+    plan = _plan(tel.classify_readings(Fleet(spark, data_dir("sf0.001")).sensor_data))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
 def test_wide_table_reads_the_readings_once(spark):
     fleet = Fleet(spark, data_dir("sf0.001"))
     pivoted = seq.pivot_readings(tel.clean_readings(fleet.sensor_data, keep_bucket=True))
