@@ -7,7 +7,10 @@ whose first segment committed, and of it only the committed segments:
 
 * a replacement writes the next snapshot and becomes visible all at once; a failed write
   leaves the previous snapshot in charge;
-* an append writes one more segment of the current snapshot, visible when it commits.
+* an append writes one more segment of the current snapshot, visible when it commits;
+* replacing the rows with one value of a column writes only the new rows, as a segment below a
+  folder named for the value (``v=00000003/model_id=99/s=00002``). Readers take it in place of
+  the rows with that value in earlier segments.
 
 Reads name the committed segments explicitly, so a DataFrame read before an append never
 shares its file listing with one read after it. Old snapshots are kept; removing them is
@@ -16,7 +19,11 @@ left to the storage's own retention rules.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = "v="
@@ -91,7 +98,39 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*self.segment_paths(name))
+        paths = self.segment_paths(name)
+        base = paths[0].rsplit("/", 1)[0]
+        newest = {part: n for part, n, ok in self._parts(base) if ok}
+        if not newest:
+            return reader.parquet(*paths)
+        frames = [reader.parquet(f"{base}/{part}/{_SEGMENT}{n:05d}") for part, n in newest.items()]
+        by_replaced = defaultdict(list)
+        for path in paths:
+            number = int(path.rsplit(_SEGMENT, 1)[1])
+            by_replaced[tuple(part for part, n in newest.items() if n > number)].append(path)
+        for replaced, members in by_replaced.items():
+            rows = reader.parquet(*members)
+            for part in replaced:
+                column, value = part.split("=")
+                rows = rows.filter(~F.col(column).eqNullSafe(F.lit(int(value))))
+            frames.append(rows)
+        return reduce(DataFrame.unionByName, frames)
+
+    def _parts(self, base: str) -> list[tuple[str, int, bool]]:
+        """(``<column>=<value>``, segment number, committed) of the replaced parts of a snapshot."""
+        fs, folder = hadoop_path(self.spark, base)
+        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        return [(part, n, ok) for part in names if "=" in part and not part.startswith(_SEGMENT)
+                for n, ok in self._numbered(f"{base}/{part}", _SEGMENT)]
+
+    def _next_segment(self, base: str) -> str:
+        taken = [n for n, _ in self._numbered(base, _SEGMENT)] + [n for _, n, _ in self._parts(base)]
+        return f"{_SEGMENT}{max(taken) + 1:05d}"
+
+    def replace_part(self, name: str, column: str, value: int, df: DataFrame) -> None:
+        """Replace the rows whose ``column`` is ``value`` by ``df``; other rows are not written again."""
+        base = self.segment_paths(name)[0].rsplit("/", 1)[0]
+        df.write.mode("errorifexists").parquet(f"{base}/{column}={value}/{self._next_segment(base)}")
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next snapshot; readers switch when it commits.
@@ -122,8 +161,7 @@ class TableStore:
             self.replace(name, df)
             return
         base = self._version_path(name, version)
-        taken = [n for n, _ in self._numbered(base, _SEGMENT)]
-        df.write.mode("errorifexists").parquet(f"{base}/{_SEGMENT}{max(taken) + 1:05d}")
+        df.write.mode("errorifexists").parquet(f"{base}/{self._next_segment(base)}")
 
 
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
