@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,8 @@ NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Distributed under the Apache 2.0 License.",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU GPL v3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "Released under the GNU GPL v2."],
     "LGPL": ["Licensed under the GNU Lesser General Public License.", "Released under the GNU LGPL."],
@@ -40,9 +44,10 @@ PASSAGE = 32
 
 
 class Grams(NamedTuple):
-    """Hashes of all word pairs and triples, each at the number of its first word."""
+    """Hashes of all word pairs and triples, with the numbers of their first and last words."""
 
     word: np.ndarray
+    last: np.ndarray
     hash: np.ndarray
 
 
@@ -54,13 +59,52 @@ def grams(hashes: np.ndarray, group: np.ndarray) -> Grams:
         for i in range(n):
             value = value * np.uint64(0xD6E8FEB86659FD93) + hashes[i:i + len(value)]
         at = np.flatnonzero(group[:len(value)] == group[n - 1:])
-        found.append((at, mix(value[at])))
-    return Grams(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
+        found.append((at, at + n - 1, mix(value[at])))
+    return Grams(*map(np.concatenate, zip(*found)))
 
 
-def gram_set(text: str) -> np.ndarray:
+def text_grams(text: str) -> Grams:
     words = split_words([text.encode().translate(_PLAIN)])
-    return np.unique(grams(words.hash, words.text).hash)
+    return grams(words.hash, words.text)
+
+
+def gram_set(text: str) -> np.ndarray:
+    return np.unique(text_grams(text).hash)
+
+
+class Template(NamedTuple):
+    """A known notice: its family, and the first word, end and feature number of its word groups."""
+
+    family: str
+    groups: list[tuple[int, int, int]]
+
+    @classmethod
+    def of(cls, family: str, notice: str, features: np.ndarray) -> Template:
+        own = text_grams(notice)
+        return cls(family, list(zip(own.word.tolist(), (own.last + 1).tolist(), np.searchsorted(features, own.hash).tolist())))
+
+    def copies(self, where: dict[int, list[int]], likeness: float) -> list[tuple[float, int, int]]:
+        """Likeness, first word and end of every copy, given the words where each feature stands.
+
+        Each group says where its copy would start. Groups that agree on that, give or take a few
+        words put in or left out, make up one copy.
+        """
+        size = len({f for _, _, f in self.groups})
+        if sum(f in where for f in {f for _, _, f in self.groups}) < likeness * size:
+            return []
+        hits = sorted((w - first, w, w + end - first, f) for first, end, f in self.groups for w in where.get(f, ()))
+        slack = 1 + max(end for _, end, _ in self.groups) // 3
+        copy = lambda i: hits[i:bisect_left(hits, (hits[i][0] + slack + 1,))]
+        share = lambda i: len({h[3] for h in copy(i)}) / size
+        found, i = [], 0
+        while i < len(hits):
+            if share(i) >= likeness:
+                i = max(range(i, i + len(copy(i))), key=share)
+                found.append((share(i), min(h[1] for h in copy(i)), max(h[2] for h in copy(i))))
+                i += len(copy(i))
+            else:
+                i += 1
+        return found
 
 
 class Classifier(NamedTuple):
@@ -70,7 +114,7 @@ class Classifier(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    templates: list[tuple[str, np.ndarray]]
+    templates: list[Template]
 
     def probabilities(self, passage: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
         """Class probabilities of ``n`` passages, given pairs of passage and feature found in it."""
@@ -97,8 +141,9 @@ def train_classifier(background: list[str], per_notice: int = 60, steps: int = 4
                 examples.append((label, " ".join(some(rng.integers(0, 12)) + own[cut[0]:len(own) - cut[1]] + some(rng.integers(0, 12)))))
     examples += [(0, " ".join(some(PASSAGE))) for _ in range(len(examples))]
     examples = [examples[i] for i in rng.permutation(len(examples))]
-    templates = [(name, gram_set(notice)) for name, notices in NOTICES.items() for notice in notices]
-    features = np.unique(np.concatenate([t for _, t in templates] + [gram_set(o.replace("{}", "\n")) for o in OTHER]))
+    known = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
+    features = np.unique(np.concatenate([gram_set(notice) for _, notice in known] + [gram_set(o.replace("{}", "\n")) for o in OTHER]))
+    templates = [Template.of(name, notice, features) for name, notice in known]
     x = np.stack([np.isin(features, gram_set(text)) for _, text in examples]).astype(np.float64)
     truth = np.eye(len(CLASSES))[[label for label, _ in examples]]
     fit, held = slice(len(x) // 5, None), slice(0, len(x) // 5)
@@ -114,44 +159,103 @@ def train_classifier(background: list[str], per_notice: int = 60, steps: int = 4
     return Classifier(features, weights, bias, min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0), key=loss), templates)
 
 
+class Notice(NamedTuple):
+    """A notice of a known family: its first word and end, probability and likeness."""
+
+    start: int
+    end: int
+    family: str
+    probability: float
+    likeness: float
+
+
+def likely_passages(classifier: Classifier, unit: np.ndarray, word: np.ndarray, feature: np.ndarray, least: float) -> list[tuple[int, float]]:
+    """First word that speaks for a notice, and probability, of every passage likely to hold one.
+
+    ``unit`` numbers the line or paragraph of every word; each is read in passages of 32 words that
+    start every 16. ``feature`` was found at ``word``.
+    """
+    if not len(word):
+        return []
+    part = (word - np.searchsorted(unit, unit[word])) // (PASSAGE // 2)
+    key = np.stack([np.concatenate([unit[word]] * 2), np.concatenate([part, np.maximum(part - 1, 0)]), np.concatenate([feature] * 2)], 1)
+    key, at = np.unique(key, axis=0, return_index=True)
+    passages, number = np.unique(key[:, :2], axis=0, return_inverse=True)
+    number = number.reshape(-1)
+    chance = classifier.probabilities(number, key[:, 2], len(passages))
+    bounds = np.searchsorted(number, np.arange(len(passages) + 1))
+    speaks = classifier.weights[:, 1:].max(1) > classifier.weights[:, 0]
+    found = []
+    for i in np.flatnonzero(chance[:, 0] < least).tolist():
+        own = slice(bounds[i], bounds[i + 1])
+        places = word[at[own] % len(word)]
+        told = places[speaks[key[own, 2]]]
+        found.append((int((told if len(told) else places).min()), float(1 - chance[i, 0])))
+    return found
+
+
+def known_notices(classifier: Classifier, word: np.ndarray, feature: np.ndarray, least: float, likeness: float) -> list[Notice]:
+    """Notices of known families in one paragraph; where families overlap, the most alike counts."""
+    where = defaultdict(list)
+    for w, f in zip(word.tolist(), feature.tolist()):
+        where[f].append(w)
+    copies = [(*copy, t.family) for t in classifier.templates for copy in t.copies(where, likeness)]
+    kept: list[Notice] = []
+    for alike, start, end, family in sorted(copies, key=lambda c: (-c[0], c[1] - c[2], c[1])):
+        own = np.unique(feature[np.searchsorted(word, start):np.searchsorted(word, end)])
+        chance = classifier.probabilities(np.zeros(len(own), np.int64), own, 1)[0]
+        over = [k for k in kept if start < k.end and k.start < end]
+        if chance[CLASSES.index(family)] < least or any(k.family != family for k in over):
+            continue
+        new = Notice(start, end, family, float(1 - chance[0]), alike)
+        kept = [k for k in kept if k not in over] + [Notice(
+            min(k.start for k in (new, *over)), max(k.end for k in (new, *over)), family,
+            max(k.probability for k in (new, *over)), max(k.likeness for k in (new, *over)))]
+    return kept
+
+
 def find_notices(classifier: Classifier, texts: list[bytes], least: float = 0.5, likeness: float = 0.6) -> list[tuple]:
     """Text, line, family, probability and likeness of every notice; at most one a line and family.
 
-    Every paragraph (line) is read in passages of 32 words that start every 16. A family is
-    reported if its probability is at least ``least`` and the passage holds ``likeness`` of the
-    word pairs and triples of one of its notices; other notices are of an unknown family.
+    Notices may run over several lines of a paragraph (the lines between two without words) and
+    count where they start. Paragraphs with a passage likely to hold a notice are compared with the
+    known ones. A family is reported if its probability is at least ``least`` and ``likeness`` of
+    the word pairs and triples of one of its notices are there; other notices are of an unknown
+    family.
     """
     plain = [t.translate(_PLAIN) for t in texts]
     words = split_words(plain)
     breaks = np.flatnonzero(np.frombuffer(b"\n".join(plain) + b"\n", np.uint8) == 10)
     line = np.searchsorted(breaks, words.start)
-    found = grams(words.hash, line)
+    paragraph = np.cumsum((np.diff(line, prepend=-2) > 1) | (np.diff(words.text, prepend=-1) > 0))
+    found = grams(words.hash, paragraph)
     feature = np.minimum(np.searchsorted(classifier.features, found.hash), len(classifier.features) - 1)
     known = np.flatnonzero(classifier.features[feature] == found.hash)
-    if not len(known):
-        return []
-    word, feature = found.word[known], feature[known]
-    first = np.searchsorted(line, line[word])
-    part = (word - first) // (PASSAGE // 2)
-    key = np.stack([np.concatenate([line[word]] * 2), np.concatenate([part, np.maximum(part - 1, 0)]), np.concatenate([feature] * 2)], 1)
-    key = np.unique(key, axis=0)
-    passages, number = np.unique(key[:, :2], axis=0, return_inverse=True)
-    number = number.reshape(-1)
-    chance = classifier.probabilities(number, key[:, 2], len(passages))
+    known = known[np.argsort(found.word[known], kind="stable")]
+    word, last, feature = found.word[known], found.last[known], feature[known]
+    whole = line[word] == line[last]
+    on_lines = likely_passages(classifier, line, word[whole], feature[whole], least)
+    likely = on_lines + likely_passages(classifier, paragraph, word, feature, least)
+
     starts = np.concatenate([[0], np.cumsum([t.count(b"\n") + 1 for t in texts])])
-    bounds = np.searchsorted(number, np.arange(len(passages) + 1))
     best: dict[tuple[int, int, str], tuple[float, float]] = {}
-    for i in np.flatnonzero(chance[:, 0] < least).tolist():
-        there = classifier.features[key[bounds[i]:bounds[i + 1], 2]]
-        top = CLASSES[1 + int(chance[i, 1:].argmax())]
-        alike = max((float(np.isin(own, there).mean()) for name, own in classifier.templates if name == top), default=0.0)
-        if top == UNKNOWN or alike < likeness or chance[i, CLASSES.index(top)] < least:
-            top, alike = UNKNOWN, 0.0
-        text = int(np.searchsorted(starts, passages[i, 0], "right")) - 1
-        place = (text, int(passages[i, 0] - starts[text]), top)
-        best[place] = max(best.get(place, (0.0, 0.0)), (float(1 - chance[i, 0]), alike))
-    named = {place[:2] for place in best if place[2] != UNKNOWN}
-    return [(*place, *values) for place, values in sorted(best.items()) if place[2] != UNKNOWN or place[:2] not in named]
+
+    def report(start: int, family: str, probability: float, alike: float) -> None:
+        text = int(words.text[start])
+        place = (text, int(line[start] - starts[text]), family)
+        best[place] = max(best.get(place, (0.0, 0.0)), (probability, alike))
+    taken = np.zeros(len(breaks), bool)
+    for number in sorted({int(paragraph[start]) for start, _ in likely}):
+        own = slice(*np.searchsorted(paragraph[word], [number, number + 1]))
+        for notice in known_notices(classifier, word[own], feature[own], least, likeness):
+            report(notice.start, notice.family, notice.probability, notice.likeness)
+            taken[line[notice.start]:line[notice.end - 1] + 1] = True
+    others = [(start, chance) for start, chance in on_lines if not taken[line[start]]]
+    taken[[line[start] for start, _ in others]] = True
+    free = ~taken[line[word]] & ~taken[line[last]]
+    for start, chance in others + likely_passages(classifier, paragraph, word[free], feature[free], least):
+        report(start, UNKNOWN, chance, 0.0)
+    return [(*place, *values) for place, values in sorted(best.items())]
 
 
 def licence_notices(docs: DataFrame, background_documents: int = 300) -> DataFrame:

@@ -84,3 +84,19 @@ def test_licence_families(spark):
     got = by_id(licences.licence_notices(documents(spark, texts)), "doc_id", "line", "family")
     assert got == [(0, 1, "MIT"), (1, 0, "Apache-2.0"), (2, 0, "GPL-3.0"), (3, 0, "unknown")]
     assert licences.licence_notices(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_licence_notices_run_over_lines():
+    model = licences.train_classifier(["some plain words that say nothing about terms of use"])
+    header = """#!/bin/sh
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+    texts = [header, "plain words, released under\nthe MIT\nLicense.", "licensed under the\nGrumbleworks License.",
+             "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License.",
+             "Released under\n\nthe MIT\n\nLicense."]
+    got = [found[:3] for found in licences.find_notices(model, [t.encode() for t in texts])]
+    assert got == [(0, 2, "GPL-3.0"), (1, 0, "MIT"), (2, 0, "unknown"), (3, 0, "MIT"), (3, 1, "Apache-2.0"), (3, 2, "MIT")]
