@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from typing import NamedTuple
@@ -14,18 +15,26 @@ from pyspark.sql import functions as F
 from .common import read_documents, text_slices, texts_of
 from .words import mix, split_words
 
-# Usual notices of each licence family, as their publishers or common practice word them.
+# The opening of the file headers of the GNU licences.
+_HEADER = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the [GNU {}] Public License "
+           "as published by the Free Software Foundation; either [version {}] of the License, or (at your option) any later version.")
+# Usual notices of each licence family, as their publishers or common practice word them. Every
+# group of two or three words in brackets must stand in a text for the notice to be confirmed.
 NOTICES = {
     "MIT": ["Released under the MIT License.", "This project is licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Distributed under the Apache 2.0 License.",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU GPL v3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-                "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "Released under the GNU GPL v2."],
-    "LGPL": ["Licensed under the GNU Lesser General Public License.", "Released under the GNU LGPL."],
+                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+                   "You may obtain a copy of the License at"],
+    "GPL-3.0": ["This work is licensed under the [GNU General] Public License, [version 3].", "Released under the GNU [GPL v3].",
+                "under the terms of the [GNU General] Public License as published by the Free Software Foundation, either [version 3] of the License",
+                _HEADER.format("program", ":", "General", 3)],
+    "GPL-2.0": ["This work is licensed under the [GNU General] Public License, [version 2].", "Released under the GNU [GPL v2].",
+                "under the terms of the [GNU General] Public License as published by the Free Software Foundation, either [version 2] of the License",
+                _HEADER.format("program", ";", "General", 2)],
+    "LGPL": ["Licensed under the [GNU Lesser] General Public License.", "Released under the [GNU LGPL].",
+             *[_HEADER.format("library", ";", kind, version) for kind, version in (("Lesser General", "2.1"), ("Lesser General", 3), ("Library General", 2))]],
     "BSD": ["Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
@@ -37,10 +46,30 @@ NOTICES = {
 # Notices whose licence is none of these; {} stands for an invented name.
 OTHER = ["Licensed under the {} License.", "Released under the {} Public License, version 1.", "Distributed under the terms of the {} licence.",
          "This work is licensed under the {} Community License Agreement.", "Use is subject to the {} license terms."]
+# Sentences that follow a notice and speak of its licence, but are none themselves.
+MENTIONS = ["See the GNU General Public License for more details.", "See the GNU Lesser General Public License for more details.",
+            "You should have received a copy of the GNU General Public License along with this program.",
+            "You should have received a copy of the GNU Lesser General Public License along with this library.",
+            "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
+            "See the License for the specific language governing permissions and limitations under the License."]
 NONE, UNKNOWN = "none", "unknown"
 CLASSES = [NONE, UNKNOWN, *NOTICES]
 _PLAIN = bytes(c if chr(c).isalnum() or c == 10 or c > 127 else 32 for c in range(256))
 PASSAGE = 32
+_ID = rb"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?"
+_TAG = re.compile(rb"SPDX-License-Identifier:[ \t(]*(" + _ID + rb"(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+" + _ID + rb")*)")
+
+
+def tagged_families(expression: str) -> set[str]:
+    """Families of the licences in an SPDX expression such as ``MIT OR GPL-2.0-or-later``."""
+    found = set()
+    for name in re.split(r"[\s()]+(?:AND|OR)[\s()]+", re.sub(r"[\s()]+WITH[\s()]+\S+", "", expression)):
+        family = max((f for f in NOTICES if re.match(re.escape(f) + r"(?![A-Za-z0-9.])", name, re.I)), key=len, default=UNKNOWN)
+        if family == "CC-BY" and not re.match(r"CC-BY-\d", name, re.I):
+            family = UNKNOWN
+        if name not in ("NONE", "NOASSERTION"):
+            found.add(family)
+    return found
 
 
 class Grams(NamedTuple):
@@ -73,15 +102,18 @@ def gram_set(text: str) -> np.ndarray:
 
 
 class Template(NamedTuple):
-    """A known notice: its family, and the first word, end and feature number of its word groups."""
+    """A known notice: its family, the first word, end and feature number of its word groups, and
+    the features that no copy may lack."""
 
     family: str
     groups: list[tuple[int, int, int]]
+    required: set[int]
 
     @classmethod
     def of(cls, family: str, notice: str, features: np.ndarray) -> Template:
         own = text_grams(notice)
-        return cls(family, list(zip(own.word.tolist(), (own.last + 1).tolist(), np.searchsorted(features, own.hash).tolist())))
+        return cls(family, list(zip(own.word.tolist(), (own.last + 1).tolist(), np.searchsorted(features, own.hash).tolist())),
+                   {int(f) for group in re.findall(r"\[(.*?)\]", notice) for f in np.searchsorted(features, gram_set(group))})
 
     def copies(self, where: dict[int, list[int]], likeness: float) -> list[tuple[float, int, int]]:
         """Likeness, first word and end of every copy, given the words where each feature stands.
@@ -95,7 +127,10 @@ class Template(NamedTuple):
         hits = sorted((w - first, w, w + end - first, f) for first, end, f in self.groups for w in where.get(f, ()))
         slack = 1 + max(end for _, end, _ in self.groups) // 3
         copy = lambda i: hits[i:bisect_left(hits, (hits[i][0] + slack + 1,))]
-        share = lambda i: len({h[3] for h in copy(i)}) / size
+
+        def share(i: int) -> float:
+            there = {h[3] for h in copy(i)}
+            return len(there) / size if self.required <= there else 0.0
         found, i = [], 0
         while i < len(hits):
             if share(i) >= likeness:
@@ -139,10 +174,11 @@ def train_classifier(background: list[str], per_notice: int = 60, steps: int = 4
                 own = notice.replace("{}", " ".join(w.strip(".,").title() for w in some(rng.integers(1, 3)))).split()
                 cut = rng.integers(0, max(1, len(own) // 5 + 1), 2) if len(own) > 10 else (0, 0)
                 examples.append((label, " ".join(some(rng.integers(0, 12)) + own[cut[0]:len(own) - cut[1]] + some(rng.integers(0, 12)))))
+    examples += [(0, " ".join(some(rng.integers(0, 12)) + own.split() + some(rng.integers(0, 12)))) for own in MENTIONS for _ in range(per_notice)]
     examples += [(0, " ".join(some(PASSAGE))) for _ in range(len(examples))]
     examples = [examples[i] for i in rng.permutation(len(examples))]
     known = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
-    features = np.unique(np.concatenate([gram_set(notice) for _, notice in known] + [gram_set(o.replace("{}", "\n")) for o in OTHER]))
+    features = np.unique(np.concatenate([gram_set(notice) for _, notice in known] + [gram_set(o.replace("{}", "\n")) for o in OTHER + MENTIONS]))
     templates = [Template.of(name, notice, features) for name, notice in known]
     x = np.stack([np.isin(features, gram_set(text)) for _, text in examples]).astype(np.float64)
     truth = np.eye(len(CLASSES))[[label for label, _ in examples]]
@@ -221,7 +257,7 @@ def find_notices(classifier: Classifier, texts: list[bytes], least: float = 0.5,
     count where they start. Paragraphs with a passage likely to hold a notice are compared with the
     known ones. A family is reported if its probability is at least ``least`` and ``likeness`` of
     the word pairs and triples of one of its notices are there; other notices are of an unknown
-    family.
+    family. SPDX tags are read as they are and certain.
     """
     plain = [t.translate(_PLAIN) for t in texts]
     words = split_words(plain)
@@ -245,6 +281,12 @@ def find_notices(classifier: Classifier, texts: list[bytes], least: float = 0.5,
         place = (text, int(line[start] - starts[text]), family)
         best[place] = max(best.get(place, (0.0, 0.0)), (probability, alike))
     taken = np.zeros(len(breaks), bool)
+    offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    for i, text in enumerate(texts):
+        for tag in _TAG.finditer(text):
+            at = np.searchsorted(breaks, offsets[i] + tag.start())
+            taken[at] = True
+            best.update({(i, int(at - starts[i]), family): (1.0, float(family != UNKNOWN)) for family in tagged_families(tag[1].decode())})
     for number in sorted({int(paragraph[start]) for start, _ in likely}):
         own = slice(*np.searchsorted(paragraph[word], [number, number + 1]))
         for notice in known_notices(classifier, word[own], feature[own], least, likeness):

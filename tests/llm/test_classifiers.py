@@ -100,3 +100,23 @@ def test_licence_notices_run_over_lines():
              "Released under\n\nthe MIT\n\nLicense."]
     got = [found[:3] for found in licences.find_notices(model, [t.encode() for t in texts])]
     assert got == [(0, 2, "GPL-3.0"), (1, 0, "MIT"), (2, 0, "unknown"), (3, 0, "MIT"), (3, 1, "Apache-2.0"), (3, 2, "MIT")]
+
+
+def test_licence_versions_and_tags():
+    model = licences.train_classifier(["some plain words that say nothing about terms of use"])
+    header = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU {} Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version.
+
+You should have received a copy of the GNU {} Public License
+along with this program."""
+    cases = {header.format("General", 2, "General"): ["GPL-2.0"], header.format("General", 3, "General"): ["GPL-3.0"],
+             header.format("Lesser General", "2.1", "Lesser General"): ["LGPL"],
+             "This work is licensed under the GNU General Public License, version 1.": ["unknown"],
+             "// SPDX-License-Identifier: MIT": ["MIT"], "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH GCC-exception-2.0 OR BSD-3-Clause) */": ["BSD", "GPL-2.0"],
+             "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"], "SPDX-License-Identifier: CC-BY-ND-4.0": ["unknown"],
+             **{notice: [family] for family, notices in licences.NOTICES.items() for notice in notices}}
+    found = licences.find_notices(model, [text.encode() for text in cases])
+    assert [[f[2] for f in found if f[0] == i] for i in range(len(cases))] == list(cases.values())
+    assert {f[1] for f in found} == {0}
