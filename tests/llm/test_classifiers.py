@@ -21,6 +21,16 @@ def test_personal_data_positions(spark):
     assert personal_data.find_personal_data(twice.limit(0)).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers; the words around them are made up for the test.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947",
+               "MT84MALT011000012345MTLCAST001S", "BE68 5390 0754 7034"]
+    texts = [f"IBAN: {n} BIC: COBADEFFXXX" for n in numbers] + [f"IBAN {numbers[0]} {numbers[1]} EUR 100", "IBAN DE89 3704 0044 0532 0130 01 BIC"]
+    rows = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    found = [[texts[i][f["start"]:f["end"]] for f in r["findings"] if f["kind"] == "iban"] for i, r in enumerate(rows)]
+    assert found == [[n] for n in numbers] + [numbers[:2], []]
+
+
 def test_benchmark_items_are_found_anywhere(spark):
     rng = random.Random(4)
     say = lambda n: " ".join(f"v{rng.randint(0, 5000)}" for _ in range(n))
