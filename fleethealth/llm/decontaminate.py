@@ -47,7 +47,7 @@ class ItemIndex:
                 ranked = mix(own[:, None] * _SALTS)
                 least = ranked.argmin(0)
                 minima.append(own[least])
-                table = self.tables[max(8, 1 << int(len(own) - 1).bit_length())]
+                table = self.tables[1 << int(len(own) - 1).bit_length()]
                 for k, value in enumerate(ranked[least, np.arange(len(_SALTS))].tolist()):
                     table[k, value].append(i)
         self.tables = {u: dict(t) for u, t in self.tables.items()}

@@ -52,6 +52,15 @@ def test_benchmark_items_are_found_anywhere(spark):
     assert decontaminate.benchmark_matches(docs, table.limit(0)).count() == 0
 
 
+def test_shortest_benchmark_items_are_found():
+    rng = random.Random(6)
+    say = lambda n: " ".join(f"v{rng.randint(0, 50_000)}" for _ in range(n)).encode()
+    items = [(i, say(5 + i % 4)) for i in range(2000)]
+    texts = [say(i % 7) + b" " + item + b" " + say(40) for i, item in items]
+    found = decontaminate.ItemIndex(items, 5).matches(texts, 0.8)
+    assert [f[:2] for f in found] == [(i, i) for i, _ in items]
+
+
 def test_quality_learns_from_labels(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
