@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_documents, text_slices, texts_of
-from .words import split_words
+from .words import mix, split_words
 
 _KINDS = np.full(256, 5, np.uint8)  # 0 white space, 1 lower case, 2 upper case, 3 digit, 4 , . ' -, 5 other signs, 6 beyond ASCII
 _KINDS[[32, 9, 10, 11, 12, 13]] = 0
@@ -99,17 +99,28 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def fit_field(lines: Lines, good: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> Field:
-    """Fit by gradient ascent on the likelihood of the labels; every line takes its text's label."""
-    x = with_neighbours(lines).astype(np.float64)
-    label = good[lines.text].astype(np.int64)
+def sample_lines(text: np.ndarray, ids: np.ndarray, most: int, run: int = 8) -> np.ndarray:
+    """Numbers of at most ``most`` lines of each text, in order.
+
+    Longer texts give runs of ``run`` lines from anywhere in them, those with the smallest hash of
+    the text's id and the run's number.
+    """
+    at = np.arange(len(text))
+    place = at - np.searchsorted(text, text)
+    rank = mix(mix(ids[text].astype(np.uint64)) + (place // run).astype(np.uint64))
+    return np.sort(np.lexsort((at, rank, text))[place < most])
+
+
+def fit_field(x: np.ndarray, run: np.ndarray, label: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> Field:
+    """Fit by gradient ascent on the likelihood of the lines' labels; ``run`` numbers runs of neighbouring lines."""
+    x = x.astype(np.float64)
     truth = np.eye(2)[label]
-    neighbours = lines.text[1:] == lines.text[:-1]
+    neighbours = run[1:] == run[:-1]
     pairs_true = truth[:-1][neighbours].T @ truth[1:][neighbours]
     field = Field(np.zeros((x.shape[1], 2)), np.zeros((2, 2)))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in field]
     for step in range(1, steps + 1):
-        each, pairs = marginals(field, x, lines.text)
+        each, pairs = marginals(field, x, run)
         slopes = x.T @ (truth - each) / len(label), (pairs_true - pairs) / len(label)
         for value, slope, m in zip(field, slopes, moments):
             slope = slope - decay * value
@@ -140,8 +151,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000
     """Fit the field on a sample of the labelled documents that are not held out.
 
     The sample has at most ``most_documents`` of each label, those with the smallest hash of their
-    ids and each with its first ``most_lines`` lines, so reruns agree. Only their line features reach
-    Spark's driver. Without labels of both kinds every line is good.
+    ids and each with ``most_lines`` lines from all its parts, so reruns agree. Every line takes its
+    text's label. Only the features of these lines reach Spark's driver. Without labels of both
+    kinds every line is good.
     """
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     order = F.xxhash64("doc_id"), F.col("doc_id")
@@ -152,8 +164,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000
     def run(batches):
         for batch in text_slices(batches):
             lines = line_features(texts_of(batch))
-            ends = np.flatnonzero(np.diff(lines.text, append=-1)) + 1
-            parts = np.split(np.column_stack([lines.length, lines.features]), ends[:-1])
+            kept = sample_lines(lines.text, batch.column("doc_id").to_numpy(), most_lines)
+            text = lines.text[kept]
+            begins = (np.diff(kept, prepend=-2) > 1) | (np.diff(text, prepend=-1) > 0)
+            parts = np.split(np.column_stack([begins, with_neighbours(lines)[kept]]), np.flatnonzero(np.diff(text)) + 1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"),
                                               pa.array([p.astype("<f4").tobytes() for p in parts], pa.binary())], ["doc_id", "quality", "lines"])
     rows = sorted(sample.mapInArrow(run, "doc_id long, quality int, lines binary").collect())
@@ -162,9 +176,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000
         weights = np.zeros((3 * FEATURES + 1, 2))
         weights[0, 1] = 5.0
         return Field(weights, np.zeros((2, 2)))
-    parts = [np.frombuffer(r["lines"], "<f4").reshape(-1, FEATURES + 1)[:most_lines] for r in rows]
+    parts = [np.frombuffer(r["lines"], "<f4").reshape(-1, 3 * FEATURES + 2) for r in rows]
     table = np.concatenate(parts)
-    return fit_field(Lines(np.repeat(np.arange(len(parts)), [len(p) for p in parts]), table[:, 0], table[:, 1:]), good)
+    return fit_field(table[:, 1:], np.cumsum(table[:, 0] > 0), np.repeat(good, [len(p) for p in parts]))
 
 
 def score_quality(docs: DataFrame, field: Field) -> DataFrame:

@@ -76,6 +76,19 @@ def test_quality_learns_from_labels(spark):
     assert quality.score_quality(docs.limit(0), quality.train_quality(docs, labels.limit(0))).count() == 0
 
 
+def test_quality_learns_from_all_parts_of_long_texts(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    good = lambda n: [" ".join(word() for _ in range(9)) + "." for _ in range(n)]
+    bad = lambda n: [" ".join(word().upper() + "!!" for _ in range(9)) for _ in range(n)]
+    texts = ["\n".join(good(464) if i % 2 else good(64) + bad(400)) for i in range(120)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(120)], "doc_id long, quality int, toxic int")
+    field = quality.train_quality(docs, labels)
+    lines = [quality.quality_scores(field, ["\n".join(kind(30)).encode()])[0] for kind in (good, bad)]
+    assert lines[0] > 0.8 and lines[1] < 0.2
+
+
 def test_marginals_equal_enumeration():
     import itertools
 
