@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.channels import CHANNELS
 from ..operators import sequences as seq
 from ..operators import telemetry as tel
-from ..session import ensure_checkpoint_dir, run_root
+from ..session import data_root, ensure_checkpoint_dir, run_root
 from ..sources.store import TableStore
 from ..sources.tables import Fleet, table_state
 
@@ -18,7 +18,10 @@ _CONTEXTS: dict[tuple, "FleetContext"] = {}
 class FleetContext:
     """Tables of one data folder plus the derived telemetry tables, written once per
     application and read back by every job that needs them. When telemetry or components
-    change, the next job gets a new context and derives its tables anew."""
+    change, the next job gets a new context and derives its tables anew.
+
+    What jobs store for good (alerts, predictions, exports, models, progress of streams) lies below
+    ``jobs_root``, where later applications over the same data folder go on from it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, state: tuple = ()):
         self.spark = spark
@@ -26,7 +29,7 @@ class FleetContext:
         self.fleet = Fleet(spark, data_dir)
         ensure_checkpoint_dir(spark)
         self.derived = TableStore(spark, run_root(spark, data_dir, "derived", "-".join(map(str, state)) or "all"))
-        self.jobs_root = run_root(spark, data_dir, "jobs")
+        self.jobs_root = data_root(spark, data_dir, "jobs")
         self._ranges = None
         self._y_max = None
 

@@ -9,9 +9,11 @@ from ..sources.schemas import COMPONENT_PREDICTIONS, SENSOR_DATA
 from ..sources.store import hadoop_path
 from ..sources.tables import table_path
 from ..streaming.alerts import run_alert_stream
+from ..streaming.episodes import read_episodes, run_episode_stream
 from ..streaming.ingest import read_clean, run_ingest_stream
 from ..streaming.latest import run_latest_stream
 from .context import FleetContext
+from .history import FAILURE_EPISODES_SQL
 from .predictions import LATEST_PREDICTIONS_SQL
 from .telemetry import CLEAN_READINGS_SQL
 
@@ -57,6 +59,14 @@ def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean(spark, f"{root}/clean").select(*CLEAN_COLUMNS)
 
 
+def stream_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure episodes as mechanics review them, brought up to date with every batch of telemetry."""
+    ctx = FleetContext.of(spark, data_dir)
+    root = ctx.path("streams", "failure_episodes")
+    run_episode_stream(table_stream(spark, data_dir, "sensor_data", SENSOR_DATA), ctx.fleet.failure_mode_rules, root).awaitTermination()
+    return read_episodes(spark, f"{root}/episodes")
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): the final state of the deterministic streams equals a batch job.
 # ---------------------------------------------------------------------------------------
@@ -66,3 +76,5 @@ SELECT *, coalesce(prediction_type = 'failure' AND confidence > 0.9 AND NOT isna
 FROM ({LATEST_PREDICTIONS_SQL}) ORDER BY rank"""
 
 STREAM_SENSOR_INGEST_SQL = CLEAN_READINGS_SQL
+
+STREAM_FAILURE_EPISODES_SQL = FAILURE_EPISODES_SQL

@@ -231,6 +231,20 @@ class BatchLog:
                 out.append(path)
         return out
 
+    def newest_parts(self, schema: str, column: str, before: int | None = None) -> DataFrame | None:
+        """For a log whose batches write whole parts (folders ``<column>=<value>``) anew: the last
+        version of every part."""
+        newest = {}
+        for path in self.paths(before):
+            fs, folder = hadoop_path(self.spark, path)
+            names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+            newest.update({name: path for name in names if name.startswith(f"{column}=")})
+        if not newest:
+            return None
+        frames = [self.spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{n}" for n, p in newest.items() if p == path])
+                  for path in dict.fromkeys(newest.values())]
+        return reduce(DataFrame.unionByName, frames)
+
     def read(self, schema: StructType, before: int | None = None) -> DataFrame | None:
         paths = self.paths(before)
         if not paths:

@@ -42,14 +42,20 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, clean: BatchLog, quaran
 
 
 def run_ingest_stream(readings: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str,
-                      available_now: bool = True, **trigger):
+                      available_now: bool = True, then=None, **trigger):
     """Start the continuous ingest of a stream of raw readings into the clean and
-    quarantine batch logs below the given folders."""
+    quarantine batch logs below the given folders.
+
+    ``then(kept, batch_id)`` gets the readings that a batch added. It is called again if the stream
+    stopped before the batch was done, so it must write under the batch id too.
+    """
     spark = readings.sparkSession
     clean, quarantine = BatchLog(spark, clean_root), BatchLog(spark, quarantine_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, batch_id, clean, quarantine)
+        if then:
+            then(spark.read.schema(CLEAN_SCHEMA).parquet(clean.committed(batch_id)), batch_id)
 
     writer = readings.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**trigger)
