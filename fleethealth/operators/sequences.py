@@ -181,13 +181,29 @@ def training_windows(scaled: DataFrame, components: DataFrame, y_max: float,
     small, so a component owning most windows is not joined in a single task. Beyond the
     bound the planner's skew-join splitting takes over.
     """
-    labels = (components.filter(F.col("remaining_useful_life").isNotNull())
-              .select("component_id", (F.col("remaining_useful_life") / F.lit(y_max)).alias("label")))
     windows = sliding_sequences(scaled, channels, width, chunk_rows, bucket_unit)
-    return (windows.join(broadcast_if_small(labels, 1_000_000), "component_id")
+    return (windows.join(broadcast_if_small(_labels(components, y_max), 1_000_000), "component_id")
             .select("component_id", "end_time", "sequence", "label"))
 
 
+def _labels(components: DataFrame, y_max: float) -> DataFrame:
+    return (components.filter(F.col("remaining_useful_life").isNotNull())
+            .select("component_id", (F.col("remaining_useful_life") / F.lit(y_max)).alias("label")))
+
+
+def window_features(scaled: DataFrame, components: DataFrame, y_max: float, channels=CHANNELS, width: int = WINDOW_ROWS,
+                    bucket_unit: str = DEFAULT_BUCKET_UNIT) -> DataFrame:
+    """The newest step of every training window with its label, without making the windows.
+
+    A window ends at each row that has ``width - 1`` rows of its component before it, and its newest
+    step is that row.
+    """
+    ends = (index_rows(scaled, bucket_unit).filter(F.col("pos") >= width)
+            .select("component_id", F.col("event_time").alias("end_time"), F.array(*channels).alias("features")))
+    return (ends.join(broadcast_if_small(_labels(components, y_max).filter(~F.isnan("label")), 1_000_000), "component_id")
+            .select("component_id", "end_time", "features", "label"))
+
+
 def rolling_features(wide: DataFrame, channels=CHANNELS, width: int = WINDOW_ROWS,
                      chunk_rows: int = DEFAULT_CHUNK_ROWS,
                      bucket_unit: str = DEFAULT_BUCKET_UNIT) -> DataFrame:
@@ -219,11 +235,3 @@ def split_side(seed: int = SPLIT_SEED, test_share: float = 0.2) -> F.Column:
 def window_split(windows: DataFrame, seed: int = SPLIT_SEED, test_share: float = 0.2) -> DataFrame:
     """The side ('train' or 'test') of every window."""
     return windows.select("component_id", "end_time", split_side(seed, test_share).alias("split"))
-
-
-def last_step_features(windows: DataFrame) -> DataFrame:
-    """The newest step of each window as its feature array, for windows with a label."""
-    label = F.col("label")
-    return (windows.filter(label.isNotNull() & ~F.isnan(label))
-            .select("component_id", "end_time", F.element_at("sequence", -1).alias("features"),
-                    "label"))

@@ -64,16 +64,16 @@ class FleetContext:
         """Readings that passed every rule."""
         return self.readings().filter(F.col("outcome") == "kept").select(*tel.CLEAN_COLUMNS)
 
-    def wide(self) -> DataFrame:
+    def wide(self, part=None, name: str = "wide_telemetry") -> DataFrame:
         """The gap-filled wide table, written once and then read back. One exchange by component
-        and bucket serves both the pivot and the fill."""
-        if not self.derived.exists("wide_telemetry"):
-            kept = (self.readings().filter(F.col("outcome") == "kept")
+        and bucket serves both the pivot and the fill. ``part`` limits it to some readings, under a
+        ``name`` of its own."""
+        if not self.derived.exists(name):
+            kept = (self.readings().filter(F.col("outcome") == "kept").filter(F.lit(True) if part is None else part)
                     .select("component_id", "time_bucket", "event_time", "parameter", "value")
                     .repartition("component_id", "time_bucket"))
-            self.derived.replace("wide_telemetry", seq.wide_telemetry(kept).select(
-                "component_id", "event_time", "time_bucket", *CHANNELS))
-        return self.derived.read("wide_telemetry")
+            self.derived.replace(name, seq.wide_telemetry(kept).select("component_id", "event_time", "time_bucket", *CHANNELS))
+        return self.derived.read(name)
 
     def ranges(self) -> dict[str, tuple[float, float]]:
         if self._ranges is None:
@@ -99,6 +99,12 @@ class FleetContext:
             self.derived.replace("training_windows", win)
         return self.derived.read("training_windows")
 
+    def features(self) -> DataFrame:
+        """The newest step of every labelled window, which is all that forests learn from, written once."""
+        if not self.derived.exists("window_features"):
+            self.derived.replace("window_features", seq.window_features(self.scaled(), self.fleet.components, self.y_max()))
+        return self.derived.read("window_features")
+
     def split_windows(self) -> DataFrame:
         w = self.windows()
         return w.withColumn("split", seq.split_side())

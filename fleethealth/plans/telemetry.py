@@ -110,7 +110,7 @@ def window_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest step of each labelled window as the forest's feature vector."""
-    return seq.last_step_features(FleetContext.of(spark, data_dir).windows())
+    return FleetContext.of(spark, data_dir).features()
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

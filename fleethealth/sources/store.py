@@ -36,8 +36,10 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, bool]]:
-    """(number, committed) of the child folders ``<prefix><number>`` of ``path``."""
+def _numbered(spark: SparkSession, path: str, prefix: str, last_part: str = "") -> list[tuple[int, bool]]:
+    """(number, committed) of the child folders ``<prefix><number>`` of ``path``.
+
+    A folder that several jobs write parts of is committed when its ``last_part`` is."""
     fs, folder = hadoop_path(spark, path)
     if not fs.exists(folder):
         return []
@@ -46,7 +48,7 @@ def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, bo
         child = status.getPath()
         label = child.getName()
         if status.isDirectory() and label.startswith(prefix) and label[len(prefix):].isdigit():
-            out.append((int(label[len(prefix):]), bool(fs.exists(child.suffix("/_SUCCESS")))))
+            out.append((int(label[len(prefix):]), bool(fs.exists(child.suffix(f"/{last_part}/_SUCCESS" if last_part else "/_SUCCESS")))))
     return sorted(out)
 
 
@@ -56,9 +58,9 @@ def next_version_path(spark: SparkSession, folder: str) -> str:
     return f"{folder.rstrip('/')}/{_VERSION}{max(taken, default=0) + 1:08d}"
 
 
-def latest_version_path(spark: SparkSession, folder: str) -> str:
+def latest_version_path(spark: SparkSession, folder: str, last_part: str = "") -> str:
     """The newest committed ``<folder>/v=<n>``."""
-    committed = [n for n, ok in _numbered(spark, folder, _VERSION) if ok]
+    committed = [n for n, ok in _numbered(spark, folder, _VERSION, last_part) if ok]
     if not committed:
         raise FileNotFoundError(f"no committed version in {folder}")
     return f"{folder.rstrip('/')}/{_VERSION}{committed[-1]:08d}"

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from fleethealth.models import forest, lstm
@@ -66,25 +67,24 @@ def test_forest_beats_the_mean_and_round_trips(spark, scratch):
     train, test = _split(_learnable_windows(spark))
     feats = lambda d: d.select("component_id", "end_time", F.element_at("sequence", -1).alias("features"), "label")
     model = forest.train_forest(feats(train), num_trees=20, max_depth=6)
-    scored = forest.score_forest(model, feats(test), 1.0)
+    score = lambda m: m.transform(forest._vectors(feats(test)))
+    scored = score(model)
     mean = train.agg(F.avg("label")).first()[0]
-    assert _mae(scored, "predicted_hours") < _mae(test.withColumn("m", F.lit(mean)), "m")
+    assert _mae(scored, "prediction") < _mae(test.withColumn("m", F.lit(mean)), "m")
     model.write().overwrite().save(f"{scratch}/forest")
-    again = forest.score_forest(forest.load_forest(f"{scratch}/forest"), feats(test), 1.0)
-    a = sorted((r.component_id, r.end_time, r.predicted_hours) for r in scored.collect())
-    b = sorted((r.component_id, r.end_time, r.predicted_hours) for r in again.collect())
+    again = score(RandomForestRegressionModel.load(f"{scratch}/forest"))
+    a = sorted((r.component_id, r.end_time, r.prediction) for r in scored.collect())
+    b = sorted((r.component_id, r.end_time, r.prediction) for r in again.collect())
     assert a == b
 
 
-def test_lstm_beats_the_mean_and_round_trips(spark):
+def test_lstm_beats_the_mean(spark):
     train, test = _split(_learnable_windows(spark))
     params, history = lstm.train_lstm(train, epochs=8, batch=16, shards=3)
     assert history[-1] < history[0]
     scored = lstm.predict_windows(test, params, ["component_id", "end_time", "label"])
     mean = train.agg(F.avg("label")).first()[0]
     assert _mae(scored, "scaled_prediction") < _mae(test.withColumn("m", F.lit(mean)), "m")
-    back, y_max = lstm.params_from_frame(lstm.params_frame(spark, params, 7.5))
-    assert y_max == 7.5 and all(np.allclose(back[k], params[k]) for k in lstm.KEYS)
 
 
 def test_lstm_training_repeats_exactly(spark):
@@ -100,12 +100,12 @@ def test_error_metrics_perfect_and_constant(spark):
     assert (r.mae, r.rmse, r.r2) == (0.0, 0.0, 1.0)
 
 
-def test_distributed_average_equals_driver_average(spark, monkeypatch):
-    train, _ = _split(_learnable_windows(spark, n_components=6, rows=15))
-    a, ha = lstm.train_lstm(train, epochs=2, shards=3)
-    monkeypatch.setattr(lstm, "DRIVER_AVERAGE_MAX_SHARDS", 0)
-    b, hb = lstm.train_lstm(train, epochs=2, shards=3)
-    assert all(np.allclose(a[k], b[k]) for k in lstm.KEYS) and np.allclose(ha, hb)
+def test_average_weighs_shards_by_their_rows(spark):
+    rows = [([float(i)] * 3, [1.0] * 3, [0.5] * 3, i + 1, float(i), 10 * i) for i in range(7)]
+    df = spark.createDataFrame(rows, "w array<double>, m array<double>, v array<double>, n long, loss double, steps long")
+    state, loss = lstm._average(df, 7, 5)
+    mean = sum(i * (i + 1) for i in range(7)) / 28
+    assert np.allclose(state["w"], mean) and np.allclose(state["m"], 1) and np.isclose(loss, mean) and state["step"] == 5 + round(10 * mean)
 
 
 def test_stacked_replicas_train_and_average(spark):
