@@ -121,14 +121,29 @@ def component_risk_report(components: DataFrame, risk: DataFrame, latest: DataFr
     m = models.select("model_id", "model_name", "version", "model_type")
     lp = (latest.select("component_id", "model_id", F.col("predicted_value").alias("latest_rul"),
                         F.col("confidence").alias("latest_confidence"))
-          .join(m, "model_id", "left")
-          .withColumn("model_label", model_label()))
+          .join(m, "model_id", "left"))
     return (components.select("component_id", component_label().alias("label"))
             .join(risk, "component_id", "left").join(lp, "component_id", "left")
             .join(max_rpn_per_component(ratings), "component_id", "left")
             .select("component_id", "label", "risk", "decided_by",
                     F.coalesce("open_alerts", F.lit(0)).cast("long").alias("open_alerts"),
-                    "latest_rul", "latest_confidence", "model_label", "max_rpn"))
+                    "latest_rul", "latest_confidence", model_label().alias("model_label"), "max_rpn"))
+
+
+def alert_cube(alerts: DataFrame, components: DataFrame) -> DataFrame:
+    """Alerts by component type, severity class and month, at every level of detail in one pass.
+
+    ``all_types``, ``all_severities`` and ``all_months`` tell totals over an attribute from rows where
+    it is NULL. Alerts are first counted per component, so that only these counts are multiplied.
+    """
+    levels = {"component_type": "all_types", "severity_class": "all_severities", "month": "all_months"}
+    counted = (alerts.groupBy("component_id", severity_class().alias("severity_class"), F.trunc("generated_time", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("resolved") == 0).alias("open_alerts"))
+               .join(components.select("component_id", F.col("type").alias("component_type")), "component_id", "left"))
+    return (counted.cube(*levels).agg(
+                *[(F.grouping(c) == 1).alias(flag) for c, flag in levels.items()],
+                F.sum("alerts").alias("alerts"), F.sum("open_alerts").alias("open_alerts"), F.count_distinct("component_id").alias("components"))
+            .select(*levels, *levels.values(), "alerts", "open_alerts", "components"))
 
 
 def component_directory(components: DataFrame, tail: str = "All", ctype: str = "All") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import parse_event_date
 from ..operators import quality, reports, risk
 from ..operators.storage import resolve_stale_alerts, seed_tables
+from ..operators import reports as rep
 from ..operators.reports import alert_burden
 from ..sources.schemas import ALERTS, FLEET_TABLES
 from ..sources.tables import read_view
@@ -117,6 +118,12 @@ def alert_burden_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_burden(f.alerts, f.components, f.aircraft)
 
 
+def alert_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert counts for fleet reviews, from single types, severities and months up to the whole fleet."""
+    f = _f(spark, data_dir)
+    return rep.alert_cube(f.alerts, f.components)
+
+
 def stale_alert_resolution(spark: SparkSession, data_dir: str,
                            cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
     """Resolve open alerts older than ``cutoff``; the new alert table and a change count."""
@@ -148,6 +155,12 @@ SELECT alert_id, severity, CASE WHEN lower(severity) = 'critical' THEN 'Critical
   WHEN lower(severity) = 'warning' THEN 'Warning' ELSE 'Advisory' END AS severity_class
 FROM alerts"""
 
+ALERT_CUBE_SQL = f"""WITH a AS (SELECT a.*, s.severity_class, c.type AS component_type, date_trunc('month', a.generated_time)::DATE AS month
+  FROM alerts a JOIN ({ALERT_SEVERITY_CLASS_SQL}) s USING (alert_id) LEFT JOIN components c ON c.component_id = a.component_id)
+SELECT component_type, severity_class, month, grouping(component_type) = 1 AS all_types, grouping(severity_class) = 1 AS all_severities,
+  grouping(month) = 1 AS all_months, count(*) AS alerts, count(*) FILTER (resolved = 0) AS open_alerts, count(DISTINCT component_id) AS components
+FROM a GROUP BY CUBE (component_type, severity_class, month)"""
+
 MODEL_LABEL_SQL_EXPR = """CASE WHEN coalesce(trim(m.model_name), '') = '' THEN 'Model: —'
   ELSE trim(m.model_name)
        || CASE WHEN coalesce(trim(m.version), '') <> '' THEN ' v' || trim(m.version) ELSE '' END
@@ -221,7 +234,7 @@ COMPONENT_RISK_REPORT_SQL = f"""WITH {COMPONENT_RISK_CTE},
 mr AS (SELECT component_id, max(severity * occurrence * detection) AS max_rpn FROM fmea_ratings GROUP BY component_id)
 SELECT c.component_id, {COMPONENT_LABEL_SQL_EXPR} AS label, r.risk, r.decided_by, r.open_alerts,
   l.predicted_value AS latest_rul, l.confidence AS latest_confidence,
-  CASE WHEN l.prediction_id IS NOT NULL THEN {MODEL_LABEL_SQL_EXPR} END AS model_label, mr.max_rpn
+  {MODEL_LABEL_SQL_EXPR} AS model_label, mr.max_rpn
 FROM components c JOIN risk r USING (component_id) LEFT JOIN latest l USING (component_id)
 LEFT JOIN predictive_models m ON m.model_id = l.model_id LEFT JOIN mr USING (component_id)"""
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.telemetry import CLEAN_COLUMNS
-from ..sources.schemas import COMPONENT_PREDICTIONS, SENSOR_DATA
+from ..sources.schemas import COMPONENT_PREDICTIONS, MAINTENANCE_LOGS, SENSOR_DATA
 from ..sources.store import hadoop_path
 from ..sources.tables import table_path
 from ..streaming.alerts import run_alert_stream
 from ..streaming.episodes import read_episodes, run_episode_stream
 from ..streaming.ingest import read_clean, run_ingest_stream
 from ..streaming.latest import run_latest_stream
+from ..streaming.outcomes import read_outcomes, run_outcome_stream
 from .context import FleetContext
 from .history import FAILURE_EPISODES_SQL
 from .predictions import LATEST_PREDICTIONS_SQL
-from .telemetry import CLEAN_READINGS_SQL
+from .telemetry import CLEAN_READINGS_SQL, MAINTENANCE_LOG_INGEST_SQL
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -67,6 +68,14 @@ def stream_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_episodes(spark, f"{root}/episodes")
 
 
+def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure predictions that came true, each reported as soon as prediction and repair are both known."""
+    root = FleetContext.of(spark, data_dir).path("streams", "prediction_outcomes")
+    run_outcome_stream(table_stream(spark, data_dir, "component_predictions", COMPONENT_PREDICTIONS),
+                       table_stream(spark, data_dir, "maintenance_logs", MAINTENANCE_LOGS), root).awaitTermination()
+    return read_outcomes(spark, root)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): the final state of the deterministic streams equals a batch job.
 # ---------------------------------------------------------------------------------------
@@ -77,4 +86,13 @@ FROM ({LATEST_PREDICTIONS_SQL}) ORDER BY rank"""
 
 STREAM_SENSOR_INGEST_SQL = CLEAN_READINGS_SQL
 
+STREAM_PREDICTION_OUTCOMES_SQL = rf"""WITH
+f AS (SELECT DISTINCT component_id, event_date FROM ({MAINTENANCE_LOG_INGEST_SQL})
+  WHERE component_id IS NOT NULL AND event_date IS NOT NULL AND lower(trim(event_type)) IN ('repair', 'replacement'))
+SELECT prediction_id, model_id, component_id, prediction_time, event_date AS failure_date,
+  (event_date - prediction_time::DATE)::INTEGER AS days
+FROM component_predictions p JOIN f USING (component_id)
+WHERE prediction_type = 'failure' AND prediction_time IS NOT NULL AND regexp_full_match(time_horizon, '[0-9]+h')
+  AND event_date BETWEEN prediction_time::DATE AND (prediction_time + to_hours(replace(time_horizon, 'h', '')::BIGINT))::DATE"""
+
 STREAM_FAILURE_EPISODES_SQL = FAILURE_EPISODES_SQL

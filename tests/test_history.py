@@ -65,6 +65,31 @@ def test_old_readings_become_summaries_once(spark, scratch):
     assert [r["sensor_id"] for r in store.read("readings").collect()] == [3]
 
 
+def test_reach_is_close_for_any_span(spark):
+    """Estimates from merged daily sketches against exact counts."""
+    rows = [(i, i % 700, "rpm", 1.0, dt.datetime(2026, 1, 1) + dt.timedelta(i % 97)) for i in range(9000)] + [(9001, 1, "cht", 1e6, ts("2026-01-01 00:00:00"))]
+    days = history.flagged_days(spark.createDataFrame(rows, CLEAN))
+    got = history.flagged_reach(days).collect()
+    assert len(got) == 97 * 4 and {r["parameter"] for r in got} == {"rpm"}
+    for r in got:
+        last = (r["day"] - dt.date(2026, 1, 1)).days
+        inside = [i for i in range(9000) if last - r["span"] < i % 97 <= last]
+        exact = len({i % 700 for i in inside})
+        assert r["flagged_readings"] == len(inside) and abs(r["components"] - exact) <= max(2, 0.08 * exact)
+
+
+def test_episodes_that_touch_are_concurrent(spark):
+    episode = lambda c, mode, start, end: (c, mode, ts(f"2026-01-{start}:00"), ts(f"2026-01-{end}:00"))
+    rows = [episode(1, "Leak", "01 10:00", "03 10:00"), episode(1, "Wear", "03 10:00", "03 11:00"), episode(2, "Leak", "02 00:00", "02 01:00"),
+            episode(3, "Leak", "02 00:00", "02 01:00"), episode(2, "Leak", "03 10:01", "03 10:30"), episode(9, "Leak", "02 00:00", "02 01:00")]
+    tails = spark.createDataFrame([(1, "N1"), (2, "N1"), (3, "n1"), (9, None)], "component_id long, tail_number string")
+    episodes = spark.createDataFrame(rows, "component_id long, failure_mode string, start_time timestamp_ntz, end_time timestamp_ntz")
+    pairs = history.concurrent_episodes(episodes, tails)
+    got = sorted((r["component_a"], r["mode_a"], r["component_b"], r["mode_b"], r["overlap_start"].day, r["overlap_end"].hour) for r in pairs.collect())
+    assert got == [(1, "Leak", 1, "Wear", 3, 10), (1, "Leak", 2, "Leak", 2, 1), (1, "Wear", 2, "Leak", 3, 10)]
+    assert "CartesianProduct" not in pairs._jdf.queryExecution().toString() and "NestedLoop" not in pairs._jdf.queryExecution().toString()
+
+
 def test_cross_validation_keeps_components_apart(spark):
     rows = learning.rul_cross_validation(spark, data_dir("sf0.001")).collect()
     assert rows and len({r["component_id"] for r in rows}) == len(rows) and all(1 <= r["fold"] <= 5 and r["windows"] > 0 for r in rows)

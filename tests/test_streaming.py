@@ -5,16 +5,22 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from fleethealth.functions.exprs import parse_event_date
+from fleethealth.operators import history
 from fleethealth.operators import predictions as pred
 from fleethealth.operators import telemetry as tel
+from fleethealth.sources import schemas
 from fleethealth.sources.schemas import COMPONENT_PREDICTIONS, SENSOR_DATA
 from fleethealth.sources.store import BatchLog, TableStore
 from fleethealth.sources.tables import table_path
 from fleethealth.streaming.alerts import run_alert_stream
+from fleethealth.streaming.episodes import read_episodes, run_episode_stream, update_episodes
 from fleethealth.streaming.ingest import read_clean, run_ingest_stream
 from fleethealth.streaming.latest import merge_top, run_latest_stream
+from fleethealth.streaming.outcomes import match_outcomes, read_outcomes, run_outcome_stream
 
 from .compare import data_dir
+from .rows import frame, readings, ts
 
 
 def _feed(table: str, key: str, folder: str, parts: int):
@@ -100,3 +106,45 @@ def test_latest_stream_equals_batch_top_and_replays_cleanly(spark, scratch):
     # Replaying a batch whose rows are already kept leaves the set unchanged.
     again = merge_top(got_df, got_df.drop("rank", "is_critical"), 100).orderBy("rank")
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in got_df.collect()]
+
+
+def test_episode_stream_joins_late_readings(spark, scratch):
+    """Readings come in no order over several batches and a restart; old months stay untouched unless late ones come."""
+    channel, at = "rpm", lambda day, hour, minute=0: f"2026-{day} {hour:02d}:{minute:02d}:00"
+    times = [at("01-31", 23, 30), at("02-01", 0, 15), at("03-05", 10), at("03-05", 12), at("03-05", 11), at("01-31", 22, 45), "2031-01-01 00:00:00", at("03-05", 11)]
+    rules = frame(spark, schemas.FAILURE_MODE_RULES, [{"rule_id": 1, "failure_mode": "Wear", "sensor_parameter": channel, "threshold_value": 5.0, "operator": "<"}])
+    live = f"{scratch}/live"
+    for n, text in enumerate(times):
+        batch = readings(spark, [{"sensor_id": n, "component_id": 1, "parameter": channel, "value": 1.0, "timestamp": text}])
+        batch.coalesce(1).write.mode("append").parquet(live)
+        if n in (2, 3, 7):
+            run_episode_stream(_stream(spark, SENSOR_DATA, live), rules, f"{scratch}/state").awaitTermination()
+    got = sorted((r["start_time"].isoformat(" "), r["end_time"].isoformat(" "), r["readings"]) for r in read_episodes(spark, f"{scratch}/state/episodes").collect())
+    assert got == [(at("01-31", 22, 45), at("02-01", 0, 15), 3), (at("03-05", 10), at("03-05", 12), 3), ("2031-01-01 00:00:00", "2031-01-01 00:00:00", 1)]
+    log = BatchLog(spark, f"{scratch}/more")
+    match = lambda i, time: spark.createDataFrame([(1, "Wear", ts(time), i, channel)], "component_id long, failure_mode string, event_time timestamp_ntz, sensor_id long, parameter string")
+    for n in range(1, 10):
+        assert [m.month for m in update_episodes(match(n, f"2026-{n:02d}-02 00:00:00"), n, log)] == [n]
+    written = os.listdir(log.committed(9))
+    assert [name for name in written if name.startswith("month=")] == ["month=2026-09-01"]  # nothing older is carried along
+
+
+def test_outcome_stream_in_any_order(spark, scratch):
+    """Claims before and after their repairs, in many batches, give the matches of one batch."""
+    folder = data_dir("odd")
+    made = _feed("component_predictions", "prediction_id", f"{scratch}/staged_p", 4)
+    logs = _feed("maintenance_logs", "log_id", f"{scratch}/staged_l", 3)
+    live = [f"{scratch}/p", f"{scratch}/l"]
+    for path in live:
+        os.makedirs(path)
+    run = lambda: run_outcome_stream(_stream(spark, COMPONENT_PREDICTIONS, live[0]), _stream(spark, schemas.MAINTENANCE_LOGS, live[1]), f"{scratch}/o").awaitTermination()
+    for p, l in ((made[2:], []), ([], logs[1:]), (made[:2], logs[:1])):
+        _arrive(p, live[0])
+        _arrive(l, live[1])
+        run()
+    run()
+    got = read_outcomes(spark, f"{scratch}/o")
+    dated = spark.read.schema(schemas.MAINTENANCE_LOGS).parquet(table_path(folder, "maintenance_logs")).withColumn("event_date", parse_event_date("event_date"))
+    claims = history.failure_claims(spark.read.schema(COMPONENT_PREDICTIONS).parquet(table_path(folder, "component_predictions")))
+    want = match_outcomes(claims, history.component_failures(dated))
+    assert want.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
