@@ -13,11 +13,14 @@ and files of failed tasks never show:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +34,7 @@ from tokenizers import Tokenizer
 from ..session import shared_dir
 from .common import materialize, read_documents, text_slices, texts_of
 
+_LETTERS_AND_SIGNS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")  # any sign but the apostrophe
 STRIDE = 512
 MIN_BITS = 16
 _BLOCKS = ("shard int, first_token long, tokens long, doc_ids array<long>, n_tokens array<int>, "
@@ -54,14 +58,32 @@ class WordEncoder(dict):
         self.by_word = ids(" ab,\n\tcd  e") == ids("ab,") + ids("cd") + ids("e") and not any(s.split()[1:] for s in self.special)
         self.folds_case = ids("ABC Def") == ids("abc def")
         self.mark = ids("\0") if self.by_word else []
+        self.letters, self.closes = self._letter_words(json.loads(spec))
         self._reset()
 
+    def _letter_words(self, spec: dict) -> tuple[Tokenizer | None, np.ndarray]:
+        """The same vocabulary for words of a-z alone, without the steps that leave these as they are.
+
+        Such words need no mark between them if the vocabulary tells the last token of a word.
+        """
+        suffix = spec["model"].get("end_of_word_suffix")
+        closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if not (self.by_word and suffix):
+            return None, closes
+        closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        letters = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+        ids = lambda tokenizer, text: tokenizer.encode(text, add_special_tokens=False).ids
+        sample = "a the abcxyz qqqzzz unbelievably"
+        apart = all(ids(self.tokenizer, f"abc{s}") == ids(letters, "abc") + ids(self.tokenizer, s) for s in (",", "...", '!"', "-", "_", "#&"))
+        return (letters if apart and ids(letters, sample) == ids(self.tokenizer, sample) else None), closes
+
     def _reset(self) -> None:
         self.clear()
         self.fresh: list[bytes] = []
         self[None] = 0
         self.ids = np.array([self.end_id], np.uint32)
         self.start, self.size = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.kept, self.used = [], 1  # ids not yet joined to the others, and the number of all
 
     def __missing__(self, word: bytes) -> int:
         self.fresh.append(word)
@@ -69,27 +91,56 @@ class WordEncoder(dict):
         return number
 
     def _learn(self) -> None:
-        """Encode the new words, many in one text, told apart by a mark between them."""
-        parts = []
-        for i in range(0, len(self.fresh), 1000):
-            words = [w.decode() for w in self.fresh[i:i + 1000]]
-            ids = np.array(self.tokenizer.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else ()
-            if len(cuts) == len(words) - 1:
-                parts += [p[1:] if k else p for k, p in enumerate(np.split(ids, cuts))]
-            else:  # a word holds the mark itself
-                parts += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, parts), np.int64, len(parts))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, *parts])
+        """Encode the new words. Letters with signs after them are put together from both parts."""
+        first, letters, others, joined, parts = len(self.size), [], [], [], []
+        for number, word in enumerate(self.fresh, first):  # grows as parts are looked up
+            match = _LETTERS_AND_SIGNS.fullmatch(word) if self.letters else None
+            if match and match[2]:
+                joined.append(number)
+                parts += [self[match[1]], self[match[2]]]
+            else:
+                (letters if match else others).append(number)
+        more = np.zeros(len(self.fresh), np.int64)
+        self.start, self.size = np.concatenate([self.start, more]), np.concatenate([self.size, more])
+        for numbers, encode in ((letters, self._encode_letters), (others, self._encode_marked)):
+            for i in range(0, len(numbers), 1000):
+                some = numbers[i:i + 1000]
+                self._keep(some, *encode([self.fresh[n - first].decode() for n in some]))
+        self._keep(joined, self._ids_at(np.array(parts, np.int64)), self.size[parts].reshape(-1, 2).sum(1))
         self.fresh = []
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, followed by the end id."""
+    def _keep(self, numbers: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.start[numbers] = self.used + np.cumsum(sizes) - sizes
+        self.size[numbers] = sizes
+        self.kept.append(ids)
+        self.used += len(ids)
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+
+    def _encode_marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words in one text, told apart by a mark between them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else ()
+        if len(marks) == len(words) - 1:
+            return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        parts = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]  # a word holds the mark
+        return np.fromiter(chain.from_iterable(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts))
+
+    def _ids_at(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of known words end to end."""
+        if self.kept:
+            self.ids, self.kept = np.concatenate([self.ids, *self.kept]), []
+        size = self.size[numbers]
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(self.start[numbers] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, each followed by the end id, and how many each text has."""
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-            return [np.array(e.ids + [self.end_id], np.uint32) for e in found]
+            parts = [e.ids + [self.end_id] for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts))
         if len(self) > self.most_words:
             self._reset()
         words, last = [], []
@@ -102,10 +153,7 @@ class WordEncoder(dict):
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.fresh:
             self._learn()
-        size = self.size[at]
-        ends = np.cumsum(size)
-        ids = self.ids[np.repeat(self.start[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-        return np.split(ids, ends[last])[:-1]
+        return self._ids_at(at), np.diff(np.cumsum(self.size[at])[last], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -124,19 +172,22 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches):
         encoder = word_encoder(spec.value, end_id)
         for batch in text_slices(batches):
-            found = encoder.encode(texts_of(batch))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, found), pa.int64()),
-                 pa.array([ids.astype("<u4" if wide else "<u2").tobytes() for ids in found], pa.binary())],
-                ["doc_id", "n_tokens", "ids"])
+            ids, sizes = encoder.encode(texts_of(batch))
+            data = ids.astype("<u4" if wide else "<u2")
+            cuts = np.concatenate([[0], np.cumsum(sizes) * data.itemsize])
+            raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), raw.cast(pa.binary())], ["doc_id", "n_tokens", "ids"])
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return kept.mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
-def _ids_of(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Width follows from the data: every document has an end id, so no value is empty."""
-    pairs = zip(batch.column("ids").to_pylist(), batch.column("n_tokens").to_pylist())
-    return [np.frombuffer(raw, "<u2" if len(raw) == 2 * n else "<u4") for raw, n in pairs]
+def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch and the number of each document's, which tells the width of an id."""
+    sizes = batch.column("n_tokens").to_numpy()
+    raw = batch.column("ids").cast(pa.large_binary())
+    cuts = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
+    data = np.frombuffer(raw.buffers()[2], np.uint8)[cuts[0]:cuts[-1]]
+    return data.view("<u2" if len(data) == 2 * sizes.sum() else "<u4"), sizes
 
 
 def count_ids(encoded: DataFrame) -> dict[int, int]:
@@ -144,7 +195,7 @@ def count_ids(encoded: DataFrame) -> dict[int, int]:
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in text_slices(batches, "ids"):
-            found = np.bincount(np.concatenate(_ids_of(batch)))
+            found = np.bincount(_ids_of(batch)[0])
             total, found = (found, total) if len(found) > len(total) else (total, found)
             total[:len(found)] += found
         used = np.flatnonzero(total)
@@ -203,10 +254,8 @@ class Code(NamedTuple):
         return np.pad(np.repeat(self.tokens, span), pad).astype(np.uint32), np.pad(np.repeat(self.lengths, span), pad).astype(np.uint8)
 
 
-def pack(documents: list[np.ndarray], code: np.ndarray, length: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
+def pack(ids: np.ndarray, sizes: np.ndarray, code: np.ndarray, length: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
     """The bits of every document and the bit offset of each ``STRIDE``-th token."""
-    sizes = np.fromiter(map(len, documents), np.int64, len(documents))
-    ids = np.concatenate(documents)
     bits = length[ids]
     ends = np.cumsum(bits)
     first = np.cumsum(sizes) - sizes
@@ -269,7 +318,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         (own, bounds) = shared.value
         tables = own.writing()
         for batch in text_slices(batches, "ids"):
-            found = pack(_ids_of(batch), *tables)
+            found = pack(*_ids_of(batch), *tables)
             shard = np.searchsorted(bounds, pc.fill_null(batch.column("doc_id"), -1 << 63).to_numpy(), "left")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard, pa.int32()), batch.column("doc_id"), batch.column("n_tokens"),
