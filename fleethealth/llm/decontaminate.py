@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -32,29 +33,42 @@ class ItemIndex:
     lies whole inside a window at most four times its size. An item with 0.8 of its shingles in
     such a window has a Jaccard similarity of 0.19 or more with it, and at least one of 64 minima
     agrees with a probability above 0.999998.
+
+    Minima are kept in sorted arrays, about 0.8 KB an item, and items as texts.
     """
 
     def __init__(self, items: list[tuple[int, bytes]], size: int):
-        self.size = size
-        self.items = [(item, shingles(text, size)) for item, text in items]
-        hashes, owner = shingle_hashes(split_words([text for _, text in items]), size)
-        self.tables: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
-        minima = [np.zeros(0, np.uint64)]
-        bounds = np.searchsorted(owner, np.arange(len(items) + 1))
-        for i in range(len(items)):
-            own = np.unique(hashes[bounds[i]:bounds[i + 1]])
-            if len(own):
-                ranked = mix(own[:, None] * _SALTS)
-                least = ranked.argmin(0)
-                minima.append(own[least])
-                table = self.tables[1 << int(len(own) - 1).bit_length()]
-                for k, value in enumerate(ranked[least, np.arange(len(_SALTS))].tolist()):
-                    table[k, value].append(i)
-        self.tables = {u: dict(t) for u, t in self.tables.items()}
-        self.minima = np.unique(np.concatenate(minima))
+        self.items, self.size = items, size
+        parts = [self._signatures(i, [text for _, text in items[i:i + 2000]]) for i in range(0, len(items), 2000)]
+        owner, partition, signatures, minima = (np.concatenate(p, axis=-1) for p in zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 4
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for u in np.unique(partition).tolist():
+            members = np.flatnonzero(partition == u)
+            values = signatures[:, members].ravel()
+            order = np.argsort(values)
+            self.tables[u] = values[order], np.tile(owner[members], len(_SALTS))[order]
+        self.minima = np.unique(minima)
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[(self.minima >> np.uint64(44)).astype(np.int64)] = True
 
+    def _signatures(self, start: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number, size partition and 64 minima of each item that has words, and the shingles behind the minima."""
+        hashes, owner = shingle_hashes(split_words(texts), self.size)
+        order = np.lexsort([hashes, owner])
+        hashes, owner = hashes[order], owner[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        hashes, owner = hashes[new], owner[new]
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        counts = np.diff(first, append=len(owner))
+        signatures, minima = np.zeros((len(_SALTS), len(first)), np.uint64), [np.zeros(0, np.uint64)]
+        for k, salt in enumerate(_SALTS if len(first) else ()):
+            ranked = mix(hashes * salt)
+            signatures[k] = np.minimum.reduceat(ranked, first)
+            minima.append(hashes[ranked == np.repeat(signatures[k], counts)])
+        partition = np.array([1 << int(n - 1).bit_length() for n in counts.tolist()], np.int64)
+        return (start + owner[first]).astype(np.int32), partition, signatures, np.unique(np.concatenate(minima))
+
     def candidates(self, hashes: np.ndarray, owner: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of text and item with an equal minimum in some window of the item's size.
 
@@ -68,7 +82,7 @@ class ItemIndex:
         first = np.searchsorted(owner, owner[hits])
         last = np.searchsorted(owner, owner[hits], "right")
         found = set()
-        for u, table in self.tables.items():
+        for u, (stored, items) in self.tables.items():
             step = (hits - first) // u
             start = np.concatenate([first + step * u, first + np.maximum(step - 1, 0) * u])
             stop = np.minimum(start + 2 * u, np.concatenate([last, last]))
@@ -76,11 +90,12 @@ class ItemIndex:
             for block in np.array_split(windows, -(-len(windows) * 2 * u // 500_000)):
                 cells = np.minimum(block[:, :1] + np.arange(2 * u), block[:, 1:] - 1)
                 values = hashes[cells]
-                for k, salt in enumerate(_SALTS):
+                for salt in _SALTS:
                     least = mix(values * salt).min(1)
-                    for text, value in zip(owner[block[:, 0]].tolist(), least.tolist()):
-                        for item in table.get((k, value), ()):
-                            found.add((text, item))
+                    low, high = np.searchsorted(stored, least), np.searchsorted(stored, least, "right")
+                    for i in np.flatnonzero(high > low).tolist():
+                        text = int(owner[block[i, 0]])
+                        found.update((text, item) for item in items[low[i]:high[i]].tolist())
         return found
 
     def matches(self, texts: list[bytes], threshold: float) -> list[tuple[int, int, float]]:
@@ -91,7 +106,8 @@ class ItemIndex:
         out = []
         for text, candidates in sorted(by_text.items()):
             there = shingles(texts[text], self.size)
-            for item_id, own in (self.items[i] for i in sorted(candidates)):
+            for item_id, text_of_item in (self.items[i] for i in sorted(candidates)):
+                own = shingles(text_of_item, self.size)
                 share = len(own & there) / len(own)
                 if share >= threshold:
                     out.append((text, item_id, share))
@@ -116,14 +132,25 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"].encode()) for r in rows])
+        index = docs.sparkSession.sparkContext.broadcast((uuid4().hex, [(r["item_id"], r["text"].encode()) for r in rows]))
         found.append(docs.mapInArrow(_search(index, shingle_words, threshold), "doc_id long, item_id long, containment double"))
     return reduce(DataFrame.union, found)
 
 
+_INDEX: dict[tuple[str, int], ItemIndex] = {}
+
+
+def worker_index(name: str, items: list[tuple[int, bytes]], size: int) -> ItemIndex:
+    """The index of one block, built once for all tasks that a Python worker runs in a row."""
+    if (name, size) not in _INDEX:
+        _INDEX.clear()
+        _INDEX[name, size] = ItemIndex(items, size)
+    return _INDEX[name, size]
+
+
 def _search(items, shingle_words: int, threshold: float):
     def run(batches):
-        index = ItemIndex(items.value, shingle_words)
+        index = worker_index(*items.value, shingle_words)
         for batch in text_slices(batches):
             found = index.matches(texts_of(batch), threshold)
             rows = pa.array([f[0] for f in found], pa.int64())
