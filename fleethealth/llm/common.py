@@ -32,6 +32,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores before them as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while taken & {n.lower() for n in names}:
+        names = tuple(f"_{n}" for n in names)
+    return list(names)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds at most ``max_bytes`` of text, or one row."""

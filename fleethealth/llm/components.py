@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate: each links a node's neighbours to the smallest
     of them, first the larger ones, then the smaller ones. Both need only a minimum per node
-    and a join, so a node with millions of links is spread over tasks. The links shrink to
+    and a join. The minima are written first: Spark splits the links of one node over tasks only if
+    nothing else is left to do on either side of the join. The links shrink to
     stars in about log(n) rounds; every round is written to the shared folder.
     """
     edges = materialize(links.where("a <> b").select(
@@ -35,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _relink(around: DataFrame, moved: DataFrame, keep_node: bool = False) -> DataFrame:
     """Link the ``v`` of each row in ``moved`` to the smallest node next to its ``u``."""
-    least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = materialize(around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "smallest-neighbours")
     out = moved.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     if keep_node:
         out = out.union(least.select("u", F.col("m").alias("v")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import materialize, read_documents, text_slices, texts_of
+from .common import materialize, read_documents, text_slices, texts_of, unused_names
 from .words import word_counts
 
 MOST_COPIES = 3
@@ -141,9 +141,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id``, or have none, are each taken as often as the one taken most.
     """
-    plan = mixing_plan(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    key, copies, copy = unused_names(docs, "taken_id", "taken_copies", "taken_copy")
+    plan = mixing_plan(docs).where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    taken = docs.join(plan.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(key)))
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)).drop(copy)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import random
 
-SCHEMA = "doc_id long, text string, lang string, source string, size string, component_id long, copies long, line string, value int"
+SCHEMA = ("doc_id long, text string, lang string, source string, size string, component_id long, copies long, line string, value int, "
+          "_id string, taken_id int, dropped_id int")
 
 
 def documents(spark, texts, sources=None):
     """Documents numbered from 0, with extra columns whose names the operators use themselves."""
     sources = sources or ["a"] * len(texts)
-    return spark.createDataFrame([(i, t, None, s, "x", 7, 7, "y", 1) for i, (t, s) in enumerate(zip(texts, sources))], SCHEMA)
+    return spark.createDataFrame([(i, t, None, s, "x", 7, 7, "y", 1, "z", 1, 1) for i, (t, s) in enumerate(zip(texts, sources))], SCHEMA)
 
 
 def awkward():
