@@ -64,6 +64,30 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
             .drop("_part", "_mono", "_off"))
 
 
+def deal_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Rows dealt to tasks by ranges of ``order``, with the number of their ``range``.
+
+    Rows equal in ``order`` share a range. The rows are written once, so that all later passes see the
+    same ranges.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+
+
+def running_total(dealt: DataFrame, keys: list[str], order: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over all rows of the same keys up to this row's ``order``, ties included.
+
+    ``dealt`` comes from :func:`deal_ranges`, by its keys and then ``order``. Each range is summed by
+    itself and raised by the total of earlier ranges, one row per range and key. No key is NULL.
+    """
+    inside = Window.partitionBy("range", *keys).orderBy(order)
+    before = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (dealt.groupBy("range", *keys).agg(F.sum(amount).alias("total"))
+               .select("range", *keys, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier")))
+    return (dealt.withColumn(name, F.sum(amount).over(inside)).join(earlier, ["range", *keys])
+            .withColumn(name, F.col(name) + F.col("earlier")).drop("earlier"))
+
+
 def positions(df: DataFrame, keys: list[str], time_col: str, tie_col: str,
               name: str = "seq", bucket_unit: str = "day") -> DataFrame:
     """1-based position of each row within ``keys`` by ``time_col`` then ``tie_col``
