@@ -53,6 +53,15 @@ def parse_event_date(text: str | Column) -> Column:
              .when(text.rlike(EVENT_DATE_PATTERN), F.to_date(text.try_cast("timestamp_ntz"))))
 
 
+def zoneless_seconds(time: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 of a zoneless time.
+
+    Spark's own difference of two times goes through the session time zone, where hours are missing or doubled."""
+    time = col(time)
+    days = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)
+
+
 _BUCKET_SECONDS = {"minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
 
 
@@ -62,8 +71,7 @@ def time_bucket(time: str | Column, unit: str = "hour") -> Column:
     Plain arithmetic on the zoneless value, so buckets never depend on the session time
     zone, and a later time never falls in an earlier bucket. NULL stays NULL.
     """
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(time))
-    return F.floor(seconds / F.lit(_BUCKET_SECONDS[unit])).cast("long")
+    return F.floor(zoneless_seconds(time) / F.lit(_BUCKET_SECONDS[unit])).cast("long")
 
 
 def channel_unit(parameter: str | Column = "parameter") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import finite_or_null, healthy_minimum
+from ..functions.exprs import finite_or_null, healthy_minimum, zoneless_seconds
 
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 SEGMENT = "component_id long, parameter string, start long, end long, readings long, start_value double, end_value double"
@@ -100,9 +100,10 @@ def channel_segments(clean: DataFrame) -> DataFrame:
     left out; the others have distinct times within a channel. Months keep a long history in many tasks.
     """
     cut = F.udtf(CutSegments, returnType=SEGMENT)
+    fraction = (F.date_part(F.lit("SECOND"), "event_time") * 1_000_000).cast("long") % 1_000_000
     placed = clean.withColumn("value", finite_or_null("value")).where("value is not null").select(
         "component_id", "parameter", F.trunc(F.to_date("event_time"), "month").alias("month"),
-        F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, event_time)").alias("at"), "value",
+        (zoneless_seconds("event_time") * 1_000_000 + fraction).alias("at"), "value",
         (healthy_minimum("parameter") / 4 + 0.0001).alias("tolerance"))
     when = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {EPOCH})")
     return cut(placed.asTable().partitionBy("component_id", "parameter", "month").orderBy("at")).select(
