@@ -38,11 +38,28 @@ NOTICES = {
     "BSD": ["Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0.", "Released under CC0 1.0 Universal."],
     "CC-BY": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
+# Names that only stand in notices of their licence, such as its title above a copyright line.
+TITLES = {
+    "MIT": ["MIT License", "MIT Licence"],
+    "Apache-2.0": ["Apache License Version 2.0", "Apache License 2.0", "under Apache 2.0"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3", "under GPLv3", "under the GPLv3", "GNU GPLv3", "GPL 3.0"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2", "under GPLv2", "under the GPLv2", "GNU GPLv2", "GPL 2.0"],
+    "LGPL": ["under LGPLv3", "under the LGPLv3", "LGPL 3.0", "LGPL 2.1"],
+    "BSD": ["BSD License", "BSD Licence", "BSD style license", "BSD 3 Clause", "BSD 2 Clause"],
+    "ISC": ["ISC License", "ISC Licence"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+}
+for _family, _titles in TITLES.items():
+    NOTICES[_family] += [f"[{title}]" for title in _titles]
+# These also name a school, systems and a committee, so a word of licensing must stand before them.
+for _family in ("MIT", "BSD", "ISC"):
+    NOTICES[_family] += [f"[{verb} under {_family}]" for verb in ("licensed", "released", "distributed", "available")] + [f"[License {_family}]"]
 # Notices whose licence is none of these; {} stands for an invented name.
 OTHER = ["Licensed under the {} License.", "Released under the {} Public License, version 1.", "Distributed under the terms of the {} licence.",
          "This work is licensed under the {} Community License Agreement.", "Use is subject to the {} license terms."]
@@ -52,6 +69,15 @@ MENTIONS = ["See the GNU General Public License for more details.", "See the GNU
             "You should have received a copy of the GNU Lesser General Public License along with this library.",
             "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
             "See the License for the specific language governing permissions and limitations under the License."]
+# Sentences that use the words of notices for other things.
+ORDINARY = ["He is licensed under the {} Act.", "The firm is licensed under state law to sell {}.", "The inn was licensed in 1920.", "She holds a driving license.",
+            "You need a licence to fish in {}.", "His license was suspended for a year.", "The album was released under the {} label.",
+            "He was released under police guard.", "Leaflets were distributed under the door of {}.", "Food was distributed under the terms of the {} treaty.",
+            "The license fee for {} went up.", "She is a licensed {} teacher.", "This work is subject to the weather in {}.",
+            "A {} license.", "The {} licence.", "She taught under MIT staff.", "He trained under MIT engineers.", "Both learned under MIT tutors.", "It boots under BSD and {}.", "She works under ISC rules.", "Coats are available under the stairs.",
+            "It was available under another name."]
+# Single words that tell the two apart.
+TELLING = ["license", "licence", "act", "law", "label", "treaty"]
 NONE, UNKNOWN = "none", "unknown"
 CLASSES = [NONE, UNKNOWN, *NOTICES]
 _PLAIN = bytes(c if chr(c).isalnum() or c == 10 or c > 127 else 32 for c in range(256))
@@ -73,7 +99,7 @@ def tagged_families(expression: str) -> set[str]:
 
 
 class Grams(NamedTuple):
-    """Hashes of all word pairs and triples, with the numbers of their first and last words."""
+    """Hashes of all words, word pairs and triples, with the numbers of their first and last words."""
 
     word: np.ndarray
     last: np.ndarray
@@ -81,9 +107,9 @@ class Grams(NamedTuple):
 
 
 def grams(hashes: np.ndarray, group: np.ndarray) -> Grams:
-    """Word pairs and triples inside each group of words."""
+    """Words, word pairs and triples inside each group of words."""
     found = []
-    for n in (2, 3):
+    for n in (1, 2, 3):
         value = np.full(max(0, len(hashes) - n + 1), n, np.uint64)
         for i in range(n):
             value = value * np.uint64(0xD6E8FEB86659FD93) + hashes[i:i + len(value)]
@@ -97,8 +123,14 @@ def text_grams(text: str) -> Grams:
     return grams(words.hash, words.text)
 
 
+def word_groups(text: str) -> Grams:
+    """Pairs and triples of a text alone."""
+    own = text_grams(text)
+    return Grams(*(part[own.last > own.word] for part in own))
+
+
 def gram_set(text: str) -> np.ndarray:
-    return np.unique(text_grams(text).hash)
+    return np.unique(word_groups(text).hash)
 
 
 class Template(NamedTuple):
@@ -111,7 +143,7 @@ class Template(NamedTuple):
 
     @classmethod
     def of(cls, family: str, notice: str, features: np.ndarray) -> Template:
-        own = text_grams(notice)
+        own = word_groups(notice)
         return cls(family, list(zip(own.word.tolist(), (own.last + 1).tolist(), np.searchsorted(features, own.hash).tolist())),
                    {int(f) for group in re.findall(r"\[(.*?)\]", notice) for f in np.searchsorted(features, gram_set(group))})
 
@@ -159,7 +191,7 @@ class Classifier(NamedTuple):
 
 
 def train_classifier(background: list[str], per_notice: int = 60, steps: int = 400, seed: int = 5) -> Classifier:
-    """Learn from notices cut at random and set between words of ``background`` texts.
+    """Learn from notices (a third as many examples of mere names) cut at random and set between words of ``background`` texts.
 
     A fifth of the examples sets the temperature that makes the probabilities match the outcomes,
     so that uncertain notices fall to the unknown class.
@@ -170,26 +202,30 @@ def train_classifier(background: list[str], per_notice: int = 60, steps: int = 4
     examples = []
     for label, name in enumerate(CLASSES):
         for notice in NOTICES.get(name, OTHER if name == UNKNOWN else []):
-            for _ in range(per_notice):
+            for _ in range(per_notice if notice[0] != "[" else per_notice // 3):
                 own = notice.replace("{}", " ".join(w.strip(".,").title() for w in some(rng.integers(1, 3)))).split()
                 cut = rng.integers(0, max(1, len(own) // 5 + 1), 2) if len(own) > 10 else (0, 0)
                 examples.append((label, " ".join(some(rng.integers(0, 12)) + own[cut[0]:len(own) - cut[1]] + some(rng.integers(0, 12)))))
-    examples += [(0, " ".join(some(rng.integers(0, 12)) + own.split() + some(rng.integers(0, 12)))) for own in MENTIONS for _ in range(per_notice)]
+    examples += [(0, " ".join(some(rng.integers(0, 12)) + own.replace("{}", some(1)[0]).split() + some(rng.integers(0, 12))))
+                 for own in MENTIONS + ORDINARY for _ in range(per_notice)]
     examples += [(0, " ".join(some(PASSAGE))) for _ in range(len(examples))]
     examples = [examples[i] for i in rng.permutation(len(examples))]
     known = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
-    features = np.unique(np.concatenate([gram_set(notice) for _, notice in known] + [gram_set(o.replace("{}", "\n")) for o in OTHER + MENTIONS]))
+    features = np.unique(np.concatenate([gram_set(notice) for _, notice in known] + [gram_set(o.replace("{}", "\n")) for o in OTHER + MENTIONS + ORDINARY]
+                                        + [text_grams(word).hash for word in TELLING]))
     templates = [Template.of(name, notice, features) for name, notice in known]
-    x = np.stack([np.isin(features, gram_set(text)) for _, text in examples]).astype(np.float64)
-    truth = np.eye(len(CLASSES))[[label for label, _ in examples]]
-    fit, held = slice(len(x) // 5, None), slice(0, len(x) // 5)
-    weights, bias = np.zeros((len(features), len(CLASSES))), np.zeros(len(CLASSES))
+    x = np.stack([np.isin(features, text_grams(text).hash) for _, text in examples])
+    truth = np.eye(len(CLASSES), dtype=bool)[[label for label, _ in examples]]
+    held, weights, bias = slice(0, len(x) // 5), np.zeros((len(features), len(CLASSES))), np.zeros(len(CLASSES))
+    # Examples that differ only in words that are no features are one row with a weight.
+    rows, count = np.unique(np.hstack([x, truth])[len(x) // 5:], axis=0, return_counts=True)
+    seen, right, share = rows[:, :len(features)].astype(np.float64), rows[:, len(features):], (count / count.sum())[:, None]
     for _ in range(steps):
-        score = np.exp(x[fit] @ weights + bias)
-        gap = truth[fit] - score / score.sum(1, keepdims=True)
-        weights += 5.0 * x[fit].T @ gap / len(gap)
+        score = np.exp(seen @ weights + bias)
+        gap = share * (right - score / score.sum(1, keepdims=True))
+        weights += 5.0 * seen.T @ gap
         weights = np.sign(weights) * np.maximum(np.abs(weights) - 5e-4, 0)
-        bias += 5.0 * gap.mean(0)
+        bias += 5.0 * gap.sum(0)
     score = x[held] @ weights + bias
     loss = lambda t: (np.log(np.exp(score / t).sum(1)) - (score * truth[held]).sum(1) / t).mean()
     return Classifier(features, weights, bias, min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0), key=loss), templates)

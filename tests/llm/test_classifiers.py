@@ -152,3 +152,20 @@ along with this program."""
     found = licences.find_notices(model, [text.encode() for text in cases])
     assert [[f[2] for f in found if f[0] == i] for i in range(len(cases))] == list(cases.values())
     assert {f[1] for f in found} == {0}
+
+
+def test_common_notices_are_told_from_ordinary_sentences():
+    """Most of these wordings differ from those that the classifier learns from."""
+    model = licences.train_classifier(["some plain words that say nothing about terms of use"])
+    notices = {
+        "MIT License\n\nCopyright (c) 2020 Some Body": "MIT", "Licensed under MIT.": "MIT", "licensed under the terms of the MIT license": "MIT",
+        '"license": "MIT",': "MIT", "Apache License, Version 2.0": "Apache-2.0", "Code is under the Apache License 2.0": "Apache-2.0",
+        "Licensed under GPLv3": "GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0", "This project has the GPL-2.0 license": "GPL-2.0",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD", "Under the 3-Clause BSD License": "BSD",
+        "ISC License\n\nCopyright (c) 2019": "ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "ISC",
+        "Subject to the Mozilla Public License, version 2.0": "MPL-2.0", "Distributed under the Foobar Public License.": "unknown", "Licensed under the Quux License.": "unknown"}
+    ordinary = ["He is licensed under the Fisheries Act", "The pilot was licensed by the state.", "The record was released under the Bluebird label in May.",
+                "My fishing licence has expired.", "The license plate was bent.", "They studied under MIT professors.", "The system runs under BSD and Linux.",
+                "She was released under strict conditions.", "The bank is licensed under federal law.", "It is sold under the counter."]
+    found = licences.find_notices(model, [text.encode() for text in [*notices, *ordinary]])
+    assert [[f[2] for f in found if f[0] == i] for i in range(len(notices) + len(ordinary))] == [[f] for f in notices.values()] + [[] for _ in ordinary]
