@@ -6,6 +6,7 @@ import json
 import os
 import re
 from functools import lru_cache, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,9 @@ _WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: White space after other text: no piece reaches across the start of it.
-_BREAK = regex.compile(rf"(?<=[^{_WHITE}])[{_WHITE}]")
+_FIRST_BREAK, _LAST_BREAK = (regex.compile(rf"{flag}(?<=[^{_WHITE}])[{_WHITE}]") for flag in ("", "(?r)"))
+#: Longer words are counted anew each time, so that the words kept have a bounded size.
+_LONGEST_KEPT = 64
 
 
 def byte_symbols() -> dict[str, int]:
@@ -112,7 +115,7 @@ class CountingMachine(dict):
             for byte in piece.encode():
                 state, change = self.moves.get(state << 8 | byte) or self._compile(state, byte)
                 total += change
-            if len(self.known) < self.most_words:
+            if len(self.known) < self.most_words and len(piece) <= _LONGEST_KEPT:
                 self.known[piece] = total
             if len(self.states) > self.most_words:
                 self.states, self.number, self.moves = self.states[:1], {self.states[0]: 0}, {}
@@ -120,7 +123,7 @@ class CountingMachine(dict):
 
     def __missing__(self, word: str) -> int:
         total = sum(map(self.run, PIECES.findall(" " + word)))
-        if len(self) < self.most_words:
+        if len(self) < self.most_words and len(word) <= _LONGEST_KEPT:
             self[word] = total
         return total
 
@@ -134,18 +137,19 @@ class CountingMachine(dict):
         first, *words = text.split(" ")
         return sum(map(self.run, PIECES.findall(first))) + sum(map(self.__getitem__, words))
 
-    def count(self, text: str, chunk: int = 1 << 16) -> int:
-        """Tokens of a text; the strings of special tokens count as one each."""
-        if self.special and any(s in text for s in self.special):
-            plain = self.specials.split(text)
-            return len(plain) - 1 + sum(self.count_plain(t, chunk) for t in plain)
-        return self.count_plain(text, chunk)
+    def plain(self, text: str) -> list[str]:
+        """The parts of a text between special tokens."""
+        return self.specials.split(text) if any(s in text for s in self.special) else [text]
 
-    def count_plain(self, text: str, chunk: int) -> int:
-        if len(text) <= chunk:
-            return self.pieces(text)
-        maps = [chunk_map(self, text[i:i + chunk]) for i in range(0, len(text), chunk)]
-        return finish(self, scan(self, maps))
+    def cut(self, text: str, size: int) -> list[str]:
+        """Chunks of ``size`` characters; a cut inside a special token moves to its start."""
+        cuts = set(range(size, len(text), size))
+        for token in self.specials.finditer(text) if any(s in text for s in self.special) else ():
+            inside = range(token.start() // size * size + size, token.end(), size)
+            if inside:
+                cuts.difference_update(inside)
+                cuts.add(token.start())
+        return [text[a:b] for a, b in pairwise([0, *sorted(cuts - {0}), len(text)])]
 
 
 @lru_cache(maxsize=1)
@@ -160,6 +164,7 @@ class ChunkMap(NamedTuple):
     ``head`` is the text up to the first place where the machine always returns to its start state;
     its count depends on the state before. From there on the count is fixed, up to ``tail``, which
     determines the state at the end. Without such a place, ``count`` is None and all is head.
+    Special tokens are such places and count as one each.
     """
 
     head: str
@@ -168,10 +173,16 @@ class ChunkMap(NamedTuple):
 
 
 def chunk_map(machine: CountingMachine, text: str) -> ChunkMap:
-    breaks = [m.start() for m in _BREAK.finditer(text)]
-    if not breaks:
-        return ChunkMap(text, None, "")
-    return ChunkMap(text[:breaks[0]], machine.pieces(text[breaks[0]:breaks[-1]]), text[breaks[-1]:])
+    plain = machine.plain(text)
+    first, last = _FIRST_BREAK.search(plain[0]), _LAST_BREAK.search(plain[-1])
+    if len(plain) == 1:
+        if not first:
+            return ChunkMap(text, None, "")
+        return ChunkMap(text[:first.start()], machine.pieces(text[first.start():last.start()]), text[last.start():])
+    head = first.start() if first else len(plain[0])
+    tail = last.start() if last else 0
+    between = [plain[0][head:], *plain[1:-1], plain[-1][:tail]]
+    return ChunkMap(plain[0][:head], len(plain) - 1 + sum(map(machine.pieces, between)), plain[-1][tail:])
 
 
 def compose(machine: CountingMachine, a: ChunkMap, b: ChunkMap) -> ChunkMap:
@@ -199,24 +210,56 @@ def finish(machine: CountingMachine, whole: ChunkMap) -> int:
     return machine.pieces(whole.head) + (whole.count or 0) + machine.pieces(whole.tail)
 
 
-def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+def token_counts(docs: DataFrame, vocabulary: str, chunk: int = 1 << 16) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every row's whole text; null counts as empty.
 
     ``vocabulary`` is the path of a byte-level BPE file of the ``tokenizers`` library on Spark's
     driver. Counts equal that library's, without begin, end or added special tokens.
+
+    Texts are cut into chunks of ``chunk`` characters. The first chunk of a text is mapped where the
+    text is read, later ones are dealt over all tasks, so that a very long text keeps no task busy
+    alone. Only chunk maps, a few words each, are then brought together by text and composed.
+    Rows are told apart by their place in the input, so equal rows and missing ids are counted too;
+    ``docs`` must give its rows in the same order when a lost task reads them again, as files do.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    mapped = pa.struct([("head", pa.string()), ("count", pa.int64()), ("tail", pa.string())])
 
-    def run(batches):
+    def read(batches):
         machine = counting_machine(spec.value)
         for batch in text_slices(batches):
             texts = texts_of(batch)
+            chunks = [machine.cut(t.decode(), chunk) for t in texts]
+            owner = pa.array([i for i, own in enumerate(chunks) for _ in own], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
-                 pa.array([machine.count(t.decode()) for t in texts], pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
-    kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return kept.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
+                [batch.column("row").take(owner), batch.column("doc_id").take(owner), pa.array(map(len, texts), pa.int64()).take(owner),
+                 pa.array([n for own in chunks for n in range(len(own))], pa.int32()),
+                 pa.array([t if n else None for own in chunks for n, t in enumerate(own)], pa.string()),
+                 pa.array([None if n else chunk_map(machine, t)._asdict() for own in chunks for n, t in enumerate(own)], mapped)],
+                ["row", "doc_id", "n_bytes", "position", "text", "map"])
+
+    def map_others(batches):
+        machine = counting_machine(spec.value)
+        for batch in text_slices(batches):
+            maps = [known if text is None else chunk_map(machine, text)._asdict()
+                    for text, known in zip(batch.column("text").to_pylist(), batch.column("map").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(maps, mapped)], ["row", "doc_id", "n_bytes", "position", "map"])
+
+    def put_together(batches):
+        machine = counting_machine(spec.value)
+        for batch in batches:
+            totals = [finish(machine, scan(machine, [ChunkMap(**m["map"]) for m in maps])) for maps in batch.column("maps").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(totals, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+
+    kinds = "row long, doc_id long, n_bytes long, position int"
+    kept = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.col("text").cast("string").alias("text"))
+    chunks = kept.mapInArrow(read, f"{kinds}, text string, map struct<head: string, count: long, tail: string>")
+    maps = chunks.repartition("row", "position").mapInArrow(map_others, f"{kinds}, map struct<head: string, count: long, tail: string>")
+    whole = maps.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.min("n_bytes").alias("n_bytes"),
+                                    F.sort_array(F.collect_list(F.struct("position", "map"))).alias("maps"))
+    return whole.select("doc_id", "n_bytes", "maps").mapInArrow(put_together, "doc_id long, n_bytes long, n_tokens long")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:

@@ -28,15 +28,21 @@ def test_machine_counts_as_the_library_does():
     library = Tokenizer.from_file(BYTES)
     for text in odd_texts(1500):
         want = len(library.encode(text, add_special_tokens=False).ids)
-        assert machine.count(text) == want
-        assert machine.count(text, chunk=3) == want, text
+        for size in (3, 7, 1000):
+            maps = [token_counts.chunk_map(machine, part) for part in machine.cut(text, size)]
+            assert token_counts.finish(machine, token_counts.scan(machine, maps)) == want, (text, size)
 
 
 def test_token_counts_of_awkward_rows(spark):
     texts = awkward()
     library = Tokenizer.from_file(BYTES)
     want = [(i, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)]
-    assert by_id(token_counts.token_counts(documents(spark, texts), BYTES), "doc_id", "n_bytes", "n_tokens") == want
+    docs = documents(spark, texts)
+    for chunk in (1 << 16, 50):
+        assert by_id(token_counts.token_counts(docs, BYTES, chunk), "doc_id", "n_bytes", "n_tokens") == want
+    twice = token_counts.token_counts(docs.union(docs), BYTES)
+    assert by_id(twice, "doc_id", "n_bytes", "n_tokens") == [row for row in want for _ in range(2)]
+    assert token_counts.token_counts(docs.limit(0), BYTES).count() == 0
 
 
 def test_token_files_round_trip(spark, scratch):
