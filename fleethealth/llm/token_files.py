@@ -48,11 +48,11 @@ class WordEncoder(dict):
     row. Other tokenizers are noticed at the start and given whole texts.
     """
 
-    def __init__(self, spec: str, end_id: int, most_words: int = 900_000):
+    def __init__(self, spec: str, end_id: int, most_words: int = 900_000, most_bytes: int = 64 << 20):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.end_id, self.most_words = end_id, most_words
+        self.end_id, self.most_words, self.most_bytes = end_id, most_words, most_bytes
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids(" ab,\n\tcd  e") == ids("ab,") + ids("cd") + ids("e") and not any(s.split()[1:] for s in self.special)
@@ -84,6 +84,7 @@ class WordEncoder(dict):
         self.ids = np.array([self.end_id], np.uint32)
         self.start, self.size = np.zeros(1, np.int64), np.ones(1, np.int64)
         self.kept, self.used = [], 1  # ids not yet joined to the others, and the number of all
+        self.bytes = 0  # size of all known words
 
     def __missing__(self, word: bytes) -> int:
         self.fresh.append(word)
@@ -107,6 +108,7 @@ class WordEncoder(dict):
                 some = numbers[i:i + 1000]
                 self._keep(some, *encode([self.fresh[n - first].decode() for n in some]))
         self._keep(joined, self._ids_at(np.array(parts, np.int64)), self.size[parts].reshape(-1, 2).sum(1))
+        self.bytes += sum(map(len, self.fresh))
         self.fresh = []
 
     def _keep(self, numbers: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
@@ -141,7 +143,7 @@ class WordEncoder(dict):
         if not self.by_word:
             parts = [e.ids + [self.end_id] for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts))
-        if len(self) > self.most_words:
+        if len(self) > self.most_words or self.bytes > self.most_bytes:
             self._reset()
         words, last = [], []
         for text in texts:
