@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     of them, first the larger ones, then the smaller ones. Both need only a minimum per node
     and a join. The minima are written first: Spark splits the links of one node over tasks only if
     nothing else is left to do on either side of the join. The links shrink to
-    stars in about log(n) rounds; every round is written to the shared folder.
+    stars in about log(n) rounds; every round is written to the shared folder. Joins are sorted, as
+    links written compactly can look small enough to broadcast and then fill the driver's memory.
     """
     edges = materialize(links.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _relink(around: DataFrame, moved: DataFrame, keep_node: bool = False) -> DataFrame:
     """Link the ``v`` of each row in ``moved`` to the smallest node next to its ``u``."""
     least = materialize(around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "smallest-neighbours")
-    out = moved.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    out = moved.join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     if keep_node:
         out = out.union(least.select("u", F.col("m").alias("v")))
     return out.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()

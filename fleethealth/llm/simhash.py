@@ -66,7 +66,7 @@ def hamming_links(prints: DataFrame, max_bits: int = 3, segments: int = 2) -> Da
                      .where(F.col("value").bitwiseAND(F.col("t.low")) == 0)
                      .select("segment", F.col("value").bitwiseXOR(F.col("t.mask")).alias("value"), "a",
                              (F.col("t.mask") == 0).alias("same")))
-    pairs = reduce(DataFrame.union, asked).join(reduce(DataFrame.union, stored), ["segment", "value"])
+    pairs = reduce(DataFrame.union, asked).join(reduce(DataFrame.union, stored).hint("merge"), ["segment", "value"])
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return pairs.where(close & (~F.col("same") | (F.col("a") < F.col("b")))).select("a", "b")
 
@@ -80,16 +80,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     fingerprints are merged before any search, so copies are never paired with each other.
     An empty table gives no rows; repeated rows are returned as often as they occur. A row without
     a ``doc_id`` joins the component of its fingerprint, null if no other row has that, and links no others.
+    All joins are sorted: both sides grow with the documents, and none is gathered for a broadcast.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     links = hamming_links(nodes.select("fingerprint"), max_bits)
     for end in "ab":
-        links = links.join(nodes.select(F.col("fingerprint").alias(end), F.col("node").alias(f"{end}_node")), end)
+        links = links.join(nodes.select(F.col("fingerprint").alias(end), F.col("node").alias(f"{end}_node")).hint("merge"), end)
     groups = connected_components(links.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
-    named = (nodes.join(groups, "node", "left")
+    named = (nodes.join(groups.hint("merge"), "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
