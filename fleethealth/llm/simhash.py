@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """``docs`` with only the smallest ``doc_id`` of every near-duplicate group, and rows without a ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(later.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,6 @@ def _plan(df) -> str:
 def test_near_duplicates_are_joined_without_broadcasts(spark):
     docs = spark.createDataFrame([(i, f"text number {i // 2} made up for the test") for i in range(6)], "doc_id long, text string")
     links = spark.createDataFrame([(1, 2), (2, 3)], "u long, v long")
-    for df in (simhash.near_duplicate_groups(docs),
+    for df in (simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs),
                simhash.hamming_links(simhash.fingerprints(docs).select("fingerprint"), 3), components._relink(links, links)):
         assert "Join" in _plan(df) and "Broadcast" not in _plan(df)
