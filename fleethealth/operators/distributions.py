@@ -18,6 +18,16 @@ def days_before(failures: DataFrame, lead: int) -> DataFrame:
         F.date_sub("event_date", lead), F.date_sub("event_date", 1))).alias("day")).distinct()
 
 
+def mark_bad(readings: DataFrame, failures: DataFrame, lead: int) -> DataFrame:
+    """Readings with ``bad``, 1 if their component failed 1 to ``lead`` days later and else NULL.
+
+    There are many times more days before failures than failures, so they aren't broadcast, however
+    few the failures look.
+    """
+    bad = days_before(failures, lead).withColumn("bad", F.lit(1))
+    return readings.withColumn("day", F.to_date("event_time")).join(bad.hint("merge"), ["component_id", "day"], "left")
+
+
 def tune_thresholds(readings: DataFrame, rules: DataFrame, failures: DataFrame, lead: int = 30) -> DataFrame:
     """How well each rule's threshold foretells failures, and the threshold that would do so best.
 
@@ -25,9 +35,8 @@ def tune_thresholds(readings: DataFrame, rules: DataFrame, failures: DataFrame,
     F1 score of the readings it warns of; among equally good ones the one with fewest warnings counts.
     Rules need a comparison as operator and a channel with readings; their scores are NULL if none is bad.
     """
-    bad = days_before(failures, lead).withColumn("bad", F.lit(1))
-    counted = (readings.withColumn("day", F.to_date("event_time")).join(bad, ["component_id", "day"], "left")
-               .groupBy("parameter", "value").agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("n_bad")))
+    counted = (mark_bad(readings, failures, lead).groupBy("parameter", "value")
+               .agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("n_bad")))
     dealt = deal_ranges(counted, "parameter", "value")
     totals = dealt.groupBy("parameter").agg(F.sum("n").alias("readings"), F.sum("n_bad").alias("bad_readings"))
     for amount in ("n", "n_bad"):

@@ -26,3 +26,13 @@ def test_near_duplicates_are_joined_without_broadcasts(spark):
     for df in (simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs),
                simhash.hamming_links(simhash.fingerprints(docs).select("fingerprint"), 3), components._relink(links, links)):
         assert "Join" in _plan(df) and "Broadcast" not in _plan(df)
+
+
+def test_days_before_failures_are_not_broadcast(spark):
+    day = dt.date(2026, 3, 1)
+    failures = spark.createDataFrame([(1, day)], FAILURES)
+    readings = spark.createDataFrame([(1, dt.datetime(2026, 2, d), 1.0) for d in (1, 28)] + [(2, dt.datetime(2026, 2, 28), 1.0)],
+                                     "component_id long, event_time timestamp_ntz, value double")
+    marked = distributions.mark_bad(readings, failures, 3)
+    assert "Broadcast" not in _plan(marked)
+    assert sorted((r["component_id"], r["event_time"].day, r["bad"]) for r in marked.collect() if r["bad"]) == [(1, 28, 1)]
