@@ -16,8 +16,8 @@ MATCHES = ("prediction_id bigint, model_id bigint, component_id bigint, predicti
 
 
 def match_outcomes(claims: DataFrame, failures: DataFrame) -> DataFrame:
-    """Every claim with each failure it covers."""
-    found = claims.join(history.failure_dates(failures), "component_id").withColumn("failure_date", F.explode(history.covered_dates()))
+    """Every claim with each failure it covers. Both sides grow over the years, so neither is broadcast."""
+    found = claims.join(history.failure_dates(failures).hint("merge"), "component_id").withColumn("failure_date", F.explode(history.covered_dates()))
     return found.select("prediction_id", "model_id", "component_id", "prediction_time", "failure_date",
                         F.datediff("failure_date", "low").alias("days"))
 
@@ -45,7 +45,7 @@ class OutcomeLog:
         known = self._earlier(self.failures, FAILURES, batch_id)
         self.claims.write(batch_id, history.failure_claims(predictions))
         dated = logs.withColumn("event_date", parse_event_date("event_date"))
-        self.failures.write(batch_id, history.component_failures(dated).join(known, ["component_id", "event_date"], "left_anti"))
+        self.failures.write(batch_id, history.component_failures(dated).join(known.hint("merge"), ["component_id", "event_date"], "left_anti"))
         new_claims = self.spark.read.schema(CLAIMS).parquet(self.claims.committed(batch_id))
         new_failures = self.spark.read.schema(FAILURES).parquet(self.failures.committed(batch_id))
         first, last = new_failures.agg(F.min("event_date"), F.max("event_date")).first()

@@ -36,3 +36,9 @@ def test_days_before_failures_are_not_broadcast(spark):
     marked = distributions.mark_bad(readings, failures, 3)
     assert "Broadcast" not in _plan(marked)
     assert sorted((r["component_id"], r["event_time"].day, r["bad"]) for r in marked.collect() if r["bad"]) == [(1, 28, 1)]
+
+
+def test_claims_and_failures_are_not_broadcast(spark):
+    claims = spark.createDataFrame([(1, 1, 1, dt.datetime(2026, 1, 1), dt.date(2026, 1, 1), dt.date(2026, 1, 3))], CLAIMS)
+    found = match_outcomes(claims, spark.createDataFrame([(1, dt.date(2026, 1, 2)), (1, dt.date(2026, 1, 4))], FAILURES))
+    assert "Broadcast" not in _plan(found) and [r["days"] for r in found.collect()] == [1]
