@@ -104,8 +104,11 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train or test side of every training window (seeded, repeatable)."""
-    return seq.window_split(FleetContext.of(spark, data_dir).windows())
+    """The train or test side of every training window (seeded, repeatable).
+
+    The side follows from a window's component and end time, so the windows aren't made for it."""
+    ctx = FleetContext.of(spark, data_dir)
+    return seq.window_split(seq.window_keys(ctx.wide(), ctx.fleet.components))
 
 
 def last_step_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,11 @@ def test_claims_and_failures_are_not_broadcast(spark):
     claims = spark.createDataFrame([(1, 1, 1, dt.datetime(2026, 1, 1), dt.date(2026, 1, 1), dt.date(2026, 1, 3))], CLAIMS)
     found = match_outcomes(claims, spark.createDataFrame([(1, dt.date(2026, 1, 2)), (1, dt.date(2026, 1, 4))], FAILURES))
     assert "Broadcast" not in _plan(found) and [r["days"] for r in found.collect()] == [1]
+
+
+def test_window_sides_come_without_the_windows(spark):
+    """The split has a row for each training window, yet reads no sequence of values."""
+    split = telemetry.window_split(spark, data_dir("sf0.001"))
+    assert "sequence" not in _plan(split) and "training_windows" not in _plan(split)
+    keys = lambda df: sorted((r["component_id"], r["end_time"]) for r in df.select("component_id", "end_time").collect())
+    assert keys(split) == keys(telemetry.training_windows(spark, data_dir("sf0.001"))) != []
