@@ -19,10 +19,12 @@ from .predictions import LATEST_PREDICTIONS_SQL
 from .telemetry import CLEAN_READINGS_SQL, MAINTENANCE_LOG_INGEST_SQL
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table folder (or single file) read as a stream, a few files per micro-batch."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A table folder (or single file) read as a stream, in micro-batches of files of ``batch_bytes`` in all.
+
+    Every batch costs several jobs and looks up earlier ones, so many small files share one."""
     path = table_path(data_dir, name, spark)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     fs, where = hadoop_path(spark, path)
     if not fs.getFileStatus(where).isDirectory():
         folder, file_name = path.rsplit("/", 1)

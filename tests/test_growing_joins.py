@@ -50,3 +50,12 @@ def test_window_sides_come_without_the_windows(spark):
     assert "sequence" not in _plan(split) and "training_windows" not in _plan(split)
     keys = lambda df: sorted((r["component_id"], r["end_time"]) for r in df.select("component_id", "end_time").collect())
     assert keys(split) == keys(telemetry.training_windows(spark, data_dir("sf0.001"))) != []
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    spark.read.schema(SENSOR_DATA).parquet(f"{data_dir('sf0.001')}/sensor_data.parquet").repartition(5).write.parquet(f"{scratch}/sensor_data.parquet")
+    sizes = []
+    (streams.table_stream(spark, scratch, "sensor_data", SENSOR_DATA).writeStream
+     .foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+     .option("checkpointLocation", f"{scratch}/checkpoint").start().awaitTermination())
+    assert len(sizes) == 1 and sizes[0] > 0
