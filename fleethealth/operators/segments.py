@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from ..functions.exprs import finite_or_null, healthy_minimum, zoneless_seconds
 
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 SEGMENT = "component_id long, parameter string, start long, end long, readings long, start_value double, end_value double"
+SEGMENT_COLUMNS = [field.split()[0] for field in SEGMENT.split(", ")]
 
 
 def add_corner(chain: list[tuple[float, float]], x: float, y: float) -> None:
@@ -69,28 +74,34 @@ class Corridor:
         return slope, (highest + lowest) / 2
 
 
-class CutSegments:
-    """Table function: cuts one channel's readings, given in time order, into segments.
+def cut_segments(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Cut readings, given channel by channel, month by month and in time order, into segments.
+
+    A segment ends only where its channel or month does, or where no line fits its readings and the next
+    one. Readings are taken one by one and only hull corners stay in memory."""
+    key = corridor = None
 
-    A segment ends only where no line fits its readings and the next one. Readings are
-    taken one by one and only hull corners stay in memory."""
+    def finished():
+        slope, first = corridor.line()
+        return *key[:2], start, end, readings, first, first + slope * (end - start) / 1e6
 
-    def __init__(self):
-        self.corridor = None
+    for *new_key, at, value, tolerance in rows:
+        if new_key != key or not corridor.add((at - start) / 1e6, value):
+            if corridor:
+                yield finished()
+            key, start, readings, corridor = new_key, at, 0, Corridor(tolerance, value)
+        end = at
+        readings += 1
+    if corridor:
+        yield finished()
 
-    def eval(self, row):
-        component, parameter, _, at, value, tolerance = row
-        if self.corridor is None or not self.corridor.add((at - self.start) / 1e6, value):
-            yield from self.terminate()
-            self.key, self.start, self.readings = (component, parameter), at, 0
-            self.corridor = Corridor(tolerance, value)
-        self.end = at
-        self.readings += 1
 
-    def terminate(self):
-        if self.corridor is not None:
-            slope, first = self.corridor.line()
-            yield *self.key, self.start, self.end, self.readings, first, first + slope * (self.end - self.start) / 1e6
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole batches of readings in and of segments out, which spares a call for each reading."""
+    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    segments = cut_segments(rows)
+    while some := list(islice(segments, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*some)], names=SEGMENT_COLUMNS)
 
 
 def channel_segments(clean: DataFrame) -> DataFrame:
@@ -99,12 +110,12 @@ def channel_segments(clean: DataFrame) -> DataFrame:
     The tolerance is a quarter of the channel's healthy minimum, plus 0.0001. Readings without a finite value are
     left out; the others have distinct times within a channel. Months keep a long history in many tasks.
     """
-    cut = F.udtf(CutSegments, returnType=SEGMENT)
+    keys = ["component_id", "parameter", "month"]
     fraction = (F.date_part(F.lit("SECOND"), "event_time") * 1_000_000).cast("long") % 1_000_000
     placed = clean.withColumn("value", finite_or_null("value")).where("value is not null").select(
         "component_id", "parameter", F.trunc(F.to_date("event_time"), "month").alias("month"),
         (zoneless_seconds("event_time") * 1_000_000 + fraction).alias("at"), "value",
         (healthy_minimum("parameter") / 4 + 0.0001).alias("tolerance"))
     when = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {EPOCH})")
-    return cut(placed.asTable().partitionBy("component_id", "parameter", "month").orderBy("at")).select(
+    return placed.repartition(*keys).sortWithinPartitions(*keys, "at").mapInArrow(_cut_batches, SEGMENT).select(
         "component_id", "parameter", when("start").alias("start_time"), when("end").alias("end_time"), "readings", "start_value", "end_value")

@@ -5,7 +5,7 @@ import math
 import random
 from itertools import combinations
 
-from fleethealth.operators.segments import Corridor, channel_segments
+from fleethealth.operators.segments import Corridor, channel_segments, cut_segments
 
 START = dt.datetime(2026, 1, 30)
 
@@ -52,3 +52,13 @@ def test_segments_hold_every_reading_and_stop_only_when_they_must(spark):
             value = next(v for c, p, v, t in rows if (c, p, t) == following[:3])
             assert not some_line_fits(own + [((following[2] - start).total_seconds(), value)], tolerance)
     assert channel_segments(readings.limit(0)).count() == 0
+
+
+def test_one_pass_cuts_many_channels_and_months():
+    """Readings of several groups in a row, as a task gets them; a straight line runs through all of them."""
+    groups = [(1, "cht", "2026-01"), (1, "cht", "2026-02"), (1, "rpm", "2026-02"), (2, "rpm", "2026-02")]
+    rows = [(*key, (3 * g + i) * 1_000_000, float(3 * g + i), 0.5) for g, key in enumerate(groups) for i in range(3)]
+    cut = list(cut_segments(rows))
+    assert [(c, p, start // 1_000_000, end // 1_000_000, n) for c, p, start, end, n, *_ in cut] == [
+        (*key[:2], 3 * g, 3 * g + 2, 3) for g, key in enumerate(groups)]
+    assert list(cut_segments([])) == []
