@@ -9,7 +9,7 @@ Layout:
 * ``sources``   - table schemas, readers, the snapshot table store and file exports
 * ``functions`` - column expressions shared by many jobs (channels, RPN, parsing, labels)
 * ``operators`` - DataFrame-to-DataFrame building blocks, one module per subject
-* ``models``    - remaining-useful-life learners (MLlib forest, data-parallel LSTM)
+* ``models``    - remaining-useful-life learners (regression forest, data-parallel LSTM)
 * ``streaming`` - Structured Streaming versions of the incremental jobs
 * ``plans``     - runnable jobs of the form ``job(spark, data_dir)`` over a folder of tables
 """

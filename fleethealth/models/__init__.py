@@ -1 +1 @@
-"""Remaining-useful-life learners: an MLlib regression forest and a data-parallel LSTM."""
+"""Remaining-useful-life learners: a regression forest and a data-parallel LSTM."""

@@ -78,6 +78,21 @@ def test_forest_beats_the_mean_and_round_trips(spark, scratch):
     assert a == b
 
 
+def test_forest_keeps_little_per_row_and_repeats(spark):
+    rng = np.random.default_rng(5)
+    rows = [([float(a), float(b)], float(a > 0.5) + 0.1 * float(b > 0.25)) for a, b in rng.uniform(size=(900, 2))]
+    train = spark.createDataFrame(rows, "features array<double>, label double")
+    cuts, mean, spread = forest._bins(train, 2, 32)
+    packed = forest._pack(train, cuts, mean).collect()
+    assert sum(len(r["bins"]) + len(r["labels"]) for r in packed) == len(rows) * (2 + 4)      # for any number of trees
+    labels = np.array([label for _, label in rows])
+    assert np.isclose(mean, labels.mean()) and np.isclose(spread, labels.var())
+    grow = lambda df: forest.train_forest(df, num_trees=10, max_depth=3, rows_per_task=300)
+    scored = [{tuple(r["features"]): r["prediction"] for r in grow(df).transform(forest._vectors(train)).collect()} for df in (train, train.repartition(5))]
+    assert scored[0] == scored[1]
+    assert np.mean([abs(scored[0][tuple(x)] - label) for x, label in rows]) < 0.03
+
+
 def test_lstm_beats_the_mean(spark):
     train, test = _split(_learnable_windows(spark))
     params, history = lstm.train_lstm(train, epochs=8, batch=16, shards=3)
