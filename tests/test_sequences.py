@@ -117,3 +117,13 @@ def test_ingest_counts_add_up(spark):
     c = tel.ingest_counts(tel.classify_readings(raw)).first()
     assert c.rows_in == c.rows_kept + c.no_component + c.bad_time + c.bad_channel + c.duplicates
     assert c.rows_kept == tel.clean_readings(raw).count()
+
+
+def test_newest_rows_give_the_newest_window_of_each_component(spark):
+    wide = _wide_rows(spark, {1: 9, 2: 10, 3: 40})
+    all_windows = {(r.component_id, r.end_time): r.sequence for r in seq.sliding_sequences(wide).collect()}
+    newest = seq.sliding_sequences(seq.newest_rows(wide)).collect()
+    assert sorted(r.component_id for r in newest) == [2, 3]
+    for r in newest:
+        assert r.end_time == max(t for c, t in all_windows if c == r.component_id)
+        assert r.sequence == all_windows[r.component_id, r.end_time]
