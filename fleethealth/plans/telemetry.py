@@ -121,8 +121,8 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = FleetContext.of(spark, data_dir)
     counts = tel.ingest_counts(ctx.readings())
     wide = ctx.wide().agg(F.count(F.lit(1)).alias("wide_rows"))
-    win = ctx.windows().agg(F.count(F.lit(1)).alias("windows"),
-                            F.count_distinct("component_id").alias("components"))
+    keys = seq.window_keys(ctx.wide(), ctx.fleet.components)
+    win = keys.agg(F.count(F.lit(1)).alias("windows"), F.count_distinct("component_id").alias("components"))
     # Three one-row aggregates; their nine numbers are combined on the driver.
     row = {**counts.first().asDict(), **wide.first().asDict(), **win.first().asDict()}
     cols = ["rows_in", "no_component", "bad_time", "bad_channel", "duplicates", "rows_kept",
