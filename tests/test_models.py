@@ -129,3 +129,23 @@ def test_stacked_replicas_train_and_average(spark):
     assert len(history) == 3 and all(np.isfinite(h) for h in history)
     pred = lstm.predict_windows(test, params, ["component_id", "end_time", "label"])
     assert pred.filter(F.isnan("scaled_prediction")).count() == 0
+
+
+def test_nodes_grown_from_their_rows_equal_those_grown_from_counts(spark, monkeypatch):
+    """Made-up rows: with room for none, no node's rows are brought together."""
+    rng = np.random.default_rng(6)
+    rows = [([float(a), float(b)], float(a > 0.5) + 0.3 * float(b > 0.25) + 0.1 * float(a * b)) for a, b in rng.uniform(size=(2000, 2))]
+    train = spark.createDataFrame(rows, "features array<double>, label double")
+    levels = []
+    grow = forest._grow
+    monkeypatch.setattr(forest, "_grow", lambda *args: levels.append(args[2]) or grow(*args))
+    together = forest.grow_forest(train, num_trees=5, max_depth=5, rows_per_task=700)
+    assert levels == [0, 1]      # all levels at once, and a look whether any node is left
+    monkeypatch.setattr(forest, "GROUP", 0.5)
+    counted = forest.grow_forest(train, num_trees=5, max_depth=5, rows_per_task=700)
+    assert len(levels) > 6
+    a, b = ({tuple(r["features"]): r["p"] for r in f.predict(train.withColumn("features", F.col("features")).withColumn("x", F.col("features")), "p")
+             .selectExpr("x AS features", "p").collect()} for f in (together, counted))
+    assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-5
+    mllib = {tuple(r["features"]): r["prediction"] for r in together.as_mllib(spark).transform(forest._vectors(train)).collect()}
+    assert max(abs(a[k] - mllib[k]) for k in a) < 1e-12
