@@ -149,3 +149,13 @@ def test_nodes_grown_from_their_rows_equal_those_grown_from_counts(spark, monkey
     assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-5
     mllib = {tuple(r["features"]): r["prediction"] for r in together.as_mllib(spark).transform(forest._vectors(train)).collect()}
     assert max(abs(a[k] - mllib[k]) for k in a) < 1e-12
+
+
+def test_many_replicas_share_tasks(spark, monkeypatch):
+    tasks, average = [], lstm._average
+    monkeypatch.setattr(lstm, "_average", lambda out, shards, step: tasks.append(shards) or average(out, shards, step))
+    train, _ = _split(_learnable_windows(spark, n_components=8, rows=20))
+    n = train.count()
+    for rows in (n, 1):
+        lstm.train_lstm(train, epochs=1, rows_per_shard=rows)
+    assert tasks == [1, -(-n // 4)]
