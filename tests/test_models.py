@@ -159,3 +159,18 @@ def test_many_replicas_share_tasks(spark, monkeypatch):
     for rows in (n, 1):
         lstm.train_lstm(train, epochs=1, rows_per_shard=rows)
     assert tasks == [1, -(-n // 4)]
+
+
+def test_features_counted_together_give_the_same_sums():
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 8, (5, 1000)).astype(np.uint8)
+    weights = [rng.integers(1, 4, 1000).astype(float), rng.normal(size=1000)]
+    for nodes in (2, 40):      # fewer and more shared bins than rows
+        slot = rng.integers(0, nodes, 1000)
+        counted = list(zip(codes, forest._counts(slot, forest._pairs(codes, 8), weights, nodes, 8)))
+        assert len(counted) == 5
+        for own, sums in counted:
+            for w, got in zip(weights, sums):
+                expected = np.zeros((nodes, 8))
+                np.add.at(expected, (slot, own), w)
+                assert np.allclose(got, expected)
